@@ -43,3 +43,12 @@ def fan_out(variants: Iterable[Mapping[str, ColumnOrName]]) -> Column:
         for variant in variants
     )
     return F.inline(F.array(*structs))
+
+
+def evaluated_once(**columns: Column) -> Column:
+    """A generator that adds costly `columns` to each row.
+
+    The optimizer copies a plain column's expression into every filter that uses it, and then
+    evaluates it again for the output. It cannot see through a generator.
+    """
+    return fan_out([columns])

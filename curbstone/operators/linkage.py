@@ -8,6 +8,8 @@ from curbstone.functions.columns import ColumnOrName
 from curbstone.functions.text import normalized_name, without
 from curbstone.operators.lookup import Lookup
 
+SIMILARITIES = ("equal", "by_edits", "left_covered", "right_covered", "mutual", "same_word")
+
 # Shorter words must agree exactly; one edit away from them lie too many other words.
 _MIN_FUZZY_LENGTH = 4
 
@@ -18,75 +20,78 @@ def plain_words(name: ColumnOrName) -> Column:
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of structs ``left`` and ``right``: a ``text`` and its rarest word, the ``anchor``.
+    """Pairs of a ``left`` and a ``right`` text, with their `SIMILARITIES` from 0 to 1.
 
-    Both inputs have a column ``text`` of `plain_words`. Two texts pair up if the anchor of either
-    occurs in the other, or if they are the same without spaces, in both cases give or take a typo.
-    Frequent words such as "Park" therefore pair nothing up, as long as a text has a rarer one.
+    Each input is one column of `plain_words`. Two texts pair up if the rarest word of either
+    occurs in the other, give or take a typo, or if they differ only in spaces. Frequent words such
+    as "Park" therefore pair nothing up, as long as a text has a rarer one.
     """
-    sides = left.select(F.lit(True).alias("is_left"), "text").union(right.select(F.lit(False), "text"))
-    texts = sides.distinct().repartition(runtime.shuffle_partitions(left.sparkSession), "text")
-    keys = runtime.checkpoint(
-        texts.withColumn("word", F.explode(F.array_distinct(F.split("text", " ")))).withColumn(
-            "key", F.explode(_typo_keys(F.col("word")))
-        )
-    )
-    # A word counts as frequent as its most frequent key, so "Parc" is no rarer than "Park".
-    anchors = runtime.checkpoint(
-        Lookup.computed(keys.groupBy("key").count())
-        .join_to(keys, ["key"])
-        .groupBy("is_left", "text", "word")
-        .agg(F.max("count").alias("count"))
-        .groupBy("is_left", "text")
-        .agg(F.min_by("word", F.struct("count", -F.length("word"), "word")).alias("anchor"))
-    )
-    whole = _typo_keys(F.replace("text", F.lit(" ")))
-    sought = anchors.withColumn("key", F.explode(F.array_union(_typo_keys(F.col("anchor")), whole)))
-    every_word = F.flatten(F.transform(F.split("text", " "), _typo_keys))
-    offered = anchors.select(
-        (~F.col("is_left")).alias("is_left"),
-        F.struct("text", "anchor").alias("found"),
-        F.explode(F.array_union(every_word, whole)).alias("key"),
+    sides = left.withColumn("is_left", F.lit(True)).union(right.select("*", F.lit(False)))
+    tasks = runtime.shuffle_partitions(left.sparkSession)
+    texts = sides.toDF("text", "is_left").distinct().repartition(tasks, "text")
+    # The null word stands for the whole text without its spaces.
+    words = F.array_append(F.array_distinct(F.split("text", " ")), F.lit(None).cast("string"))
+    index = Lookup.computed(_with_keys(texts.withColumn("word", F.explode(words))))
+
+    sought = _with_keys(_rarest_words(index.rows.where(F.isnotnull("word"))))
+    sought = sought.unionByName(index.rows.where(F.isnull("word")))
+    other_side = index.select(
+        (~F.col("is_left")).alias("is_left"), "key", F.struct("text", "word").alias("found")
     )
-    own, found = F.struct("text", "anchor"), F.col("found")
-    return (
-        Lookup.computed(offered)
-        .join_to(sought, ["is_left", "key"], "inner")
-        .select(
-            F.when(F.col("is_left"), own).otherwise(found).alias("left"),
-            F.when(F.col("is_left"), found).otherwise(own).alias("right"),
+    is_left, own, found = F.col("is_left"), F.col("text"), F.col("found.text")
+    pairs = (
+        other_side.join_to(sought, ["is_left", "key"], "inner")
+        .groupBy(
+            F.when(is_left, own).otherwise(found).alias("left"),
+            F.when(is_left, found).otherwise(own).alias("right"),
+        )
+        .agg(
+            (F.bool_or(is_left) & F.bool_or(~is_left)).alias("mutual"),
+            F.bool_or(F.col("word").eqNullSafe(F.col("found.word"))).alias("same_word"),
         )
-        .distinct()
     )
+    return _with_similarities(pairs)
 
 
-def similarities() -> list[Column]:
-    """Measures from 0 to 1 of how alike the two sides of a candidate pair are."""
-    left, right = F.col("left.text"), F.col("right.text")
-    left_grams, right_grams = _trigrams(left), _trigrams(right)
-    shared = F.size(F.array_intersect(left_grams, right_grams))
-    return [
-        (left == right).cast("double"),
-        _edit_similarity(left, right),
-        _edit_similarity(F.col("left.anchor"), F.col("right.anchor")),
-        shared / F.size(left_grams),
-        shared / F.size(right_grams),
-    ]
-
-
-def _typo_keys(word: Column) -> Column:
-    """Hashes of which two words share one if a single edit turns one word into the other."""
+def _with_keys(words: DataFrame) -> DataFrame:
+    """One row per ``key`` of each word. Two words share a key if they are one edit apart."""
+    word = F.coalesce("word", F.replace("text", F.lit(" ")))
     # Deleting just past the end leaves the word itself.
     end = F.length(word) + 1
-    positions = F.sequence(F.when(end > _MIN_FUZZY_LENGTH, 1).otherwise(end), end)
-    return F.array_distinct(F.transform(positions, lambda at: F.xxhash64(without(word, at))))
+    start = F.when(F.length("word") >= _MIN_FUZZY_LENGTH, 1).otherwise(end)
+    deletions = words.withColumn("at", F.explode(F.sequence(start, end)))
+    return deletions.select(*words.columns, F.xxhash64(without(word, F.col("at"))).alias("key"))
 
 
-def _trigrams(text: Column) -> Column:
-    padded = F.concat(F.lit("  "), text, F.lit(" "))
-    starts = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.array_distinct(F.transform(starts, lambda at: F.substr(padded, at, F.lit(3))))
+def _rarest_words(keyed: DataFrame) -> DataFrame:
+    """Each text's rarest word. A word counts as its most frequent key: "Parc" is not rare."""
+    return (
+        Lookup.computed(keyed.groupBy("key").count())
+        .join_to(keyed, ["key"])
+        .groupBy("text", "is_left", "word")
+        .agg(F.max("count").alias("count"))
+        .groupBy("text", "is_left")
+        .agg(F.min_by("word", F.struct("count", -F.length("word"), "word")).alias("word"))
+    )
 
 
-def _edit_similarity(left: Column, right: Column) -> Column:
-    return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right), F.lit(1))
+def _with_similarities(pairs: DataFrame) -> DataFrame:
+    left, right = F.col("left"), F.col("right")
+    shared = F.size(F.array_intersect("left_grams", "right_grams"))
+    longer = F.greatest(F.length(left), F.length(right), F.lit(1))
+    measured = pairs.withColumns(
+        {"left_grams": _trigrams(left), "right_grams": _trigrams(right)}
+    ).withColumns(
+        {
+            "equal": left == right,
+            "by_edits": 1 - F.levenshtein(left, right) / longer,
+            "left_covered": shared / F.size("left_grams"),
+            "right_covered": shared / F.size("right_grams"),
+        }
+    )
+    return measured.select(left, right, *(F.col(name).cast("double") for name in SIMILARITIES))
+
+
+def _trigrams(text: Column) -> Column:
+    padded = F.concat(F.lit("  "), text, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(...))")))

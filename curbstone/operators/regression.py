@@ -1,4 +1,8 @@
-"""Linear regression for a positive quantity, some of whose recorded values are grossly wrong."""
+"""Linear regression for a positive quantity, some of whose recorded values are grossly wrong.
+
+The rows are read once, into cells of nearly equal inputs. A cell's median ignores most wrong
+values, and the number of cells does not grow with the data. The model is fitted to the cells.
+"""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -8,56 +12,73 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbstone import runtime
+from curbstone.functions.columns import evaluated_once
+
 Model = GeneralizedLinearRegressionModel
 
+# The values of a measure within one cell differ by about this share.
+_CELL_WIDTH = 0.1
 
-def indicators(value: Column, levels: Iterable[int]) -> list[Column]:
-    """One term per level, which is 1 where `value` has that level and 0 elsewhere."""
-    return [value.eqNullSafe(level).cast("double") for level in levels]
 
+def indicators(category: str, levels: Iterable) -> list[Column]:
+    """One term per level, which is 1 where `category` has that level and 0 elsewhere."""
+    return [F.col(category).eqNullSafe(level).cast("double") for level in levels]
 
-def is_far_off(actual: Column, expected: Column) -> Column:
+
+def is_far_off(actual: str, expected: str) -> Column:
     """Whether `actual` is more than twice or less than half of `expected`."""
-    return (actual > 2 * expected) | (actual < expected / 2)
+    return ~F.col(actual).between(F.col(expected) / 2, F.col(expected) * 2)
 
 
 @dataclass(frozen=True, eq=False)
 class Regression:
-    """Explains the column `target`, or its logarithm, by a weighted sum of non-null `terms`.
+    """Explains the column `target`, or its logarithm, by a weighted sum of `terms`.
 
-    Predictions are kept within `bounds`. Each fit solves the normal equations, which takes a
-    single pass over the rows and no shuffle of them.
+    The terms are built from `measures`, which are numbers from 0 up, and from `categories`, which
+    have few values. Predictions are kept within `bounds`.
     """
 
     target: str
+    measures: Sequence[str]
+    categories: Sequence[str]
     terms: Sequence[Column]
     bounds: tuple[float, float]
     logarithmic: bool = False
 
     def fit(self, rows: DataFrame) -> Model | None:
-        """Fit once, then again without the rows that are far off. None if there are no rows."""
-        if rows.isEmpty():
-            return None
-        rough = self._least_squares(rows)
-        typical = self.predict(rough, rows, "_rough").where(
-            ~is_far_off(F.col(self.target), F.col("_rough"))
+        """Fit once, then again without the cells that are far off. None if there are no rows."""
+        bands = (F.floor(F.log(F.col(name) + 0.01) / _CELL_WIDTH) for name in self.measures)
+        cells = runtime.checkpoint(
+            rows.groupBy(*self.categories, *bands).agg(
+                F.count("*").alias("rows"),
+                F.percentile_approx(self.target, 0.5, 100).alias(self.target),
+                *(F.avg(name).alias(name) for name in self.measures),
+            )
         )
+        if cells.isEmpty():
+            return None
+        rough = self._least_squares(cells)
+        typical = self.predict(rough, cells, "rough").where(~is_far_off(self.target, "rough"))
         return rough if typical.isEmpty() else self._least_squares(typical)
 
     def predict(self, model: Model | None, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as the column `name`, which is null without a model."""
         if model is None:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        value = F.exp("prediction") if self.logarithmic else F.col("prediction")
+        weighted = (term * weight for term, weight in zip(self.terms, model.coefficients.tolist()))
+        value = sum(weighted, F.lit(model.intercept))
         low, high = map(F.lit, self.bounds)
-        bounded = F.least(F.greatest(value, low), high)
-        return model.transform(self._with_features(rows)).select(*rows.columns, bounded.alias(name))
+        bounded = F.least(F.greatest(F.exp(value) if self.logarithmic else value, low), high)
+        return rows.select("*", evaluated_once(**{name: bounded}))
 
-    def _least_squares(self, rows: DataFrame) -> Model:
-        label = F.log(self.target) if self.logarithmic else F.col(self.target)
+    def _least_squares(self, cells: DataFrame) -> Model:
+        # On a linear scale errors grow with size, and one huge wrong measure could tilt the fit.
+        size = sum(map(F.col, self.measures), F.lit(1.0))
+        examples = cells.select(
+            array_to_vector(F.array(*self.terms)).alias("features"),
+            (F.log(self.target) if self.logarithmic else F.col(self.target)).alias("label"),
+            (F.col("rows") if self.logarithmic else F.col("rows") / size**2).alias("weight"),
+        )
         # The slight penalty keeps the equations solvable when a term is constant or redundant.
-        estimator = GeneralizedLinearRegression(regParam=1e-6)
-        return estimator.fit(self._with_features(rows).select("features", label.alias("label")))
-
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("features", array_to_vector(F.array(*self.terms)))
+        return GeneralizedLinearRegression(weightCol="weight", regParam=1e-6).fit(examples)

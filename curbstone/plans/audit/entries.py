@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.functions.columns import fan_out, first_label
+from curbstone.functions.columns import evaluated_once, first_label
 from curbstone.functions.json_text import json_members, json_string
 from curbstone.functions.text import blank_if_null
 from curbstone.functions.times import month_of
@@ -23,8 +23,7 @@ VERSION_MEMBERS = (
 def with_details(entries: DataFrame) -> DataFrame:
     """Replace the JSON ``details`` by one typed column per member."""
     declared = ", ".join([*(f"{name} int" for name in VERSION_MEMBERS), "sk variant"])
-    # Behind a generator, the text is parsed once rather than once per filter on a member.
-    parsed = entries.select("*", fan_out([{"members": json_members("details", declared)}]))
+    parsed = entries.select("*", evaluated_once(members=json_members("details", declared)))
     return parsed.select(
         *entries.drop("details").columns,
         *(f"members.{name}" for name in VERSION_MEMBERS),

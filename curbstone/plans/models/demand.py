@@ -1,11 +1,10 @@
 """Clusters of pickup locations with a similar rhythm of demand over the day."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone import runtime
+from curbstone.operators.clustering import assign_clusters, euclidean_distance
 from curbstone.sources.run_store import RunStore
 
 HOURS = range(24)
@@ -13,51 +12,26 @@ HOURS = range(24)
 
 def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """Per pickup location with at least `min_trips`: their shares by hour, as a ``profile``."""
-    hour = F.hour("pickup_ts")
-    shares = F.array(*(F.count_if(hour == each) / F.count("*") for each in HOURS))
+    shares = F.array(*(F.count_if(F.col("hour") == hour) / F.count("*") for hour in HOURS))
     return (
-        trips.where(F.isnotnull("pulocationid"))
-        .groupBy(F.col("pulocationid").alias("location_id"))
+        trips.select(F.col("pulocationid").alias("location_id"), F.hour("pickup_ts").alias("hour"))
+        .dropna()
+        .groupBy("location_id")
         .agg(F.count("*").alias("trips"), shares.alias("profile"))
         .where(F.col("trips") >= min_trips)
     )
 
 
 def cluster(profiles: DataFrame, clusters: int, store: RunStore) -> DataFrame:
-    """Split `profiles` by k-means, store the centres, and give each its cluster and distance."""
-    profiles = runtime.checkpoint(profiles)
-    assigned = _assign(profiles, clusters)
+    """Split `profiles` into `clusters`, store their centres, and give each its distance."""
+    assigned = assign_clusters(runtime.checkpoint(profiles), "profile", clusters)
     centres = assigned.groupBy("cluster").agg(
         F.min("location_id").alias("cluster_id"),
         F.count("*").alias("locations"),
         F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("centre"),
     )
-    # One row per cluster.
-    centres = F.broadcast(store.replace("centres", centres))
-    distance = _distance(F.col("centre")).alias("distance")
-    return assigned.join(centres, "cluster").select("location_id", "trips", "cluster_id", distance)
-
-
-def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Number each profile's ``cluster``, leaving none empty while profiles still differ."""
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
-    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    centres = [each.tolist() for each in KMeans(k=clusters, seed=0).fit(vectors).clusterCenters()]
-    while True:
-        gaps = F.transform(F.lit(centres), _distance)
-        assigned = profiles.withColumn("gaps", gaps).withColumns(
-            {"cluster": F.array_position("gaps", F.array_min("gaps")), "gap": F.array_min("gaps")}
-        )
-        used, farthest, widest_gap = assigned.agg(
-            F.collect_set("cluster"), F.max_by("profile", "gap"), F.max("gap")
-        ).first()
-        if len(used) == clusters or widest_gap == 0:
-            return assigned
-        # K-means can end with an empty cluster. The worst-fitting profile then starts a new one.
-        centres = [*(centres[number - 1] for number in sorted(used)), farthest]
-
-
-def _distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    one_per_cluster = F.broadcast(store.replace("centres", centres))
+    distance = euclidean_distance("profile", "centre").alias("distance")
+    return assigned.join(one_per_cluster, "cluster").select(
+        "location_id", "trips", "cluster_id", distance
+    )

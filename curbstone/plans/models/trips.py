@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.functions.columns import all_of
 from curbstone.functions.numbers import is_finite
 from curbstone.functions.times import day_of, time_literal
 from curbstone.operators.regression import Model, Regression, indicators, is_far_off
@@ -22,15 +21,16 @@ def predict_minutes(trips: DataFrame, cutoff: datetime, store: RunStore) -> Data
     Distance sets the scale, and hour, weekend and tariff multiply it. The model is stored with
     its median error on the predicted trips and that of always guessing the training median.
     """
-    size = F.log1p("trip_distance")
     regression = Regression(
-        "trip_minutes",
-        [
-            *(size**power for power in (0.5, 1, 2)),
-            *indicators(F.col("trip_distance"), [0]),
-            *indicators(F.hour("pickup_ts"), range(1, 24)),
-            *indicators(F.weekday(day_of("pickup_ts")), [5, 6]),
-            *indicators(F.col("ratecodeid"), SPECIAL_TARIFFS),
+        target="trip_minutes",
+        measures=["trip_distance"],
+        categories=["hour", "weekend", "tariff"],
+        terms=[
+            *(F.log1p("trip_distance") ** power for power in (0.5, 1, 2)),
+            *indicators("trip_distance", [0]),
+            *indicators("hour", range(1, 24)),
+            *indicators("weekend", [True]),
+            *indicators("tariff", SPECIAL_TARIFFS),
         ],
         bounds=(1 / 60, 24 * 60.0),
         logarithmic=True,
@@ -47,42 +47,46 @@ def predict_minutes(trips: DataFrame, cutoff: datetime, store: RunStore) -> Data
             F.percentile_approx(F.abs(minutes - baseline), 0.5).alias("baseline"),
         )
         run.write("median_errors", errors)
-    return predicted
+    return predicted.select(*trips.columns, "predicted_minutes")
 
 
 def flag_fares(trips: DataFrame, cutoff: datetime, store: RunStore) -> DataFrame:
-    """Learn fares from the trips before `cutoff`; give the others ``expected_fare``, ``is_outlier``.
+    """Learn fares from trips before `cutoff`; give the others ``expected_fare`` and ``is_outlier``.
 
     Each tariff has a base charge, a price per mile and a price per minute. The model and the
     flagged trips are stored. Trips without a positive fare, such as refunds, are left out.
     """
-    meter = [F.col("trip_distance"), F.col("trip_minutes")]
-    tariffs = indicators(F.col("ratecodeid"), SPECIAL_TARIFFS)
+    meter = ["trip_distance", "trip_minutes"]
+    readings, tariffs = list(map(F.col, meter)), indicators("tariff", SPECIAL_TARIFFS)
     regression = Regression(
-        "fare_amount",
-        [*meter, *tariffs, *(tariff * reading for tariff in tariffs for reading in meter)],
+        target="fare_amount",
+        measures=meter,
+        categories=["tariff"],
+        terms=[*readings, *tariffs, *(tariff * each for tariff in tariffs for each in readings)],
         bounds=(0.01, 1e6),
     )
     fare = F.col("fare_amount")
     training, later = _split(trips.where((fare > 0) & is_finite(fare)), cutoff)
-    training = _without_extremes(training, ["trip_distance", "trip_minutes", "fare_amount"])
+    outlier = is_far_off("fare_amount", "expected_fare").eqNullSafe(True)
     with store.run("train") as run:
         expected = regression.predict(_train(regression, training, run), later, "expected_fare")
-        outlier = is_far_off(fare, F.col("expected_fare")).eqNullSafe(True)
-        judged = expected.withColumn("is_outlier", outlier)
+        judged = expected.select(*trips.columns, "expected_fare", outlier.alias("is_outlier"))
         run.write("review", judged.where("is_outlier"))
     return judged
 
 
 def _split(trips: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The trips picked up before `cutoff` and the others, with the categories that models use."""
+    code = F.col("ratecodeid")
+    described = trips.withColumns(
+        {
+            "tariff": F.when(code.isin(*SPECIAL_TARIFFS), code),
+            "hour": F.hour("pickup_ts"),
+            "weekend": F.weekday(day_of("pickup_ts")) >= 5,
+        }
+    )
     is_earlier = F.col("pickup_ts") < time_literal(cutoff)
-    return trips.where(is_earlier), trips.where(~is_earlier)
-
-
-def _without_extremes(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop the top percent of each column: a few huge wrong values would tilt a linear fit."""
-    limits = rows.agg(*(F.percentile_approx(name, 0.99, 1000) for name in columns)).first()
-    return rows.where(all_of(F.col(name) <= limit for name, limit in zip(columns, limits)))
+    return described.where(is_earlier), described.where(~is_earlier)
 
 
 def _train(regression: Regression, training: DataFrame, run: Run) -> Model | None:

@@ -2,101 +2,87 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone import runtime
 from curbstone.functions.text import blank_if_null
-from curbstone.operators.linkage import candidate_pairs, plain_words, similarities
+from curbstone.operators.linkage import SIMILARITIES, candidate_pairs, plain_words
 from curbstone.operators.lookup import Lookup
 from curbstone.sources.run_store import RunStore
 
 # A candidate that scores below this is not worth a steward's time.
 MIN_SCORE = 0.02
 
-# Locations and golden zones are compared by their distinct descriptions, not one by one.
-_DESCRIPTION = ["text", "borough"]
-_GOLDEN_DESCRIPTION = ["golden_text", "golden_borough"]
-_PAIR = [*_DESCRIPTION, *_GOLDEN_DESCRIPTION]
+# Locations (left) and golden zones (right) are compared by their distinct descriptions.
+_LOCATION = ["left", "borough"]
+_GOLDEN = ["right", "golden_borough"]
+_FEATURES = (*SIMILARITIES, "same_borough")
 
 
-def propose(zones: DataFrame, crosswalk: DataFrame, golden: DataFrame, store: RunStore) -> DataFrame:
+def propose(
+    zones: DataFrame, crosswalk: DataFrame, golden: DataFrame, store: RunStore
+) -> DataFrame:
     """The likeliest golden zone of each (``location_id``, ``zone``, ``borough``), and its score.
 
     A logistic regression learns from the active mappings how much each kind of similarity counts.
     It is saved in `store`.
     """
     locations = runtime.checkpoint(
-        zones.select("location_id", plain_words("zone").alias("text"), "borough")
+        zones.select("location_id", plain_words("zone").alias("left"), "borough")
     )
-    records = runtime.checkpoint(
+    records = Lookup.computed(
         golden.where("current_flag")
         .dropna(subset=["golden_zone_id", "canonical_zone_name"])
-        .select(
-            "golden_zone_id",
-            plain_words("canonical_zone_name").alias("golden_text"),
-            blank_if_null("borough").alias("golden_borough"),
-        )
+        .select("golden_zone_id", plain_words("canonical_zone_name"), blank_if_null("borough"))
+        .toDF("golden_zone_id", *_GOLDEN)
         .distinct()
     )
-    candidates = runtime.checkpoint(_candidates(locations, records))
+    candidates = runtime.checkpoint(_candidates(locations, records.rows))
+    mapped = locations.join(crosswalk.where("active_flag").distinct(), "location_id")
+    right_pairs = records.join_to(mapped, ["golden_zone_id"], "inner").select(*_LOCATION, *_GOLDEN)
     with store.run("train") as run:
-        model = run.save_model(_train(candidates, _mapped_pairs(locations, crosswalk, records)))
+        model = run.save_model(_train(candidates, runtime.checkpoint(right_pairs.distinct())))
 
     # Rounding keeps the last digits of the weights, which vary between runs, out of the choice.
     score = F.round(vector_to_array(F.col("probability"))[1], 6)
     best = (
-        model.transform(candidates.withColumn("features", array_to_vector(F.col("measures"))))
+        model.transform(_with_vector(candidates))
         .withColumn("score", score)
-        .where(F.col("score") >= MIN_SCORE)
-        .groupBy(*_DESCRIPTION)
+        .groupBy(*_LOCATION)
         .agg(F.min(F.struct(-F.col("score"), "golden_zone_id", "score")).alias("best"))
+        .where(F.col("best.score") >= MIN_SCORE)
     )
-    proposals = Lookup.computed(best).join_to(locations, _DESCRIPTION)
+    proposals = Lookup.computed(best).join_to(locations, _LOCATION)
     return proposals.select("location_id", "best.golden_zone_id", "best.score")
 
 
-def _measures() -> list[Column]:
-    return [*similarities(), (F.col("borough") == F.col("golden_borough")).cast("double")]
-
-
 def _candidates(locations: DataFrame, records: DataFrame) -> DataFrame:
-    """The pairs of descriptions worth scoring, with their ``measures`` and a golden id."""
-    pairs = runtime.checkpoint(
-        candidate_pairs(locations, records.select(F.col("golden_text").alias("text"))).withColumns(
-            {"text": F.col("left.text"), "golden_text": F.col("right.text")}
-        )
-    )
-    described = Lookup.computed(locations.select(*_DESCRIPTION).distinct())
-    golden_described = Lookup.computed(
-        records.groupBy(*_GOLDEN_DESCRIPTION).agg(F.min("golden_zone_id").alias("golden_zone_id"))
-    )
-    with_boroughs = golden_described.join_to(
-        described.join_to(pairs, ["text"], "inner"), ["golden_text"], "inner", keys_from=pairs
+    """The pairs of descriptions worth scoring, with their features and a golden id."""
+    golden = records.groupBy(*_GOLDEN).agg(F.min("golden_zone_id").alias("golden_zone_id"))
+    return (
+        candidate_pairs(locations.select("left"), records.select("right"))
+        .join(locations.select(*_LOCATION).distinct(), "left")
+        .join(golden, "right")
+        .withColumn("same_borough", (F.col("borough") == F.col("golden_borough")).cast("double"))
     )
-    return with_boroughs.select(*_PAIR, "golden_zone_id", F.array(*_measures()).alias("measures"))
 
 
-def _mapped_pairs(locations: DataFrame, crosswalk: DataFrame, records: DataFrame) -> DataFrame:
-    """The pairs of descriptions that an active mapping connects."""
-    mapped = locations.join(crosswalk.where("active_flag").distinct(), "location_id")
-    described = Lookup.stored(records).join_to(mapped, ["golden_zone_id"], "inner")
-    return runtime.checkpoint(described.select(*_PAIR).distinct())
-
-
-def _train(candidates: DataFrame, mapped_pairs: DataFrame) -> LogisticRegressionModel:
+def _train(candidates: DataFrame, right_pairs: DataFrame) -> LogisticRegressionModel:
     """Learn from the descriptions that have a mapping; their other candidates are wrong ones."""
     labelled = (
-        Lookup.computed(mapped_pairs.select(*_DESCRIPTION).distinct())
-        .join_to(candidates, _DESCRIPTION, "left_semi")
-        .join(mapped_pairs.withColumn("label", F.lit(1.0)), _PAIR, "left")
-        .select("measures", F.coalesce("label", F.lit(0.0)).alias("label"))
+        candidates.join(right_pairs.select(*_LOCATION).distinct(), _LOCATION, "left_semi")
+        .join(right_pairs.withColumn("label", F.lit(1.0)), [*_LOCATION, *_GOLDEN], "left")
+        .select(*_FEATURES, F.coalesce("label", F.lit(0.0)).alias("label"))
     )
     # As a prior, a wholly unlike pair is wrong and an identical one right. This keeps the model
     # sensible when the mappings give no examples, or only one kind.
-    level = F.col("id").cast("double")
-    prior = candidates.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(level, len(_measures())), level
+    prior = candidates.sparkSession.range(0, 2, numPartitions=1).select(
+        *(F.col("id").cast("double").alias(name) for name in labelled.columns)
     )
-    examples = labelled.union(prior).withColumn("features", array_to_vector(F.col("measures")))
-    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(runtime.checkpoint(examples))
+    examples = _with_vector(runtime.checkpoint(labelled.union(prior)))
+    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+
+
+def _with_vector(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("features", array_to_vector(F.array(*_FEATURES)))

@@ -33,21 +33,22 @@ class MasterTable:
         spark.sql(statement, {"name": self._name(namespace)})
 
     def load(self, rows: DataFrame, namespace: str) -> None:
-        """Add `rows`, giving a new UUID to those without an id.
+        """Add `rows`, with one write time for all defaults and a new UUID for each missing id.
 
         Files enforce no constraints, so the load is checked first. It is refused as a whole if a
         required value is null or an id is repeated, within the load or against the stored rows.
         """
-        required = REQUIRED_COLUMNS[self.table.name]
-        given_id = F.col(self.id_column) if self.id_column in rows.columns else F.lit(None)
-        rows = rows.withColumn(self.id_column, F.coalesce(given_id, F.expr("uuid()")))
-        find_fields(rows.schema, [name for name in required if name not in self.defaults], "the load")
+        name, required = self.table.name, REQUIRED_COLUMNS[self.table.name]
+        defaults = {self.id_column: "NULL", **self.defaults}
+        rows = rows.withColumns(
+            {column: F.expr(sql) for column, sql in defaults.items() if column not in rows.columns}
+        ).withColumn(self.id_column, F.coalesce(self.id_column, F.uuid()))
+        find_fields(rows.schema, required, f"the load for {name}")
         # The random ids must be the same in the checks, in the write and in any retried task.
         rows = runtime.checkpoint(rows)
 
-        given = [name for name in required if name in rows.columns]
-        if offender := missing_required(rows, given).first():
-            raise IntegrityError(f"{self.table.name} requires {', '.join(offender.missing_columns)}")
+        if offender := missing_required(rows, required).first():
+            raise IntegrityError(f"{name} requires {', '.join(offender.missing_columns)}")
         stored_ids = self.read(rows.sparkSession, namespace).select(self.id_column)
         all_ids = stored_ids.union(rows.select(self.id_column))
         if repeated := repeated_keys(all_ids, self.id_column).first():

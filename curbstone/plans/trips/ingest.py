@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbstone.plans.trips.layers import STAGED_TRIPS, stage
 from curbstone.sources.catalog import publish_parts, publish_view
 from curbstone.sources.csv_files import read_csv_leniently
-from curbstone.sources.files import data_files
+from curbstone.sources.files import data_files, literal_paths
 from curbstone.sources.mixed_parquet import read_by_layout
 from curbstone.sources.run_store import RunStore
 from curbstone.sources.tables import RAW_TRIPS, no_rows
@@ -25,7 +25,7 @@ def ingest_csv_files(landing_dir: str, store: RunStore, table_name: str) -> Data
     new_files = data_files(spark, landing_dir).join(loaded_files, "path", "left_anti")
     if not new_files.isEmpty():
         with store.run("ingest") as run:
-            paths = [row.path for row in run.write("files", new_files).collect()]
+            paths = literal_paths(row.path for row in run.write("files", new_files).collect())
             records = read_csv_leniently(spark, paths, RAW_TRIPS.ddl)
             sorted_out = records.withColumn("malformed", F.isnotnull("malformed_record"))
             run.write("records", sorted_out, partition_by=["malformed"])

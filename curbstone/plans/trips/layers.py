@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from curbstone.functions.casts import convert
-from curbstone.functions.columns import fan_out
+from curbstone.functions.columns import evaluated_once
 from curbstone.functions.times import minutes_between
 from curbstone.operators.lookup import Lookup
 from curbstone.operators.periods import END, START, Periods
@@ -66,9 +66,7 @@ def stage(
     }
     texts = [name for name in RAW_TIMES if fields[raw_names[name]].dataType == StringType()]
     if texts:
-        # The optimizer would copy the parsing into every filter on these times. It cannot see
-        # through a generator, so this way each text is parsed once.
-        raw = raw.select("*", fan_out([{f"_{name}": typed[name] for name in texts}]))
+        raw = raw.select("*", evaluated_once(**{f"_{name}": typed[name] for name in texts}))
         typed.update({name: F.col(f"_{name}") for name in texts})
     return raw.select(*(value.alias(name) for name, value in typed.items()), *keep)
 

@@ -20,7 +20,10 @@ def session_builder(app_name: str = "curbstone") -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Iterative and streaming jobs plan many short queries. These three cut the cost of each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
 

@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on any Hadoop file system."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -8,6 +11,11 @@ def data_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path")
 
 
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """`paths` escaped for Spark's readers, which would take ``day[1].csv`` for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries in `folder`; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbstone.sources.files import data_files
+from curbstone.sources.files import data_files, literal_paths
 
 
 def read_by_layout(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -27,4 +27,4 @@ def read_by_layout(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         F.sort_array(F.collect_list("path")).alias("paths")
     )
     file_lists = sorted(row.paths for row in layouts.collect())
-    return {paths[0]: spark.read.parquet(*paths) for paths in file_lists}
+    return {paths[0]: spark.read.parquet(*literal_paths(paths)) for paths in file_lists}

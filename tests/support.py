@@ -1,20 +1,25 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbstone import runtime
 from curbstone.sources import tables
+from curbstone.sources.run_store import Run
 
 INPUT_TABLES = [table for table in vars(tables).values() if isinstance(table, tables.Table)]
 
@@ -51,6 +56,41 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_after(table: str, times: int = 1) -> Iterator[None]:
+    """Kill the job in the block once it has written `table` so many `times`; expect it to fail."""
+    write, writes = Run.write, itertools.count(1)
+
+    def write_and_stop(run: Run, name: str, *args, **kwargs) -> DataFrame:
+        written = write(run, name, *args, **kwargs)
+        if name == table and next(writes) == times:
+            raise Stopped("stopped for the test")
+        return written
+
+    with patch.object(Run, "write", write_and_stop), pytest.raises(Exception, match="for the test"):
+        yield
+
+
+def trip(**changes) -> dict:
+    """A raw trip that passes every rule, unless `changes` say otherwise."""
+    return {
+        "vendorid": 1,
+        "tpep_pickup_datetime": "2024-01-05 10:00:00",
+        "tpep_dropoff_datetime": "2024-01-05 10:01:30",
+        "trip_distance": 1.0,
+        "pulocationid": 1,
+        "dolocationid": 2,
+        "fare_amount": 8.0,
+        "total_amount": 10.0,
+        "loaded_at": datetime(2024, 1, 6, 2),
+        **changes,
+    }
+
+
 def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple | dict]) -> DataFrame:
     """A DataFrame of tuples, or of dicts in which missing columns are null."""
     return spark.createDataFrame(_arrow_table(ddl, rows), StructType.fromDDL(ddl))
@@ -99,6 +139,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+def edit_distance(a: str, b: str) -> int:
+    """The number of code points to insert, delete or replace to turn `a` into `b`."""
+    row = list(range(len(b) + 1))
+    for i, ours in enumerate(a, start=1):
+        above, row = row, [i]
+        for j, theirs in enumerate(b):
+            row.append(min(above[j] + (ours != theirs), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

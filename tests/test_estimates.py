@@ -1,0 +1,74 @@
+"""Approximate and iterative reports against exact figures."""
+
+from bisect import bisect_left, bisect_right
+from collections import Counter
+
+import pytest
+
+from curbstone.plans.reports import estimates, queries
+from curbstone.plans.reports.sql import ROUTE_COUNTS
+from curbstone.plans.trips.sql import CLEAN_TRIPS
+from tests.support import rows_of, run_sql
+
+
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
+    groups = run_sql(
+        data_dir,
+        """
+        SELECT vendorid, name, list(value ORDER BY value)
+        FROM (UNPIVOT raw_trips ON trip_distance, total_amount) WHERE isfinite(value) GROUP BY ALL
+        """,
+    ).fetchall()
+    found = {row[:2]: row for row in queries.approx_trip_quantiles(spark, data_dir).collect()}
+    assert len(found) == len(groups)
+    for vendor, measure, values in groups:
+        row, slack = found[vendor, measure], 0.0005 * len(values) + 1
+        assert row.value_count == len(values)
+        for name, quantile in estimates.QUANTILES.items():
+            first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
+            assert first <= last and first - slack <= quantile * len(values) <= last + slack
+
+
+def test_distinct_counts_are_close(spark, data_dir):
+    exact = run_sql(
+        data_dir,
+        f"""
+        SELECT period, date_trunc(period, pickup_ts)::DATE, count(*), count(DISTINCT pulocationid),
+            count(DISTINCT (pulocationid, dolocationid))
+        FROM (SELECT *, unnest(['day', 'month']) AS period FROM ({CLEAN_TRIPS}))
+        WHERE pulocationid NOT NULL AND dolocationid NOT NULL GROUP BY ALL ORDER BY ALL
+        """,
+    ).fetchall()
+    found = rows_of(queries.approx_distinct_routes(spark, data_dir))
+    assert [row[:3] for row in found] == [row[:3] for row in exact]
+    for ours, theirs in zip(found, exact):
+        assert ours[3:] == pytest.approx(theirs[3:], rel=0.05, abs=3)
+
+
+def test_large_distinct_counts_do_not_depend_on_repeats_or_order(spark):
+    trips = spark.range(0, 50_000, numPartitions=1).selectExpr(
+        "TIMESTAMP_NTZ '2024-01-05' AS pickup_ts", "id % 9000 AS pulocationid", "id AS dolocationid"
+    )
+
+    def estimated(rows):
+        result = estimates.distinct_routes(estimates.daily_route_sketches(rows))
+        return rows_of(result, "pickup_locations", "routes")
+
+    assert estimated(trips) == estimated(trips.union(trips).repartition(5))
+    assert estimated(trips)[0] == pytest.approx((9000, 50_000), rel=0.05)
+
+
+def test_flow_rank_equals_plain_iteration(spark, data_dir):
+    links = run_sql(data_dir, ROUTE_COUNTS).fetchall()
+    nodes = {node for link in links for node in link[:2]}
+    outgoing = Counter()
+    for source, _, trips in links:
+        outgoing[source] += trips
+    scores = {node: 1 / len(nodes) for node in nodes}
+    for _ in range(20):
+        stranded = sum(score for node, score in scores.items() if node not in outgoing)
+        received = {node: stranded / len(nodes) for node in nodes}
+        for source, target, trips in links:
+            received[target] += scores[source] * trips / outgoing[source]
+        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
+    assert dict(queries.zone_flow_rank(spark, data_dir).collect()) == pytest.approx(scores, rel=1e-9)
