@@ -22,57 +22,73 @@ def plain_words(name: ColumnOrName) -> Column:
 def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of a ``left`` and a ``right`` text, with their `SIMILARITIES` from 0 to 1.
 
-    Each input is one column of `plain_words`. Two texts pair up if the rarest word of either
-    occurs in the other, give or take a typo, or if they differ only in spaces. Frequent words such
-    as "Park" therefore pair nothing up, as long as a text has a rarer one.
+    Each input is one column of `plain_words`. A text pairs with all texts of the other side that
+    have its rarest word or, if none has, a word that is one typo away. It also pairs with those
+    that differ from it only in spaces. Frequent words such as "Park" therefore pair nothing up,
+    as long as a text has a rarer one.
     """
-    sides = left.withColumn("is_left", F.lit(True)).union(right.select("*", F.lit(False)))
-    tasks = runtime.shuffle_partitions(left.sparkSession)
-    texts = sides.toDF("text", "is_left").distinct().repartition(tasks, "text")
-    # The null word stands for the whole text without its spaces.
-    words = F.array_append(F.array_distinct(F.split("text", " ")), F.lit(None).cast("string"))
-    index = Lookup.computed(_with_keys(texts.withColumn("word", F.explode(words))))
-
-    sought = _with_keys(_rarest_words(index.rows.where(F.isnotnull("word"))))
-    sought = sought.unionByName(index.rows.where(F.isnull("word")))
-    other_side = index.select(
-        (~F.col("is_left")).alias("is_left"), "key", F.struct("text", "word").alias("found")
+    sides = left.select("*", F.lit(True)).union(right.select("*", F.lit(False)))
+    texts = sides.toDF("text", "is_left").distinct()
+    # The whole text counts as one more word. Its leading space keeps it apart from real ones.
+    whole = F.concat(F.lit(" "), F.replace("text", F.lit(" ")))
+    words = F.array_append(F.array_distinct(F.split("text", " ")), whole)
+    index = Lookup.computed(texts.withColumn("word", F.explode(words)))
+
+    is_whole, is_left = F.col("word").startswith(" "), F.col("is_left")
+    sought = runtime.checkpoint(
+        _words_to_seek(index.rows.where(~is_whole)).unionByName(
+            index.rows.where(is_whole).withColumn("same_word", F.lit(True))
+        )
     )
-    is_left, own, found = F.col("is_left"), F.col("text"), F.col("found.text")
+    other_side = index.select((~is_left).alias("is_left"), "word", F.col("text").alias("found"))
+    own, found = F.col("text"), F.col("found")
     pairs = (
-        other_side.join_to(sought, ["is_left", "key"], "inner")
+        other_side.join_to(sought, ["is_left", "word"], "inner")
         .groupBy(
             F.when(is_left, own).otherwise(found).alias("left"),
             F.when(is_left, found).otherwise(own).alias("right"),
         )
         .agg(
             (F.bool_or(is_left) & F.bool_or(~is_left)).alias("mutual"),
-            F.bool_or(F.col("word").eqNullSafe(F.col("found.word"))).alias("same_word"),
+            F.bool_or("same_word").alias("same_word"),
         )
     )
     return _with_similarities(pairs)
 
 
-def _with_keys(words: DataFrame) -> DataFrame:
-    """One row per ``key`` of each word. Two words share a key if they are one edit apart."""
-    word = F.coalesce("word", F.replace("text", F.lit(" ")))
-    # Deleting just past the end leaves the word itself.
-    end = F.length(word) + 1
-    start = F.when(F.length("word") >= _MIN_FUZZY_LENGTH, 1).otherwise(end)
-    deletions = words.withColumn("at", F.explode(F.sequence(start, end)))
-    return deletions.select(*words.columns, F.xxhash64(without(word, F.col("at"))).alias("key"))
-
-
-def _rarest_words(keyed: DataFrame) -> DataFrame:
-    """Each text's rarest word. A word counts as its most frequent key: "Parc" is not rare."""
-    return (
-        Lookup.computed(keyed.groupBy("key").count())
-        .join_to(keyed, ["key"])
-        .groupBy("text", "is_left", "word")
-        .agg(F.max("count").alias("count"))
+def _words_to_seek(words: DataFrame) -> DataFrame:
+    """For each text, the words to look for on the other side, and if it is its own ``same_word``."""
+    is_left = F.col("is_left")
+    vocabulary = words.groupBy("word").agg(
+        F.count("*").alias("uses"), (F.bool_or(is_left) & F.bool_or(~is_left)).alias("on_both_sides")
+    )
+    keyed = Lookup.computed(_with_typo_keys(vocabulary))
+    # A word counts together with its near spellings, so that "Parc" is no rarer than "Park".
+    rarity = (
+        keyed.rows.drop("uses")
+        .join(keyed.rows.groupBy("key").agg(F.sum("uses").alias("uses")), "key")
+        .groupBy("word", "on_both_sides")
+        .agg(F.max("uses").alias("uses"))
+    )
+    choice = F.min(F.struct("uses", -F.length("word"), "word", "on_both_sides"))
+    rarest = (
+        Lookup.computed(rarity)
+        .join_to(words, ["word"])
         .groupBy("text", "is_left")
-        .agg(F.min_by("word", F.struct("count", -F.length("word"), "word")).alias("word"))
+        .agg(choice["word"].alias("word"), choice["on_both_sides"].alias("same_word"))
     )
+    misspelt = _with_typo_keys(rarest.where("NOT same_word")).drop("word")
+    respelt = keyed.select("key", "word").join_to(misspelt, ["key"], "inner").drop("key")
+    return rarest.where("same_word").unionByName(respelt.distinct())
+
+
+def _with_typo_keys(words: DataFrame) -> DataFrame:
+    """One row per ``key`` of each word. Two words share a key if they are one edit apart."""
+    # Deleting just past the end leaves the word itself.
+    end = F.length("word") + 1
+    positions = F.sequence(F.when(end > _MIN_FUZZY_LENGTH, 1).otherwise(end), end)
+    keys = F.transform(positions, lambda at: F.xxhash64(without("word", at)))
+    return words.withColumn("key", F.explode(F.array_distinct(keys)))
 
 
 def _with_similarities(pairs: DataFrame) -> DataFrame:

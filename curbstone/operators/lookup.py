@@ -38,6 +38,11 @@ class Lookup:
         """For rows that are cheap to read again: measure them in a scan of their own."""
         return cls(rows, rows.agg(total_bytes(rows)).first()[0])
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the measured size is within the cluster's broadcast limit."""
+        return self.size <= runtime.broadcast_limit(self.rows.sparkSession)
+
     def select(self, *columns: ColumnOrName) -> "Lookup":
         """Pick or rename columns, which leaves the measured size an upper bound."""
         return replace(self, rows=self.rows.select(*columns))
@@ -58,26 +63,25 @@ class Lookup:
 
         `how` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The result has the columns of
         `facts` in their order, then the lookup's other columns. Finding hot keys takes a pass over
-        the keys; if `facts` is costly, name a cheaper table with the same keys as `keys_from`.
+        the keys; if `facts` is costly, name a cheaper table with much the same keys as `keys_from`.
         """
-        lookup, keys = self.rows, list(on)
-        if self.size <= runtime.broadcast_limit(facts.sparkSession):
-            lookup = F.broadcast(lookup)
-        else:
-            hot_keys = _hot_keys(facts if keys_from is None else keys_from, on)
-            # The partition id spreads identical rows. Unlike a random number, it does not depend
-            # on the order of rows, so a retried task sends each row to the same place.
-            spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
-            facts = _salted(facts, hot_keys, on, F.pmod(spread, "_salts"))
-            every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-            lookup = _salted(lookup, hot_keys, on, every_salt)
-            keys.append("_salt")
-        aliases = {key: f"_lookup_{key}" for key in keys}
-        match = all_of(F.col(key) == F.col(alias) for key, alias in aliases.items())
-        if condition is not None:
-            match &= condition
-        joined = facts.join(lookup.withColumnsRenamed(aliases), match, how)
-        return joined.drop("_salt", *aliases.values())
+        if self.fits_broadcast:
+            return _join(facts, F.broadcast(self.rows), on, how, condition)
+
+        hot_keys, few_facts = _sample_keys(facts if keys_from is None else keys_from, on)
+        lookup = self._needed_by(facts, on) if few_facts else self.rows
+        # Unlike a hash of the row, the partition id spreads identical rows and needs no column.
+        # Unlike a random number, it sends each row to the same place when a task is retried.
+        own_salt = F.spark_partition_id() % F.col("_salts")
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        facts = _salted(facts, hot_keys, on, own_salt)
+        lookup = _salted(lookup, hot_keys, on, every_salt)
+        return _join(facts, lookup, [*on, "_salt"], how, condition).drop("_salt")
+
+    def _needed_by(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows that a small batch of `facts` can match, which spares shuffling the others."""
+        keys = Lookup.computed(facts.select(*on).distinct())
+        return keys.join_to(self.rows, on, "left_semi") if keys.fits_broadcast else self.rows
 
 
 def total_bytes(rows: DataFrame) -> Column:
@@ -112,22 +116,29 @@ def update_matched(
     return joined.withColumns(updated).select(*target.columns)
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and the number of tasks each should get."""
+def _join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    aliases = {key: f"_lookup_{key}" for key in on}
+    match = all_of(F.col(key) == F.col(alias) for key, alias in aliases.items())
+    if condition is not None:
+        match &= condition
+    return facts.join(lookup.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
+
+
+def _sample_keys(facts: DataFrame, on: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The keys too big for one task, with their ``_salts``; and whether one task fits all rows."""
     spark = facts.sparkSession
     limit = runtime.group_rows(spark)
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    tasks = F.ceil(F.count("*") / (fraction * limit))
-    return runtime.checkpoint(
-        facts.select(*(F.col(key).alias(f"_hot_{key}") for key in on))
-        .sample(fraction, seed=0)
-        .groupBy(*(f"_hot_{key}" for key in on))
-        .agg(tasks.alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS)
-        .withColumn("_salts", F.least("_salts", F.lit(4 * runtime.shuffle_partitions(spark))))
+    per_task = min(limit, _SAMPLED_AT_LIMIT)
+    keys = [F.col(key).alias(f"_hot_{key}") for key in on]
+    counts = facts.sample(per_task / limit, seed=0).groupBy(*keys).count()
+    busiest, measured = runtime.measured_checkpoint(
+        counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS), sampled=F.sum("count")
     )
+    salts = F.least(F.ceil(F.col("count") / per_task), F.lit(4 * runtime.shuffle_partitions(spark)))
+    hot_keys = busiest.withColumn("_salts", salts).where("_salts > 1").drop("count")
+    return hot_keys, (measured["sampled"] or 0) <= per_task
 
 
 def _salted(rows: DataFrame, hot_keys: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:

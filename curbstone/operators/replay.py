@@ -2,9 +2,9 @@
 
 Upserts alone can be numbered by window functions. A rollback cannot: whether its target exists,
 and what it holds, depends on the outcome of every earlier request, and decides in turn whether
-the next upsert changes anything. So Spark sorts such records' requests and tasks walk through
-them. A record with very many requests is replayed in slices of bounded size, one Spark job per
-slice, and each slice is handed only the earlier versions that it names.
+the next upsert changes anything. So Spark sorts a narrow form of such records' requests, and
+tasks walk through them. A record with very many requests is replayed in slices of bounded size,
+one Spark job per slice, and each slice is handed only the earlier versions that it names.
 """
 
 from collections.abc import Iterator
@@ -18,80 +18,84 @@ from curbstone.operators.lookup import Lookup, update_matched
 from curbstone.operators.running import rows_before, with_running
 from curbstone.operators.versioning import Dimension
 
-REQUEST_ORDER = ["requested_at", "request_id"]
+REQUEST_ORDER = ("requested_at", "request_id")
+
+# A record's state is its current version's number and signature. Signatures are texts that are
+# equal exactly if the attributes are.
+_STATE = ("version", "current_signature")
+# What a call wants the record to hold. Both are null for a rollback to a version not yet known.
+_WANTED = ("content", "signature")
 
 
 def replay_in_order(requests: DataFrame, dimension: Dimension, longest: int) -> DataFrame:
-    """Add ``opens``, ``version`` and the opened version's ``content`` to each request.
+    """Per ``request_id``: whether it ``opens`` a version, the ``version`` after it, its ``content``.
 
-    Requests carry the stored versions they address as the structs ``current`` and ``target``, and
-    no record has more than `longest` of them. A rollback that does not open lacked its target.
+    `requests` are addressed, ``restores`` marks the rollbacks, and no ``record`` has more than
+    `longest` requests. A rollback that opens nothing lacked its target.
     """
 
-    def encoded(content: Column, prefix: str) -> dict[str, Column]:
-        signature = F.when(content.isNotNull(), F.to_json(dimension.comparable(content)))
-        return {f"{prefix}_content": F.to_json(content), f"{prefix}_signature": signature}
-
-    is_rollback = F.col("action") == "ROLLBACK"
-    wanted = F.when(is_rollback, F.col("target.content")).otherwise(dimension.content())
-    calls = requests.withColumns(
-        {
-            "opens": F.lit(False),
-            "version": F.coalesce("current.version", F.lit(0)),
-            **encoded(F.col("current.content"), "_current"),
-            **encoded(wanted, "_wanted"),
-        }
+    def signature(content: Column) -> Column:
+        return F.when(content.isNotNull(), F.to_json(dimension.comparable(content)))
+
+    wanted = F.when(F.col("restores"), F.col("named_content")).otherwise(dimension.content())
+    calls = requests.select(
+        "record",
+        *REQUEST_ORDER,
+        "restores",
+        "target_version",
+        F.to_json(wanted).alias("content"),
+        signature(wanted).alias("signature"),
+        F.coalesce("current_version", F.lit(0)).alias("version"),
+        signature(F.col("current_content")).alias("current_signature"),
+        F.lit(False).alias("opens"),
+    )
+    offsets = range(0, longest, runtime.replay_rows(requests.sparkSession))
+    walked = _walk(calls) if len(offsets) == 1 else _walk_in_slices(calls, offsets)
+    content = F.from_json("content", requests.schema["named_content"].dataType)
+    # The repartition lets all tasks share in decoding what one task made of a hot record.
+    return walked.repartition("request_id").select(
+        "request_id", "opens", "version", content.alias("content")
     )
-    slice_rows = runtime.replay_rows(requests.sparkSession)
-    if longest <= slice_rows:
-        walked = _walk(calls, dimension.key)
-    else:
-        walked = _walk_in_slices(calls, dimension.key, range(0, longest, slice_rows))
-    content = F.from_json("_current_content", requests.schema["target"].dataType["content"].dataType)
-    return walked.select(*requests.columns, "opens", "version", content.alias("content"))
 
 
-def _walk(calls: DataFrame, key: str) -> DataFrame:
-    """Replace each call's starting state (``version``, ``_current_*``) by the state after it."""
-    state = ["version", "_current_content", "_current_signature"]
-    inputs = [key, "action", "target_version", "_wanted_content", "_wanted_signature", *state]
+def _walk(calls: DataFrame) -> DataFrame:
+    """Fill in each call's outcome, and replace its record's starting state by the state after it."""
+    inputs = ("record", "restores", "target_version", *_WANTED, *_STATE)
+    outputs = ("opens", *_WANTED, *_STATE)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        record, opened = None, {}
+        last_record = None
         for batch in batches:
             outcomes = []
             columns = (batch[name].to_pylist() for name in inputs)
-            for call_record, action, target, new_content, new_signature, *start in zip(*columns):
-                if call_record != record:
-                    record, opened = call_record, {}
-                    version, content, signature = start
-                if action == "ROLLBACK":
-                    new_content, new_signature = opened.get(target, (new_content, new_signature))
-                    opens = new_content is not None
-                else:
-                    opens = new_signature != signature
+            for record, restores, target, content, signature, *start in zip(*columns):
+                if record != last_record:
+                    last_record, opened = record, {}
+                    version, current = start
+                if restores:
+                    content, signature = opened.get(target, (content, signature))
+                opens = content is not None if restores else signature != current
                 if opens:
-                    version, content, signature = version + 1, new_content, new_signature
+                    version, current = version + 1, signature
                     opened[version] = content, signature
-                outcomes.append((opens, version, content, signature))
-            for name, values in zip(["opens", *state], zip(*outcomes)):
+                outcomes.append((opens, content, signature, version, current))
+            for name, values in zip(outputs, zip(*outcomes)):
                 field = batch.schema.field(name)
                 position = batch.schema.get_field_index(name)
                 batch = batch.set_column(position, field, pa.array(values, field.type))
             yield batch
 
-    ordered = calls.repartition(key).sortWithinPartitions(key, *REQUEST_ORDER)
+    ordered = calls.repartition("record").sortWithinPartitions("record", *REQUEST_ORDER)
     return ordered.mapInArrow(walk, calls.schema)
 
 
-def _walk_in_slices(calls: DataFrame, key: str, offsets: range) -> DataFrame:
+def _walk_in_slices(calls: DataFrame, offsets: range) -> DataFrame:
     """Walk through the calls at each of `offsets` in turn, keeping results in the shared folder."""
     spark = calls.sparkSession
     folder = runtime.scratch_folder(spark)
-    ranked = with_running(calls, [key], REQUEST_ORDER, {"_rank": rows_before()})
-    offset_of_call = F.col("_rank") - F.col("_rank") % offsets.step
-    sliced = ranked.withColumn("offset", offset_of_call).drop("_rank")
-    sliced.write.partitionBy("offset").parquet(f"{folder}/calls")
+    ranked = with_running(calls, ["record"], REQUEST_ORDER, {"rank": rows_before()})
+    sliced = ranked.withColumn("offset", F.col("rank") - F.col("rank") % offsets.step)
+    sliced.drop("rank").write.partitionBy("offset").parquet(f"{folder}/calls")
 
     def read(path: str) -> DataFrame:
         return spark.read.schema(calls.schema).parquet(f"{folder}/{path}").drop("offset")
@@ -99,31 +103,26 @@ def _walk_in_slices(calls: DataFrame, key: str, offsets: range) -> DataFrame:
     for offset in offsets:
         part = read(f"calls/offset={offset}")
         if offset:
-            part = _resume(part, read(f"walked/offset={offset - offsets.step}"), key)
-            part = _with_opened_targets(part, read("walked"), key)
-        _walk(part, key).write.parquet(f"{folder}/walked/offset={offset}")
+            part = _with_opened_targets(part, read("walked"))
+            part = _resume(part, read(f"walked/offset={offset - offsets.step}"))
+        _walk(part).write.parquet(f"{folder}/walked/offset={offset}")
     return read("walked")
 
 
-def _resume(calls: DataFrame, last_slice: DataFrame, key: str) -> DataFrame:
+def _resume(calls: DataFrame, last_slice: DataFrame) -> DataFrame:
     """Let each record's calls start from the state in which its last slice ended."""
-    state = ["version", "_current_content", "_current_signature"]
-    ends = last_slice.groupBy(key).agg(F.max(F.struct(*state)).alias("_end"))
-    resumed = {name: F.col("_end")[name] for name in state}
-    return update_matched(calls, Lookup.computed(ends), [key], resumed)
+    ends = last_slice.groupBy("record").agg(F.max(F.struct(*_STATE)).alias("end"))
+    resumed = {name: F.col("end")[name] for name in _STATE}
+    return update_matched(calls, Lookup.computed(ends), ["record"], resumed)
 
 
-def _with_opened_targets(calls: DataFrame, walked: DataFrame, key: str) -> DataFrame:
+def _with_opened_targets(calls: DataFrame, walked: DataFrame) -> DataFrame:
     """Hand each rollback the content of its target, if an earlier slice opened that version."""
-    address = [key, "target_version"]
-    is_rollback = F.col("action") == "ROLLBACK"
-    named = Lookup.computed(calls.where(is_rollback).select(*address).distinct())
+    address = ["record", "target_version"]
+    named = Lookup.computed(calls.where("restores").select(*address).distinct())
     opened = walked.where("opens").select(
-        key,
-        F.col("version").alias("target_version"),
-        F.col("_current_content").alias("_target_content"),
-        F.col("_current_signature").alias("_target_signature"),
+        "record", F.col("version").alias("target_version"), F.struct(*_WANTED).alias("target")
     )
     targets = Lookup.computed(named.join_to(opened, address, "left_semi"))
-    handed = {f"_wanted_{part}": F.col(f"_target_{part}") for part in ("content", "signature")}
-    return update_matched(calls, targets, address, handed, is_rollback)
+    handed = {name: F.col("target")[name] for name in _WANTED}
+    return update_matched(calls, targets, address, handed, F.col("restores"))

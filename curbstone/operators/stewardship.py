@@ -4,6 +4,8 @@
 The next history and the audit entries are both derived from those decisions.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,58 +20,70 @@ from curbstone.operators.versioning import Dimension, track_changes
 
 UPSERT, APPROVE, ROLLBACK = "UPSERT", "APPROVE", "ROLLBACK"
 
-OPENING_OUTCOMES = ["created", "changed", "restored"]
+_OPENING_OUTCOMES = ("created", "changed", "restored")
+_VERSION_FIELDS = ("version", START, "is_current")
 
 
 def address(requests: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
-    """Attach the stored versions that a request names, as structs that are null for a miss.
+    """Attach the stored versions that each request refers to, with nulls for a miss.
 
-    ``current`` is found by the key, ``target`` by the key and ``target_version``, and
-    ``identified`` by the surrogate key.
+    Upserts and rollbacks get their record's current version as ``current_*`` columns. Rollbacks
+    and approvals get the version that they name, by number or surrogate key, as ``named_*``.
     """
     key, surrogate = dimension.key, dimension.surrogate_key
-    fields = [surrogate, key, "version", START, "is_current"]
-    versions = Lookup.stored(history.select(*fields, *dimension.attributes))
-    found = F.struct(*fields, dimension.content().alias("content"))
-    as_target = F.col("version").alias("target_version")
-    lookups = [
-        (versions.where("is_current").select(key, found.alias("current")), [key]),
-        (versions.select(key, as_target, found.alias("target")), [key, "target_version"]),
-        (versions.select(surrogate, found.alias("identified")), [surrogate]),
-    ]
-    addressed = requests
-    for lookup, on in lookups:
-        addressed = lookup.join_to(addressed, on, keys_from=requests)
-    return addressed
+    versions = Lookup.stored(history.select(surrogate, key, *_VERSION_FIELDS, *dimension.attributes))
+    fields = {
+        **{name: F.col(name) for name in (surrogate, key, *_VERSION_FIELDS)},
+        "content": dimension.content(),
+    }
+    current, named = (
+        [value.alias(f"{role}_{name}") for name, value in fields.items()]
+        for role in ("current", "named")
+    )
+    by_key = versions.where("is_current").select(key, *current)
+    by_number = versions.select(key, F.col("version").alias("target_version"), *named)
+    by_id = versions.select(surrogate, *named)
+
+    rollbacks = by_number.join_to(requests.where(_is(ROLLBACK)), [key, "target_version"])
+    writes = _stack(rollbacks, requests.where(_is(UPSERT)))
+    return _stack(
+        by_key.join_to(writes, [key], keys_from=requests.where(_is(UPSERT, ROLLBACK))),
+        by_id.join_to(requests.where(_is(APPROVE)), [surrogate]),
+        requests.where(~_is(UPSERT, APPROVE, ROLLBACK)),
+    )
 
 
 def addressed_versions(requests: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
     """For each request that finds one, the stored version that its action works on."""
-    found = (
-        F.when(_is(UPSERT), F.col("current"))
-        .when(_is(APPROVE), F.col("identified"))
-        .when(_is(ROLLBACK), F.col("target"))
-    )
-    identity = (f"found.{name}" for name in (dimension.surrogate_key, dimension.key, "version"))
+
+    def found(name: str) -> Column:
+        return F.when(_is(UPSERT), F.col(f"current_{name}")).otherwise(F.col(f"named_{name}"))
+
+    identity = (dimension.surrogate_key, dimension.key, "version")
     return (
         address(requests, history, dimension)
-        .withColumn("found", found)
-        .where(F.isnotnull("found"))
-        .select("request_id", "action", *identity, "found.content.*", "found.is_current")
+        .select(
+            "request_id",
+            "action",
+            *(found(name).alias(name) for name in identity),
+            *(found("content")[name].alias(name) for name in dimension.attributes),
+            found("is_current").alias("is_current"),
+        )
+        .where(F.isnotnull("version"))
     )
 
 
 def screen(requests: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
-    """The addressed requests, with the ``error`` that each would meet if it were made alone."""
-    error = first_label(_errors(dimension))
-    return address(requests, history, dimension).withColumn("error", error)
+    """Add the ``error``, if any, that each request would meet if it were made alone."""
+    error = first_label(_errors(dimension)).alias("error")
+    return address(requests, history, dimension).select(*requests.columns, error)
 
 
 def number_upserts(upserts: DataFrame, dimension: Dimension) -> DataFrame:
-    """Track the changes that screened upserts make to their records' ``current`` versions."""
-    stored = F.col("current.content")
+    """Track the changes that valid upserts make, from ``current_version`` and ``current_content``."""
+    stored = F.col("current_content")
     equals_stored = stored.isNotNull() & (dimension.comparable() == dimension.comparable(stored))
-    return track_changes(upserts, dimension, REQUEST_ORDER, F.col("current.version"), equals_stored)
+    return track_changes(upserts, dimension, REQUEST_ORDER, F.col("current_version"), equals_stored)
 
 
 def decide(requests: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -79,49 +93,32 @@ def decide(requests: DataFrame, history: DataFrame, dimension: Dimension) -> Dat
     there is an ``error``. ``record`` and ``version`` name the version that the request opens,
     confirms or approves, and ``content`` holds the attributes of one that it opens.
     """
-    key = dimension.key
     errors = _errors(dimension)
     # Earlier requests may yet create a rollback's record and target.
-    errors["no_current_row"] = _is(ROLLBACK) & F.isnull(key)
+    errors["no_current_row"] = _is(ROLLBACK) & F.isnull(dimension.key)
     del errors["no_target_version"]
-    admitted = F.isnull("error")
+    is_write = F.isnull("error") & _is(UPSERT, ROLLBACK)
     screened, counts = runtime.measured_checkpoint(
-        address(requests, history, dimension).withColumn("error", first_label(errors)),
-        rollbacks=F.count_if(admitted & _is(ROLLBACK)),
+        address(requests, history, dimension).select(
+            *requests.columns,
+            *(f"{role}_{name}" for role in ("current", "named") for name in ("version", "content")),
+            F.coalesce(f"named_{dimension.key}", dimension.key).alias("record"),
+            first_label(errors).alias("error"),
+        ),
+        rollbacks=F.count_if(is_write & _is(ROLLBACK)),
     )
-
-    is_write = admitted & _is(UPSERT, ROLLBACK)
-    writes = screened.where(is_write)
     number = _number_with_rollbacks if counts["rollbacks"] else _number_in_parallel
-    approved = {"record": F.col("identified")[key], "version": F.col("identified.version")}
-    numbered = (
-        number(writes, dimension)
-        .withColumn("record", F.col(key))
-        .unionByName(screened.where(~is_write).withColumns(approved), allowMissingColumns=True)
-    )
-
-    opens, version = F.col("opens"), F.col("version")
-    missed = _is(ROLLBACK) & ~opens
-    late_error = first_label({"no_current_row": missed & (version == 0), "no_target_version": missed})
-    error = F.coalesce("error", late_error)
-    outcome = first_label(
-        {
-            "refused": error.isNotNull(),
-            "approved": _is(APPROVE),
-            "restored": _is(ROLLBACK),
-            "unchanged": ~opens,
-            "created": version == 1,
-            "changed": version > 1,
-        }
+    numbered = _stack(
+        number(screened.where(is_write), dimension),
+        screened.where(~is_write).withColumn("version", F.col("named_version")),
     )
-    verdict = [outcome.alias("outcome"), error.alias("error")]
-    return numbered.select(*requests.columns, *verdict, "record", "version", "content")
+    return numbered.select(*requests.columns, *_verdict(), "record", "version", "content")
 
 
 def apply_decisions(history: DataFrame, decisions: DataFrame, dimension: Dimension) -> DataFrame:
     """The governed table after the decided requests: all stored versions and the new ones."""
     at, actor = F.col("requested_at"), F.col("actor")
-    opened = decisions.where(F.col("outcome").isin(OPENING_OUTCOMES)).select(
+    opened = decisions.where(F.col("outcome").isin(*_OPENING_OUTCOMES)).select(
         version_id(dimension, F.col("record"), F.col("version"), at).alias(dimension.surrogate_key),
         F.col("record").alias(dimension.key),
         "content.*",
@@ -162,7 +159,7 @@ def audit_entries(decisions: DataFrame, dimension: Dimension) -> DataFrame:
     details = audit_details(
         F.col("outcome"), F.col("version"), F.col("target_version"), F.col(dimension.surrogate_key)
     )
-    return decisions.where(F.col("outcome").isin("approved", *OPENING_OUTCOMES)).select(
+    return decisions.where(F.col("outcome").isin("approved", *_OPENING_OUTCOMES)).select(
         "request_id",
         stable_uuid(entity, *REQUEST_ORDER).alias("audit_id"),
         entity.alias("entity"),
@@ -193,21 +190,45 @@ def version_id(dimension: Dimension, key: Column, version: Column, start: Column
 
 
 def _is(*actions: str) -> Column:
-    return F.col("action").isin(*actions)
+    return F.col("action").isin(*actions) & F.isnotnull("action")
+
+
+def _stack(*parts: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _errors(dimension: Dimension) -> dict[str, Column]:
     """What can be wrong with an addressed request, in order of precedence."""
     return {
         "unknown_action": ~_is(UPSERT, APPROVE, ROLLBACK),
-        "unknown_sk": _is(APPROVE) & F.isnull("identified"),
-        "no_current_row": _is(ROLLBACK) & F.isnull("current"),
-        "no_target_version": _is(ROLLBACK) & F.isnull("target"),
+        "unknown_sk": _is(APPROVE) & F.isnull("named_version"),
+        "no_current_row": _is(ROLLBACK) & F.isnull("current_version"),
+        "no_target_version": _is(ROLLBACK) & F.isnull("named_version"),
         "missing_value": F.isnull("actor") | (_is(UPSERT) & dimension.incomplete()),
-        "stale": _is(UPSERT, ROLLBACK) & (F.col("requested_at") < F.col("current")[START]),
+        "stale": F.col("requested_at") < F.col(f"current_{START}"),
     }
 
 
+def _verdict() -> list[Column]:
+    """The ``outcome`` and ``error`` of a screened request that was numbered if it is a write."""
+    opens, version = F.col("opens"), F.col("version")
+    missed = _is(ROLLBACK) & ~opens
+    error = F.coalesce(
+        "error", first_label({"no_current_row": missed & (version == 0), "no_target_version": missed})
+    )
+    outcome = first_label(
+        {
+            "refused": error.isNotNull(),
+            "approved": _is(APPROVE),
+            "restored": _is(ROLLBACK),
+            "unchanged": ~opens,
+            "created": version == 1,
+            "changed": version > 1,
+        }
+    )
+    return [outcome.alias("outcome"), error.alias("error")]
+
+
 def _number_in_parallel(upserts: DataFrame, dimension: Dimension) -> DataFrame:
     content = dimension.content().alias("content")
     return number_upserts(upserts, dimension).select(*upserts.columns, "opens", "version", content)
@@ -222,7 +243,8 @@ def _number_with_rollbacks(writes: DataFrame, dimension: Dimension) -> DataFrame
         .where("_has_rollback")
     )
     longest = with_rollback.rows.agg(F.max("_requests")).first()[0]
-    replayed = replay_in_order(with_rollback.join_to(writes, on, "left_semi"), dimension, longest)
+    in_order = with_rollback.join_to(writes, on, "left_semi").withColumn("restores", _is(ROLLBACK))
+    replayed = writes.join(replay_in_order(in_order, dimension, longest), "request_id")
     others = _number_in_parallel(with_rollback.join_to(writes, on, "left_anti"), dimension)
     return replayed.unionByName(others)
 

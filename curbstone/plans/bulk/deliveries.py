@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from curbstone.functions.casts import convert
 from curbstone.functions.times import time_literal
-from curbstone.operators.lookup import Lookup
 from curbstone.operators.snapshots import unusable_rows, usable_rows
 from curbstone.plans.zones import LOCATION, ZONES
 from curbstone.sources.catalog import publish_table
@@ -49,11 +48,10 @@ def last_snapshot(snapshots: DataFrame) -> DataFrame:
     return _snapshot_at(snapshots, F.max("snapshot_ts"))
 
 
-def snapshot_zone_names(snapshot: DataFrame) -> Lookup:
-    """The usable rows of one delivered snapshot, as a lookup for enriching trips."""
+def snapshot_zone_names(snapshot: DataFrame) -> DataFrame:
+    """The usable rows of one delivered snapshot as (``location_id``, ``zone``, ``borough``)."""
     usable = usable_rows(stage(snapshot), ZONES)
-    names = usable.select(LOCATION, "zone_name", "borough").toDF("location_id", "zone", "borough")
-    return Lookup.computed(names)
+    return usable.select(LOCATION, "zone_name", "borough").toDF("location_id", "zone", "borough")
 
 
 def ingest_csv_files(landing_dir: str, store: RunStore, table_name: str) -> DataFrame:
@@ -69,5 +67,5 @@ def ingest_csv_files(landing_dir: str, store: RunStore, table_name: str) -> Data
 
 
 def _snapshot_at(snapshots: DataFrame, moment: Column) -> DataFrame:
-    # As a constant, the time reaches the scan, which can then skip the other snapshots' files.
+    # As a constant, the time prunes the scan of a table that is partitioned by snapshot.
     return snapshots.where(F.col("snapshot_ts") == time_literal(snapshots.agg(moment).first()[0]))

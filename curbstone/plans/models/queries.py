@@ -52,6 +52,6 @@ def zone_demand_clusters(
 
 def zone_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from existing mappings to propose a golden zone for each delivered location."""
-    delivered = snapshot_zone_names(last_snapshot(ZONE_SNAPSHOTS.read(spark, data_dir))).rows
+    delivered = snapshot_zone_names(last_snapshot(ZONE_SNAPSHOTS.read(spark, data_dir)))
     crosswalk, golden = ZONE_CROSSWALK.read(spark, data_dir), GOLDEN_ZONES.read(spark, data_dir)
     return zone_matching.propose(delivered, crosswalk, golden, RunStore(spark, out_dir))

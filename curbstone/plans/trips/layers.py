@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from curbstone.functions.casts import convert
 from curbstone.functions.columns import evaluated_once
-from curbstone.functions.times import minutes_between
+from curbstone.functions.times import minutes_between, parse_time
 from curbstone.operators.lookup import Lookup
 from curbstone.operators.periods import END, START, Periods
 from curbstone.operators.rules import InRange, NotNull, Precedes, all_hold
@@ -77,34 +77,47 @@ def clean(staged: DataFrame) -> DataFrame:
     return staged.where(all_hold(CLEANING_RULES)).withColumn("trip_minutes", minutes)
 
 
-def enrich(trips: DataFrame, zone_names: Lookup) -> DataFrame:
+def enrich(trips: DataFrame, zone_names: Lookup, raw: DataFrame | None = None) -> DataFrame:
     """Name the zone and borough of both ends from (``location_id``, ``zone``, ``borough``).
 
     An unknown location gives nulls, and one that is listed several times multiplies the trip.
+    Given the `raw` trips, a shuffled join finds its hot locations there, without parsing times.
     """
-    named = trips
+    named, keys = trips, trips if raw is None else raw
     for role, location in ROLES.items():
         names = zone_names.select(
             F.col("location_id").alias(location),
             F.col("zone").alias(f"{role}_zone"),
             F.col("borough").alias(f"{role}_borough"),
         )
-        named = names.join_to(named, [location], keys_from=trips)
+        named = names.join_to(named, [location], keys_from=keys)
     return named
 
 
-def enrich_as_of(trips: DataFrame, zone_versions: DataFrame) -> DataFrame:
-    """Name both ends by the zone version that was in force when the trip was there."""
+def curate(raw: DataFrame, zone_names: Lookup) -> DataFrame:
+    """Stage, clean and enrich `raw` trips."""
+    return enrich(clean(stage(raw)), zone_names, raw)
+
+
+def enrich_as_of(
+    trips: DataFrame, zone_versions: DataFrame, raw: DataFrame | None = None
+) -> DataFrame:
+    """Like `enrich`, but by the zone version that was in force when the trip was at each end."""
     suffixes = {"zone_name": "zone", "borough": "borough", "version": "version"}
     periods = Periods(zone_versions.select(LOCATION, START, END, *suffixes), LOCATION)
-    named = trips
+    named, keys = trips, trips if raw is None else with_lazy_times(raw)
     for role, location in ROLES.items():
         columns = {name: f"{role}_{suffix}" for name, suffix in suffixes.items()}
-        named = periods.as_of(named, location, f"{role}_ts", columns, keys_from=trips)
+        named = periods.as_of(named, location, f"{role}_ts", columns, keys_from=keys)
     versions = [f"{role}_version" for role in ROLES]
     return named.select(*named.drop(*versions).columns, *versions)
 
 
+def with_lazy_times(raw: DataFrame) -> DataFrame:
+    """`raw` with the staged times, in a form in which a sample parses only the rows it draws."""
+    return raw.withColumns({name: parse_time(text) for name, text in RAW_TIMES.items()})
+
+
 def read_staged(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The staged layer over the tables in `data_dir`."""
     return stage(RAW_TRIPS.read(spark, data_dir), keep)
@@ -117,4 +130,4 @@ def read_clean(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) ->
 
 def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched layer over the tables in `data_dir`."""
-    return enrich(read_clean(spark, data_dir), read_zone_names(spark, data_dir))
+    return curate(RAW_TRIPS.read(spark, data_dir), read_zone_names(spark, data_dir))

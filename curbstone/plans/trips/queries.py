@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstone.functions.times import minutes_between
+from curbstone.operators.lookup import Lookup
 from curbstone.plans.bulk.deliveries import first_snapshot, last_snapshot, snapshot_zone_names
 from curbstone.plans.trips import layers, workflow
 from curbstone.plans.trips.incremental import IncrementalTrips
@@ -55,13 +56,13 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_trips_from_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name both ends of each clean trip from the latest zone snapshot, without golden tables."""
     names = snapshot_zone_names(last_snapshot(ZONE_SNAPSHOTS.read(spark, data_dir)))
-    return layers.enrich(layers.read_clean(spark, data_dir), names)
+    return layers.curate(RAW_TRIPS.read(spark, data_dir), Lookup.computed(names))
 
 
 def enrich_trips_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name both ends of each clean trip as they were called at the time of the trip."""
-    trips = layers.read_clean(spark, data_dir)
-    return layers.enrich_as_of(trips, ZONE_VERSIONS.read(spark, data_dir))
+    raw, history = RAW_TRIPS.read(spark, data_dir), ZONE_VERSIONS.read(spark, data_dir)
+    return layers.enrich_as_of(layers.clean(layers.stage(raw)), history, raw)
 
 
 def curate_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,9 +124,8 @@ def restate_curated_trips(
     store = RunStore(spark, out_dir)
     snapshots = ZONE_SNAPSHOTS.read(spark, data_dir)
     if not store.runs(ENRICHED_TRIPS.name):
-        first_names = snapshot_zone_names(first_snapshot(snapshots))
-        named = layers.enrich(layers.read_clean(spark, data_dir), first_names)
-        store.replace(ENRICHED_TRIPS.name, named)
+        names = Lookup.computed(snapshot_zone_names(first_snapshot(snapshots)))
+        store.replace(ENRICHED_TRIPS.name, layers.curate(RAW_TRIPS.read(spark, data_dir), names))
     return restate(store, snapshot_zone_names(last_snapshot(snapshots))).select(
         "vendorid",
         *RAW_TIMES,

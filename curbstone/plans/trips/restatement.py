@@ -3,34 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.functions.columns import any_of
+from curbstone.functions.columns import any_of, fan_out
 from curbstone.operators.lookup import Lookup, update_matched
 from curbstone.plans.trips.layers import ENRICHED_TRIPS, ROLES
 from curbstone.sources.run_store import RunStore
 
 
-def restate(store: RunStore, zone_names: Lookup) -> DataFrame:
+def restate(store: RunStore, zone_names: DataFrame) -> DataFrame:
     """Give the enriched trips in `store` the names in `zone_names`; return those that changed.
 
     `zone_names` lists a location once at most, and trips keep the names of unlisted ones. The
-    table is only rewritten if a name changes, and in one pass: the changed trips go to a partition
-    of their own, with ``pickup_changed`` and ``dropoff_changed`` saying which end it was.
+    table is only rewritten if a name changes. The changed trips then go to a partition of their
+    own, with ``pickup_changed`` and ``dropoff_changed`` saying which end it was.
     """
-    stored = store.latest(ENRICHED_TRIPS.name, ENRICHED_TRIPS.schema)
-    trips = stored
+    trips = stored = store.latest(ENRICHED_TRIPS.name, ENRICHED_TRIPS.schema)
+    renames = Lookup.computed(_outdated(stored, zone_names))
     for role, location in ROLES.items():
         names = {f"{role}_zone": F.col("zone"), f"{role}_borough": F.col("borough")}
         differs = any_of(~F.col(name).eqNullSafe(value) for name, value in names.items())
         trips = update_matched(
             trips.withColumn(f"{role}_changed", F.lit(False)),
-            zone_names.select(F.col("location_id").alias(location), "zone", "borough"),
+            renames.select(F.col("location_id").alias(location), "zone", "borough"),
             [location],
             {**names, f"{role}_changed": differs},
             keys_from=stored,
         )
+    if renames.rows.isEmpty():
+        return trips.limit(0)
     trips = trips.withColumn("restated", any_of(F.col(f"{role}_changed") for role in ROLES))
-    if trips.where("restated").isEmpty():
-        return trips.limit(0).drop("restated")
     with store.run("restatement") as run:
         trips = run.write(ENRICHED_TRIPS.name, trips, partition_by=["restated"])
     return trips.where("restated").drop("restated")
+
+
+def _outdated(trips: DataFrame, zone_names: DataFrame) -> DataFrame:
+    """The rows of `zone_names` whose location some trip names differently. Most days, few."""
+    ends = fan_out(
+        {"used_id": location, "used_zone": f"{role}_zone", "used_borough": f"{role}_borough"}
+        for role, location in ROLES.items()
+    )
+    differs = any_of(~F.col(name).eqNullSafe(F.col(f"used_{name}")) for name in ("zone", "borough"))
+    match = (F.col("location_id") == F.col("used_id")) & differs
+    return zone_names.join(trips.select(ends).distinct(), match, "left_semi")

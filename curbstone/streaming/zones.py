@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone import runtime
-from curbstone.functions.times import hours_between
+from curbstone.functions.times import MICROS_PER_HOUR, epoch_micros, hours_between
 from curbstone.operators.lookup import Lookup
 from curbstone.operators.periods import END, START
 from curbstone.operators.running import following, with_running
@@ -33,39 +33,44 @@ class SnapshotVersions(StreamJob):
 
 
 class UpsertVersions(StreamJob):
-    """Continues the versions in `base` from upserts that may arrive twice or out of order.
+    """Continues the governed versions in `base` from upserts that arrive twice or out of order.
 
-    A late upsert can change what all later ones of its location mean. So accepted upserts are
-    kept, and the new versions of the locations in a batch are worked out again from all of them.
+    A late upsert can change what all later ones of its location mean. So upserts are kept, and a
+    batch rewinds each of its locations to its earliest new upsert and applies all from there on.
+    The closed versions of `base` never change, so they are stored once and take no part.
     """
 
     def __init__(self, store: RunStore, base: DataFrame):
         super().__init__(store)
-        self.current = base.where("is_current")
-        self.base_versions = base.select(LOCATION, "version", *ZONES.attributes, START, END, "is_current")
+        self.base = base
+        self.columns = [LOCATION, "version", *ZONES.attributes, START, END, "is_current"]
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("action") == UPSERT)
 
     def store_batch(self, batch: DataFrame, run: Run) -> None:
-        unseen = batch.distinct().join(self._requests(), "request_id", "left_anti")
-        screened = run.write("requests", screen(unseen, self.current, ZONES))
-        earlier = self.store.appended("requests", screened.schema)
-
-        accepted = F.isnull("error")
-        touched = Lookup.computed(screened.where(accepted).select(LOCATION).distinct())
-        upserts = screened.unionByName(touched.join_to(earlier, [LOCATION], "left_semi"))
-        revised = (
-            number_upserts(upserts.where(accepted), ZONES)
-            .where("opens")
-            .withColumns(period_columns(F.col("requested_at"), F.col("ends_at")))
+        if not self.store.runs():
+            run.write("settled", self.base.where("NOT is_current").select(*self.columns))
+        earlier, accepted = self._requests(), F.isnull("error")
+        unseen = runtime.checkpoint(batch.distinct().join(earlier, "request_id", "left_anti"))
+        arrived = run.write("requests", screen(unseen, self.base.where("is_current"), ZONES))
+
+        rewind_times = Lookup.computed(
+            arrived.where(accepted).groupBy(LOCATION).agg(F.min("requested_at").alias("since"))
         )
-        untouched = touched.join_to(self._added(), [LOCATION], "left_anti")
-        run.write("added", revised.select(*untouched.columns).union(untouched))
+        upserts = rewind_times.join_to(
+            arrived.unionByName(earlier).where(accepted),
+            [LOCATION],
+            "left_semi",
+            F.col("requested_at") >= F.col("since"),
+        )
+        run.write("live", self._apply(upserts, self._rewound(rewind_times)))
 
     def read(self) -> DataFrame:
-        added = self._added()
-        return close_superseded(self.base_versions, added, ZONES).unionByName(added)
+        base = self.base.select(*self.columns)
+        if not self.store.runs():
+            return base
+        return self.store.latest("settled", base.schema).union(self._live().select(*self.columns))
 
     def quarantine(self) -> DataFrame:
         """The refused upserts, with their ``error``."""
@@ -74,50 +79,80 @@ class UpsertVersions(StreamJob):
     def _requests(self) -> DataFrame:
         return self.store.appended("requests", f"{ZONE_REQUESTS.ddl}, error string")
 
-    def _added(self) -> DataFrame:
-        return self.store.latest("added", self.base_versions.schema)
+    def _live(self) -> DataFrame:
+        """The versions that were current in `base`, and the ``streamed`` ones that follow them."""
+        first = self.base.where("is_current").select(*self.columns, F.lit(False).alias("streamed"))
+        return self.store.latest("live", first.schema) if self.store.runs() else first
+
+    def _rewound(self, rewind_times: Lookup) -> DataFrame:
+        """The live versions as they stood before each location's upserts from ``since`` on."""
+        since = F.col("since")
+        stays = since.isNull() | ~F.col("streamed") | (F.col(START) < since)
+        end = F.when(since.isNull() | (F.col(END) < since), F.col(END))
+        kept = rewind_times.join_to(self._live(), [LOCATION]).where(stays)
+        return runtime.checkpoint(kept.withColumns(period_columns(F.col(START), end)).drop("since"))
+
+    def _apply(self, upserts: DataFrame, live: DataFrame) -> DataFrame:
+        current = Lookup.stored(live.where("is_current")).select(
+            LOCATION,
+            F.col("version").alias("current_version"),
+            ZONES.content().alias("current_content"),
+        )
+        added = runtime.checkpoint(
+            number_upserts(runtime.checkpoint(current.join_to(upserts, [LOCATION])), ZONES)
+            .where("opens")
+            .withColumns(period_columns(F.col("requested_at"), F.col("ends_at")))
+            .select(*self.columns, F.lit(True).alias("streamed"))
+        )
+        return close_superseded(live, added, ZONES).unionByName(added)
 
 
 class ApprovalPairs(StreamJob):
     """Pairs each opened zone version with its first approval within `max_wait_hours`.
 
-    Either entry may arrive first, and any time later. So all are kept, and the pairs of the
-    versions in a batch are worked out again.
+    Either entry may arrive first, and any time later, so all are kept. They are stored in spans
+    of one waiting time, and a batch reads only the spans next to its own. It appends the pairs
+    that it finds; since an approval can only give way to an earlier one, the earliest counts.
     """
 
-    _VERSION = ["record_bk", "version"]
-
-    def __init__(self, store: RunStore, max_wait_hours: float = 168):
+    def __init__(self, store: RunStore, max_wait_hours: int = 168):
         super().__init__(store)
         self.max_wait_hours = max_wait_hours
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return zone_events(stream).where(F.isnotnull("version"))
+        span = F.floor(epoch_micros("at_ts") / (self.max_wait_hours * MICROS_PER_HOUR))
+        return zone_events(stream).where(F.isnotnull("version")).withColumn("span", span)
 
     def store_batch(self, batch: DataFrame, run: Run) -> None:
-        arrived = run.write("events", batch)
-        touched = Lookup.computed(arrived.select(*self._VERSION).distinct())
-        earlier = touched.join_to(self.store.appended("events", batch.schema), self._VERSION, "left_semi")
-        revised = self._pair_up(runtime.checkpoint(arrived.union(earlier).distinct()))
-        run.write("pairs", revised.union(touched.join_to(self.read(), self._VERSION, "left_anti")))
+        version = ["record_bk", "version"]
+        arrived = run.write("events", batch, partition_by=["span"])
+        spans = arrived.agg(F.collect_set("span")).first()[0]
+        is_near = F.col("span").isin([span + step for span in spans for step in (-1, 0, 1)])
+        earlier = Lookup.computed(arrived.select(*version).distinct()).join_to(
+            self.store.appended("events", batch.schema).where(is_near), version, "left_semi"
+        )
+
+        # Each opening looks ahead in its version's timeline, instead of joining every approval.
+        timeline = with_running(
+            runtime.checkpoint(arrived.union(earlier).distinct()),
+            version,
+            ["at_ts", "is_approval", "audit_id"],
+            {"next": following(F.when(F.col("is_approval"), F.struct("at_ts", "audit_id", "actor")))},
+        )
+        in_time = F.when(hours_between("at_ts", "next.at_ts") <= self.max_wait_hours, F.col("next"))
+        pairs = timeline.where("NOT is_approval").select(
+            "audit_id", *version, F.col("at_ts").alias("opened_at"), in_time.alias("approval")
+        )
+        run.write("pairs", pairs)
 
     def read(self) -> DataFrame:
         columns = """
             audit_id string, record_bk string, version int, opened_at timestamp_ntz,
-            approved_at timestamp_ntz, approved_by string
+            approval struct<at_ts timestamp_ntz, audit_id string, actor string>
         """
-        return self.store.latest("pairs", columns)
-
-    def _pair_up(self, events: DataFrame) -> DataFrame:
-        """Look ahead from each opening in its version's timeline, rather than join all with all."""
-        approval = F.when(F.col("is_approval"), F.struct("at_ts", "actor"))
-        order = ["at_ts", "is_approval", "audit_id"]
-        timeline = with_running(events, self._VERSION, order, {"next": following(approval)})
-        in_time = F.when(hours_between("at_ts", "next.at_ts") <= self.max_wait_hours, F.col("next"))
-        return timeline.where("NOT is_approval").select(
-            "audit_id",
-            *self._VERSION,
-            F.col("at_ts").alias("opened_at"),
-            in_time["at_ts"].alias("approved_at"),
-            in_time["actor"].alias("approved_by"),
+        first = F.min("approval")
+        return (
+            self.store.appended("pairs", columns)
+            .groupBy("audit_id", "record_bk", "version", "opened_at")
+            .agg(first["at_ts"].alias("approved_at"), first["actor"].alias("approved_by"))
         )
