@@ -26,8 +26,9 @@ _OPTION_FORMATS = {
 
 def job_modules() -> list[ModuleType]:
     """The ``queries`` module of every subject."""
-    packages = [f"{plans.__name__}.{each.name}" for each in iter_modules(plans.__path__) if each.ispkg]
-    return [import_module(f"{package}.queries") for package in (*packages, streaming.__name__)]
+    subjects = iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    packages = [*(subject.name for subject in subjects if subject.ispkg), streaming.__name__]
+    return [import_module(f"{package}.queries") for package in packages]
 
 
 def jobs_of(module: ModuleType) -> dict[str, Job]:
@@ -68,7 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbstone")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe all jobs")
-    jobs = commands.add_parser("run", help="run one job").add_subparsers(metavar="JOB", required=True)
+    run = commands.add_parser("run", help="run one job")
+    jobs = run.add_subparsers(metavar="JOB", required=True)
     for module in job_modules():
         for name, job in jobs_of(module).items():
             _add_options(jobs.add_parser(name, description=inspect.getdoc(job)), job)

@@ -77,65 +77,85 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Parallel links count each. A node without outgoing links spreads its score over all nodes.
     """
-    spark = links.sparkSession
     weighted = runtime.checkpoint(links.groupBy("source", "target").count())
-    ends = weighted.select(
-        fan_out(
-            [
-                {"node": "source", "outgoing": "count"},
-                {"node": "target", "outgoing": F.lit(None).cast("bigint")},
-            ]
-        )
-    )
-    # A node with very many targets has its links in several shards, which go to different tasks.
-    shards = F.ceil(F.count("outgoing") / runtime.group_rows(spark))
-    degrees = ends.groupBy("node").agg(F.sum("outgoing").alias("total"), shards.alias("shards"))
-    is_dead_end = F.col("shards") == 0
+    degrees, is_dead_end = _out_degrees(weighted), F.col("shards") == 0
     nodes, measured = runtime.measured_checkpoint(
-        degrees, nodes=F.count("*"), dead_ends=F.count_if(is_dead_end), size=total_bytes(degrees)
-    )
-    node_count = max(measured["nodes"], 1)
-    transitions = (
-        Lookup(nodes, measured["size"])
-        .join_to(weighted.withColumnRenamed("source", "node"), ["node"], "inner")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-            "target",
-            (F.col("count") / F.col("total")).alias("share"),
-        )
-        # Cached in the join's own layout, the links are neither shuffled nor sorted again.
-        .repartition(runtime.shuffle_partitions(spark), "node", "shard")
-        .sortWithinPartitions("node", "shard")
-        .persist()
+        degrees,
+        nodes=F.count("*"),
+        links=F.sum("targets"),
+        dead_ends=F.count_if(is_dead_end),
+        size=total_bytes(degrees),
     )
+    node_count = measured["nodes"]
+    if not node_count:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    transitions = _transitions(weighted, Lookup(nodes, measured["size"]), measured["links"])
+    # Cached in the join's own layout, the links are neither shuffled nor sorted again.
+    transitions.persist()
 
     scores = nodes.select("node", "shards", F.lit(1 / node_count).alias("score"))
     stranded = measured["dead_ends"] / node_count
     for _ in range(iterations):
-        sent = (
-            scores.where(~is_dead_end)
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-            .join(transitions, ["node", "shard"])
-            .select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("sent"))
-        )
         everyone_gets = (1 - damping + damping * stranded) / node_count
-        score = everyone_gets + damping * F.coalesce(F.sum("sent"), F.lit(0.0))
+        score = (everyone_gets + damping * F.col("received")).alias("score")
         scores, totals = runtime.measured_checkpoint(
-            nodes.unionByName(sent, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("shards").alias("shards"), score.alias("score")),
-            stranded=F.sum(F.when(is_dead_end, F.col("score"))),
+            _received(scores, transitions).select("node", "shards", score),
+            stranded=F.sum(F.when(is_dead_end, F.col("score")).otherwise(0.0)),
         )
-        stranded = totals["stranded"] or 0.0
+        stranded = totals["stranded"]
     transitions.unpersist()
     return scores.drop("shards")
 
 
+def _out_degrees(weighted: DataFrame) -> DataFrame:
+    """Per node: its ``targets``, the ``total`` of its links and the ``shards`` they are kept in."""
+    ends = fan_out(
+        [
+            {"node": "source", "outgoing": "count"},
+            {"node": "target", "outgoing": F.lit(None).cast("bigint")},
+        ]
+    )
+    return (
+        weighted.select(ends)
+        .groupBy("node")
+        .agg(F.count("outgoing").alias("targets"), F.sum("outgoing").alias("total"))
+        .withColumn("shards", F.ceil(F.col("targets") / runtime.group_rows(weighted.sparkSession)))
+    )
+
+
+def _transitions(weighted: DataFrame, degrees: Lookup, count: int) -> DataFrame:
+    """The ``share`` of its node's score that each link carries, partitioned by node and shard."""
+    spark = weighted.sparkSession
+    tasks = min(runtime.shuffle_partitions(spark), 2 + count // runtime.group_rows(spark))
+    shard = F.pmod(F.xxhash64("target"), "shards").alias("shard")
+    return (
+        degrees.join_to(weighted.withColumnRenamed("source", "node"), ["node"], "inner")
+        .select("node", shard, "target", (F.col("count") / F.col("total")).alias("share"))
+        .repartition(tasks, "node", "shard")
+        .sortWithinPartitions("node", "shard")
+    )
+
+
+def _received(scores: DataFrame, transitions: DataFrame) -> DataFrame:
+    """What each node has ``received`` once all have sent their scores along their links."""
+    sent = (
+        scores.where(F.col("shards") > 0)
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .join(transitions, ["node", "shard"])
+        .select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("sent"))
+    )
+    return (
+        scores.select("node", "shards", F.lit(0.0).alias("sent"))
+        .unionByName(sent, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("shards").alias("shards"), F.sum("sent").alias("received"))
+    )
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the lowest-hashed node that it reaches within any one batch of edges."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ends = np.concatenate([batch["a"], batch["b"]])
             end_ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])
@@ -154,5 +174,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = edges.withColumns(
         {f"rank_{end}": F.xxhash64(F.lit(seed), F.col(end).cast("bigint")) for end in ("a", "b")}
     )
-    offers = ranked.mapInPandas(contract, "node bigint, leader bigint, rank bigint")
+    offers = ranked.mapInPandas(merge_locally, "node bigint, leader bigint, rank bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("component"))

@@ -22,7 +22,9 @@ def versions_of(history: DataFrame, keys: DataFrame, dimension: Dimension) -> Da
     return wanted.join_to(history, [dimension.key], "left_semi").orderBy(dimension.key, "version")
 
 
-def recent_versions(history: DataFrame, dimension: Dimension, now: datetime, days: int) -> DataFrame:
+def recent_versions(
+    history: DataFrame, dimension: Dimension, now: datetime, days: int
+) -> DataFrame:
     """The versions that were in force at some time in the `days` before `now`, in order."""
     end = time_literal(now)
     recent = history.where(overlaps(days_before(end, days), end, now=end))
@@ -87,8 +89,9 @@ def rollback_origins(history: DataFrame, dimension: Dimension) -> DataFrame:
     links = history.where(F.isnotnull("rollback_of_version")).select(
         key, "version", F.col("rollback_of_version").alias("origin_version")
     )
+    shown = ("version", "created_at", "created_by")
     origins = history.where(F.isnull("rollback_of_version") & ~F.col("is_current")).select(
-        key, *(F.col(name).alias(f"origin_{name}") for name in ("version", "created_at", "created_by"))
+        key, *(F.col(name).alias(f"origin_{name}") for name in shown)
     )
     traced = follow_links(links, [key], "version", "origin_version")
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import any_of, true_labels
+from curbstone.functions.identifiers import version_after
 from curbstone.operators.periods import END, START
 from curbstone.operators.rules import NotNull, verdict_counts
 from curbstone.operators.running import previous, with_running
@@ -62,24 +63,29 @@ def broken_chains(history: DataFrame, key: str) -> DataFrame:
     )
     chain = with_running(links, [key], order, {"before": previous(F.struct("version", END))})
 
-    def faults(row_before: Column) -> dict[str, Column]:
-        still_open = row_before.isNotNull() & row_before[END].isNull()
-        return {
-            "version_breaks": F.col("version").cast("bigint") - 1
-            != F.coalesce(row_before["version"], F.lit(0)),
-            "gap_count": row_before[END] < F.col(START),
-            "overlap_count": still_open | (row_before[END] > F.col(START)),
-        }
-
     # The first of several equal rows follows the link before; each other one follows its twin.
-    first, others = faults(F.col("before")), faults(F.struct("version", END))
-    counts = [
-        (F.count_if(first[name]) + F.sum(F.when(others[name], F.col("copies") - 1).otherwise(0)))
-        .alias(name)
-        for name in first
-    ]
+    first, others = _faults(F.col("before")), _faults(F.struct("version", END))
+    fault_counts = {
+        name: F.count_if(first[name]) + F.sum(F.when(fault, F.col("copies") - 1).otherwise(0))
+        for name, fault in others.items()
+    }
     return (
         chain.groupBy(key)
-        .agg(F.sum("copies").alias("row_count"), F.sum("current_rows").alias("current_rows"), *counts)
-        .where((F.col("current_rows") != 1) | any_of(F.col(name) > 0 for name in first))
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.sum("current_rows").alias("current_rows"),
+            *(count.alias(name) for name, count in fault_counts.items()),
+        )
+        .where((F.col("current_rows") != 1) | any_of(F.col(name) > 0 for name in fault_counts))
     )
+
+
+def _faults(row_before: Column) -> dict[str, Column]:
+    """The ways in which a row can fail to follow on from `row_before`, which may be null."""
+    expected_version = version_after(row_before["version"].cast("bigint"))
+    still_open = row_before.isNotNull() & row_before[END].isNull()
+    return {
+        "version_breaks": F.col("version") != expected_version,
+        "gap_count": row_before[END] < F.col(START),
+        "overlap_count": still_open | (row_before[END] > F.col(START)),
+    }

@@ -48,25 +48,21 @@ def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
             F.when(is_left, own).otherwise(found).alias("left"),
             F.when(is_left, found).otherwise(own).alias("right"),
         )
-        .agg(
-            (F.bool_or(is_left) & F.bool_or(~is_left)).alias("mutual"),
-            F.bool_or("same_word").alias("same_word"),
-        )
+        .agg(_from_both_sides().alias("mutual"), F.bool_or("same_word").alias("same_word"))
     )
     return _with_similarities(pairs)
 
 
 def _words_to_seek(words: DataFrame) -> DataFrame:
-    """For each text, the words to look for on the other side, and if it is its own ``same_word``."""
-    is_left = F.col("is_left")
+    """For each text, its rarest word (``same_word``) or else other spellings of that word."""
     vocabulary = words.groupBy("word").agg(
-        F.count("*").alias("uses"), (F.bool_or(is_left) & F.bool_or(~is_left)).alias("on_both_sides")
+        F.count("*").alias("uses"), _from_both_sides().alias("on_both_sides")
     )
     keyed = Lookup.computed(_with_typo_keys(vocabulary))
     # A word counts together with its near spellings, so that "Parc" is no rarer than "Park".
     rarity = (
-        keyed.rows.drop("uses")
-        .join(keyed.rows.groupBy("key").agg(F.sum("uses").alias("uses")), "key")
+        Lookup.computed(keyed.rows.groupBy("key").agg(F.sum("uses").alias("uses")))
+        .join_to(keyed.rows.drop("uses"), ["key"])
         .groupBy("word", "on_both_sides")
         .agg(F.max("uses").alias("uses"))
     )
@@ -82,6 +78,10 @@ def _words_to_seek(words: DataFrame) -> DataFrame:
     return rarest.where("same_word").unionByName(respelt.distinct())
 
 
+def _from_both_sides() -> Column:
+    return F.min("is_left") != F.max("is_left")
+
+
 def _with_typo_keys(words: DataFrame) -> DataFrame:
     """One row per ``key`` of each word. Two words share a key if they are one edit apart."""
     # Deleting just past the end leaves the word itself.

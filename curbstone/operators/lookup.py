@@ -69,19 +69,21 @@ class Lookup:
             return _join(facts, F.broadcast(self.rows), on, how, condition)
 
         hot_keys, few_facts = _sample_keys(facts if keys_from is None else keys_from, on)
-        lookup = self._needed_by(facts, on) if few_facts else self.rows
+        lookup = self.rows
+        if few_facts:
+            lookup = Lookup.computed(facts.select(*on).distinct()).prefilter(lookup, on)
         # Unlike a hash of the row, the partition id spreads identical rows and needs no column.
         # Unlike a random number, it sends each row to the same place when a task is retried.
         own_salt = F.spark_partition_id() % F.col("_salts")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         facts = _salted(facts, hot_keys, on, own_salt)
-        lookup = _salted(lookup, hot_keys, on, every_salt)
+        # The hint keeps the planner from broadcasting after all, on an estimate that is too low.
+        lookup = _salted(lookup, hot_keys, on, every_salt).hint("merge")
         return _join(facts, lookup, [*on, "_salt"], how, condition).drop("_salt")
 
-    def _needed_by(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows that a small batch of `facts` can match, which spares shuffling the others."""
-        keys = Lookup.computed(facts.select(*on).distinct())
-        return keys.join_to(self.rows, on, "left_semi") if keys.fits_broadcast else self.rows
+    def prefilter(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Drop the `rows` that match nothing here if that takes no shuffle; else keep them all."""
+        return self.join_to(rows, on, "left_semi") if self.fits_broadcast else rows
 
 
 def total_bytes(rows: DataFrame) -> Column:

@@ -25,15 +25,15 @@ def near_name_pairs(names: DataFrame) -> DataFrame:
     `names` has the columns ``scope`` and ``name``, without nulls or repeated rows.
     """
     spread = names.repartition(runtime.shuffle_partitions(names.sparkSession), "scope", "name")
-    variants = Lookup.computed(
-        _with_forks(runtime.checkpoint(spread)).select(
-            "scope", "name", F.explode(_variant_hashes()).alias("variant")
-        )
-    )
-    others = variants.select("scope", "variant", F.col("name").alias("other_name"))
+    hashed = _with_forks(runtime.checkpoint(spread)).withColumn("hashes", _variant_hashes())
+    variants = runtime.checkpoint(hashed).select("scope", "name", F.explode("hashes").alias("hash"))
+    # Few variants belong to more than one name, and finding those moves nothing but hashes.
+    shared = Lookup.computed(variants.groupBy("hash").count().where("count > 1").drop("count"))
+    members = Lookup.computed(shared.join_to(variants, ["hash"], "left_semi"))
+    others = members.select("scope", "hash", F.col("name").alias("other_name"))
     ordered = F.col("name") < F.col("other_name")
     return (
-        others.join_to(variants.rows, ["scope", "variant"], "inner", ordered)
+        others.join_to(members.rows, ["scope", "hash"], "inner", ordered)
         .withColumn("edits", F.levenshtein("name", "other_name", MAX_EDITS))
         .where(F.col("edits") > 0)
         .select("scope", "name", "other_name", "edits")
@@ -91,4 +91,4 @@ def _variant_hashes() -> Column:
         F.transform(suffix_forks, lambda last: without(name, last)),
         F.flatten(F.transform("prefix_forks", from_prefix_fork)),
     )
-    return F.array_distinct(F.transform(variants, lambda variant: F.xxhash64(variant)))
+    return F.array_distinct(F.transform(variants, lambda variant: F.xxhash64("scope", variant)))

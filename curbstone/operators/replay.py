@@ -28,7 +28,7 @@ _WANTED = ("content", "signature")
 
 
 def replay_in_order(requests: DataFrame, dimension: Dimension, longest: int) -> DataFrame:
-    """Per ``request_id``: whether it ``opens`` a version, the ``version`` after it, its ``content``.
+    """Per ``request_id``: whether it ``opens``, the ``version`` after it and its ``content``.
 
     `requests` are addressed, ``restores`` marks the rollbacks, and no ``record`` has more than
     `longest` requests. A rollback that opens nothing lacked its target.
@@ -59,7 +59,7 @@ def replay_in_order(requests: DataFrame, dimension: Dimension, longest: int) ->
 
 
 def _walk(calls: DataFrame) -> DataFrame:
-    """Fill in each call's outcome, and replace its record's starting state by the state after it."""
+    """Fill in each call's outcome, and turn the starting state into the state after it."""
     inputs = ("record", "restores", "target_version", *_WANTED, *_STATE)
     outputs = ("opens", *_WANTED, *_STATE)
 

@@ -21,7 +21,6 @@ from curbstone.operators.versioning import Dimension, track_changes
 UPSERT, APPROVE, ROLLBACK = "UPSERT", "APPROVE", "ROLLBACK"
 
 _OPENING_OUTCOMES = ("created", "changed", "restored")
-_VERSION_FIELDS = ("version", START, "is_current")
 
 
 def address(requests: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -31,11 +30,9 @@ def address(requests: DataFrame, history: DataFrame, dimension: Dimension) -> Da
     and approvals get the version that they name, by number or surrogate key, as ``named_*``.
     """
     key, surrogate = dimension.key, dimension.surrogate_key
-    versions = Lookup.stored(history.select(surrogate, key, *_VERSION_FIELDS, *dimension.attributes))
-    fields = {
-        **{name: F.col(name) for name in (surrogate, key, *_VERSION_FIELDS)},
-        "content": dimension.content(),
-    }
+    plain = (surrogate, key, "version", START, "is_current")
+    versions = Lookup.stored(history.select(*plain, *dimension.attributes))
+    fields = {**{name: F.col(name) for name in plain}, "content": dimension.content()}
     current, named = (
         [value.alias(f"{role}_{name}") for name, value in fields.items()]
         for role in ("current", "named")
@@ -80,7 +77,7 @@ def screen(requests: DataFrame, history: DataFrame, dimension: Dimension) -> Dat
 
 
 def number_upserts(upserts: DataFrame, dimension: Dimension) -> DataFrame:
-    """Track the changes that valid upserts make, from ``current_version`` and ``current_content``."""
+    """Track the changes of valid upserts, given ``current_version`` and ``current_content``."""
     stored = F.col("current_content")
     equals_stored = stored.isNotNull() & (dimension.comparable() == dimension.comparable(stored))
     return track_changes(upserts, dimension, REQUEST_ORDER, F.col("current_version"), equals_stored)
@@ -213,9 +210,8 @@ def _verdict() -> list[Column]:
     """The ``outcome`` and ``error`` of a screened request that was numbered if it is a write."""
     opens, version = F.col("opens"), F.col("version")
     missed = _is(ROLLBACK) & ~opens
-    error = F.coalesce(
-        "error", first_label({"no_current_row": missed & (version == 0), "no_target_version": missed})
-    )
+    late_errors = {"no_current_row": missed & (version == 0), "no_target_version": missed}
+    error = F.coalesce("error", first_label(late_errors))
     outcome = first_label(
         {
             "refused": error.isNotNull(),

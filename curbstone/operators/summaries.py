@@ -23,7 +23,9 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def median_summary(rows: DataFrame, keys: Sequence[str], value: Column, **sums: Column) -> DataFrame:
+def median_summary(
+    rows: DataFrame, keys: Sequence[str], value: Column, **sums: Column
+) -> DataFrame:
     """Per group: its ``count``, the exact ``median`` and ``maximum`` of `value`, and `sums`.
 
     `value` is never null, and `sums` are aggregates that add up, such as sums and counts. Rows are
@@ -44,7 +46,7 @@ def median_summary(rows: DataFrame, keys: Sequence[str], value: Column, **sums:
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The combinations of `columns` that make up at least `share` of the rows, with their ``count``.
+    """The combinations of `columns` in at least `share` of the rows, with their ``count``.
 
     The first pass keeps a Misra-Gries summary of ``2 / share`` candidates, which cannot miss a
     frequent one. The second counts the candidates exactly. Rare combinations are never shuffled.

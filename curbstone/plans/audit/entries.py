@@ -50,8 +50,7 @@ def reconcile(history: DataFrame, entries: DataFrame) -> DataFrame:
     """The versions whose creation is not logged exactly once, and entries without a version."""
     identity = ["record_bk", "version"]
     logged = (
-        zone_events(entries)
-        .where("NOT is_approval")
+        zone_events(entries.where(F.col("action") != APPROVE))
         .groupBy(*identity)
         .agg(F.count_distinct("audit_id").alias("entries"))
     )
@@ -74,6 +73,38 @@ def reconcile(history: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_approvals(history: DataFrame, entries: DataFrame) -> DataFrame:
+    """The stored versions whose approval is not the last one that the log has for them."""
+    logged = (
+        zone_events(entries.where(F.col("action") == APPROVE))
+        .groupBy("record_bk", "version")
+        .agg(F.max(F.struct("at_ts", "audit_id", "actor")).alias("last"))
+    )
+    same_actor = F.col("approved_by").eqNullSafe(F.col("last.actor"))
+    issue = first_label(
+        {
+            "unlogged": F.isnotnull("approved_at") & F.isnull("last"),
+            "not_stored": F.isnull("approved_at") & F.isnotnull("last"),
+            "other_time": F.col("approved_at") != F.col("last.at_ts"),
+            "other_approver": F.isnotnull("last") & ~same_actor,
+        }
+    )
+    return (
+        history.withColumn("record_bk", F.col(LOCATION).cast("string"))
+        .join(logged, ["record_bk", "version"], "left")
+        .select(
+            LOCATION,
+            "version",
+            issue.alias("issue"),
+            "approved_at",
+            "approved_by",
+            F.col("last.at_ts").alias("logged_at"),
+            F.col("last.actor").alias("logged_by"),
+        )
+        .where(F.isnotnull("issue"))
+    )
+
+
 def expected_details(history: DataFrame) -> DataFrame:
     """For each stored version, the details with which its creation should be in the log."""
     version, target = F.col("version"), F.col("rollback_of_version")

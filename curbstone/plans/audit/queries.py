@@ -18,6 +18,12 @@ def audit_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.reconcile(history, log)
 
 
+def audit_approval_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the versions whose stored approval is not the last one in the log."""
+    history, log = ZONE_VERSIONS.read(spark, data_dir), VERSION_AUDIT.read(spark, data_dir)
+    return entries.reconcile_approvals(history, log)
+
+
 def expected_audit_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the JSON details of each version's creation, for filling gaps in the log."""
     return entries.expected_details(ZONE_VERSIONS.read(spark, data_dir))

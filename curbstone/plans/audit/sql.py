@@ -34,6 +34,21 @@ LOGGING_EXCEPTIONS = f"""
     ) GROUP BY record_bk, version HAVING issue NOT NULL
 """
 
+APPROVAL_EXCEPTIONS = f"""
+    SELECT zone_bk_location_id, version,
+        CASE WHEN at_ts IS NULL THEN if(approved_at IS NULL, NULL, 'unlogged')
+            WHEN approved_at IS NULL THEN 'not_stored'
+            WHEN approved_at <> at_ts THEN 'other_time'
+            WHEN approved_by IS DISTINCT FROM actor THEN 'other_approver'
+        END AS issue,
+        approved_at, approved_by, at_ts AS logged_at, actor AS logged_by
+    FROM zone_versions LEFT JOIN (
+        SELECT DISTINCT ON (record_bk, approved_version) * FROM ({FLATTENED_ENTRIES})
+        WHERE entity = 'taxi_zone' AND action = 'APPROVE' ORDER BY at_ts DESC, audit_id DESC
+    ) ON record_bk = zone_bk_location_id::VARCHAR AND approved_version = version
+    WHERE issue NOT NULL
+"""
+
 EXPECTED_DETAILS = """
     SELECT zone_bk_location_id, version,
         CASE WHEN rollback_of_version NOT NULL THEN to_json({
@@ -47,7 +62,8 @@ EXPECTED_DETAILS = """
 """
 
 LATEST_ACTIONS = f"""
-    SELECT DISTINCT ON (entity, record_bk) entity, record_bk, audit_id, action, actor, reason, at_ts,
+    SELECT DISTINCT ON (entity, record_bk)
+        entity, record_bk, audit_id, action, actor, reason, at_ts,
         count(*) OVER record AS entries, min(at_ts) OVER record AS first_at_ts
     FROM ({DISTINCT_ENTRIES}) WINDOW record AS (PARTITION BY entity, record_bk)
     ORDER BY at_ts DESC, audit_id DESC

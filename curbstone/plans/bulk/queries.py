@@ -87,7 +87,9 @@ def scd2_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return table.read()
 
 
-def scd2_daily_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scd2_daily_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Version a whole backlog of snapshots, stopping halfway and resuming from what is stored."""
     store = RunStore(spark, out_dir)
     backlog = ZONE_SNAPSHOTS.read(spark, data_dir)
@@ -103,7 +105,9 @@ def scd2_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.refresh_report(stage_zones(spark, data_dir), ZONES)
 
 
-def repair_bulk_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def repair_bulk_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild a sound table from one damaged by stopped runs and repeated loads."""
     return upkeep.store_repaired(ZONE_BULK_HISTORY.read(spark, data_dir), RunStore(spark, out_dir))
 

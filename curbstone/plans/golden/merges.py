@@ -56,13 +56,11 @@ def near_duplicates(golden: DataFrame) -> DataFrame:
     halves = records.join_to(name_pairs, ["scope", "name"], "inner")
     # A name that very many zones share yields very many pairs, which all tasks should help make.
     halves = halves.repartition(runtime.shuffle_partitions(golden.sparkSession), "id")
-    others = records.select("scope", F.col("name").alias("other_name"), F.col("id").alias("other_id"))
-    once = (F.col("id") < F.col("other_id")) | ((F.col("id") > F.col("other_id")) & (F.col("edits") > 0))
+    others = records.select("scope", F.col("name").alias("other_name"), F.col("id").alias("other"))
+    one, other = F.col("id"), F.col("other")
+    once = F.when(F.col("edits") == 0, one < other).otherwise(one != other)
     return (
         others.join_to(halves, ["scope", "other_name"], "inner", once)
-        .groupBy(
-            F.least("id", "other_id").alias("golden_a"),
-            F.greatest("id", "other_id").alias("golden_b"),
-        )
+        .groupBy(F.least(one, other).alias("golden_a"), F.greatest(one, other).alias("golden_b"))
         .agg(F.min("edits").alias("edits"))
     )

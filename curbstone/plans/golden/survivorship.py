@@ -48,7 +48,7 @@ def _choose_mappings(governed: DataFrame, stored: GoldenTables) -> DataFrame:
         .groupBy("location_id")
         .agg(F.min_by("golden_zone_id", preference).alias("golden_zone_id"))
     )
-    used_ids = stored.crosswalk.select("golden_zone_id").union(stored.golden.select("golden_zone_id"))
+    used_ids = stored.crosswalk.unionByName(stored.golden, allowMissingColumns=True)
     first_free_id = (used_ids.agg(F.max("golden_zone_id")).first()[0] or 0) + 1
     unmapped = governed.select("location_id").join(kept, "location_id", "left_anti")
     numbered = with_running(unmapped, [], ["location_id"], {"position": rows_before()})
@@ -73,5 +73,6 @@ def _choose_records(members: DataFrame, golden: DataFrame) -> DataFrame:
 
 def _supersede(stored: DataFrame, chosen: DataFrame, flag: str) -> DataFrame:
     """The distinct rows of both tables, with `flag` set on the `chosen` ones only."""
-    flagged = chosen.withColumn(flag, F.lit(True)).unionByName(stored.withColumn(flag, F.lit(False)))
+    retired = stored.withColumn(flag, F.lit(False))
+    flagged = chosen.withColumn(flag, F.lit(True)).unionByName(retired)
     return flagged.groupBy(*chosen.columns).agg(F.bool_or(flag).alias(flag))

@@ -10,20 +10,19 @@ from curbstone.functions.times import hours_between, time_literal, whole_days_be
 from curbstone.operators.lookup import Lookup
 from curbstone.operators.periods import END, START
 from curbstone.operators.summaries import median_summary
+from curbstone.plans.trips.layers import clean, stage
 from curbstone.plans.zones import LOCATION, ZONES
 
 
-def backlog(history: DataFrame, trips: DataFrame, now: datetime) -> DataFrame:
-    """The unapproved current versions, their waiting time and the trips picked up under them."""
-    until = time_literal(now)
+def backlog(history: DataFrame, raw: DataFrame, now: datetime) -> DataFrame:
+    """The unapproved current versions, their waiting time and the clean trips begun under them."""
+    until, pickup, origin = time_literal(now), F.col("pickup_ts"), "pulocationid"
     waiting = history.where(F.col("is_current") & F.isnull("approved_at") & (F.col(START) < until))
-    starts = Lookup.stored(waiting.select(LOCATION, START))
-    pickups = trips.where(F.col("pickup_ts") < until).select(
-        F.col("pulocationid").alias(LOCATION), "pickup_ts", "total_amount"
-    )
+    trips = clean(stage(raw)).where(pickup < until)
     business = (
-        starts.join_to(pickups, [LOCATION], "left_semi", F.col("pickup_ts") >= F.col(START))
-        .groupBy(LOCATION)
+        Lookup.stored(waiting.select(F.col(LOCATION).alias(origin), START))
+        .join_to(trips, [origin], "left_semi", pickup >= F.col(START), keys_from=raw)
+        .groupBy(F.col(origin).alias(LOCATION))
         .agg(F.count("*").alias("trips"), sum_money("total_amount").alias("revenue"))
     )
     return (

@@ -10,11 +10,10 @@ from curbstone.functions.times import days_before
 from curbstone.operators import history
 from curbstone.operators.versioning import current_rows
 from curbstone.plans.history import approvals, lookups
-from curbstone.plans.trips.layers import read_clean
 from curbstone.plans.zones import LOCATION, REPORT_TIME, ZONES
 from curbstone.sources.catalog import publish_table
 from curbstone.sources.run_store import RunStore
-from curbstone.sources.tables import HISTORY_LOOKUPS, ZONE_REQUESTS, ZONE_VERSIONS
+from curbstone.sources.tables import HISTORY_LOOKUPS, RAW_TRIPS, ZONE_REQUESTS, ZONE_VERSIONS
 
 LOOKBACK_DAYS = 30
 MONTH_STARTS = (
@@ -88,7 +87,8 @@ def approved_zone_dimension(
 
 def approval_backlog(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """List the current versions that nobody has approved, and the trips that depend on them."""
-    return approvals.backlog(ZONE_VERSIONS.read(spark, data_dir), read_clean(spark, data_dir), now)
+    raw = RAW_TRIPS.read(spark, data_dir)
+    return approvals.backlog(ZONE_VERSIONS.read(spark, data_dir), raw, now)
 
 
 def approval_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.types import NumericType
 
 from curbstone.operators import rules
 from curbstone.operators.summaries import numeric_profile
-from curbstone.plans.quality import offenders, rule_files, vendors
+from curbstone.plans.quality import money, offenders, rule_files, vendors
 from curbstone.plans.trips.layers import (
     AMOUNT,
     CLEANING_RULES,
@@ -113,6 +113,16 @@ def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return offenders.duplicates(read_clean(spark, data_dir, keep=["loaded_at"]))
 
 
+def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match refunds with their trips, and show the revenue that dropped refunds overstate."""
+    return money.refunds(RAW_TRIPS.read(spark, data_dir))
+
+
+def unbalanced_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each vendor's days with trips whose total is not the sum of their charges."""
+    return money.unbalanced_totals(RAW_TRIPS.read(spark, data_dir))
+
+
 def quality_drift_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each vendor's daily pass rates, and flag sharp drops against the week before."""
     return vendors.drift(read_staged(spark, data_dir, keep=["loaded_at"]))

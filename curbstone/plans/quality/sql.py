@@ -110,6 +110,35 @@ DUPLICATE_TRIPS = f"""
     FROM ({JUDGED_TRIPS}) WHERE is_clean GROUP BY ALL HAVING copies > 1
 """
 
+REFUND_RECONCILIATION = f"""
+    WITH numbered AS (
+        SELECT *, (vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid) AS ride,
+            row_number() OVER (PARTITION BY ride, total_amount) AS copy_number
+        FROM ({JUDGED_TRIPS})
+        WHERE time_order AND distance AND total_amount BETWEEN -1000 AND 1000
+    )
+    SELECT refund.vendorid, date_trunc('month', refund.pickup_ts)::DATE AS pickup_month,
+        count(*) AS refunds, count(paid.total_amount) AS matched_refunds,
+        round(sum(ifnull(paid.total_amount, 0)), 2) AS reversed_revenue,
+        round(sum(if(paid.is_clean AND NOT refund.is_clean, paid.total_amount, 0)), 2)
+            AS overstated_revenue
+    FROM numbered refund LEFT JOIN numbered paid ON paid.ride IS NOT DISTINCT FROM refund.ride
+        AND paid.total_amount = -refund.total_amount AND paid.copy_number = refund.copy_number
+    WHERE refund.total_amount < 0 GROUP BY ALL
+"""
+
+UNBALANCED_TOTALS = f"""
+    SELECT vendorid, loaded_at::DATE AS load_date, count(*) AS trips,
+        count(*) FILTER (abs(excess) >= 0.005) AS unbalanced_trips,
+        round(sum(excess) FILTER (abs(excess) >= 0.005), 2) AS unexplained_amount
+    FROM (
+        SELECT *, total_amount - list_sum(
+            [x FOR x IN [0, fare_amount, extra, tip_amount, tolls_amount] IF isfinite(x)]
+        ) AS excess
+        FROM ({JUDGED_TRIPS}) WHERE is_clean
+    ) GROUP BY ALL HAVING unbalanced_trips > 0
+"""
+
 VENDOR_DRIFT = f"""
     WITH days AS (
         SELECT vendorid, loaded_at::DATE AS load_date, rule, count(*) AS total_rows,

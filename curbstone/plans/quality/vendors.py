@@ -24,9 +24,10 @@ def drift(staged: DataFrame, baseline_days: int = 7, max_drop: float = 0.05) ->
     total_before = F.sum("total_rows").over(days_before)
 
     # The drop as one fraction of whole numbers, so that a rate right on the limit raises no alert.
-    passed, total, limit = exact_count("pass_rows"), exact_count("total_rows"), as_fraction(max_drop)
+    passed, total = exact_count("pass_rows"), exact_count("total_rows")
     numerator = exact_count(passed_before) * total - passed * exact_count(total_before)
     denominator = total * exact_count(total_before)
+    limit = as_fraction(max_drop)
     alert = numerator * limit.denominator > denominator * limit.numerator
     return pass_rates(dated, CLEANING_RULES, by=["vendorid", "load_date"]).withColumns(
         {"baseline_rate": passed_before / total_before, "alert": F.coalesce(alert, F.lit(False))}

@@ -1,4 +1,4 @@
-"""What gaps, duplicates and changes in the zone data do to the figures. Inputs are clean trips."""
+"""What gaps, duplicates and changes in the zone data do to the figures on clean trips."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,15 @@ from curbstone.functions.times import day_of, month_of
 from curbstone.operators.lookup import Lookup
 from curbstone.operators.periods import END, START, Periods
 from curbstone.plans.reports.traffic import trips_and_revenue
-from curbstone.plans.trips.layers import ROLES
+from curbstone.plans.trips.layers import ROLES, clean, stage, with_lazy_times
 from curbstone.plans.zones import LOCATION
 
 
-def unresolved(trips: DataFrame, crosswalk: DataFrame, golden: DataFrame) -> DataFrame:
+def unresolved(raw: DataFrame, crosswalk: DataFrame, golden: DataFrame) -> DataFrame:
     """Per role, the locations in use that have no golden zone, the cause and their business."""
     ends = fan_out({"role": F.lit(role), "location_id": column} for role, column in ROLES.items())
-    usage = trips.select(ends, "total_amount").groupBy("role", "location_id").agg(*trips_and_revenue())
+    visits = clean(stage(raw)).select(ends, "total_amount")
+    usage = visits.groupBy("role", "location_id").agg(*trips_and_revenue())
     cause = first_label(
         {
             "null_location": F.isnull("location_id"),
@@ -32,16 +33,15 @@ def unresolved(trips: DataFrame, crosswalk: DataFrame, golden: DataFrame) -> Dat
     )
 
 
-def fanout(trips: DataFrame, crosswalk: DataFrame, golden: DataFrame) -> DataFrame:
+def fanout(raw: DataFrame, crosswalk: DataFrame, golden: DataFrame) -> DataFrame:
     """Per pickup date, the rows and revenue that enrichment adds. No trip is multiplied here."""
     multiplying = Lookup.computed(_match_counts(crosswalk, golden).where(F.col("matches") > 1))
-    needed = trips.select(day_of("pickup_ts").alias("pickup_date"), *ROLES.values(), "total_amount")
-    matched, factor = needed, F.lit(1)
-    for role, location in ROLES.items():
-        matches = multiplying.select(F.col("location_id").alias(location), F.col("matches").alias(role))
-        matched = matches.join_to(matched, [location], keys_from=needed)
+    trips, factor = clean(stage(raw)), F.lit(1)
+    for role, end in ROLES.items():
+        matches = multiplying.select(F.col("location_id").alias(end), F.col("matches").alias(role))
+        trips = matches.join_to(trips, [end], keys_from=raw)
         factor *= F.coalesce(role, F.lit(1))
-    return matched.groupBy("pickup_date").agg(
+    return trips.groupBy(day_of("pickup_ts").alias("pickup_date")).agg(
         F.count("*").alias("clean_trips"),
         F.sum(factor).alias("enriched_rows"),
         F.count_if(factor > 1).alias("multiplied_trips"),
@@ -50,13 +50,19 @@ def fanout(trips: DataFrame, crosswalk: DataFrame, golden: DataFrame) -> DataFra
     )
 
 
-def restatement_impact(trips: DataFrame, history: DataFrame) -> DataFrame:
+def restatement_impact(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Per month, the business whose pickup borough today is not the one at the time of the trip."""
-    pickups = trips.select(F.col("pulocationid").alias(LOCATION), "pickup_ts", "total_amount")
+    month, location = month_of("pickup_ts"), F.col("pulocationid")
     by_location = (
         Periods(history.select(LOCATION, START, END, "borough"), LOCATION)
-        .as_of(pickups.dropna(subset=[LOCATION]), LOCATION, "pickup_ts", {"borough": "borough_then"})
-        .groupBy(month_of("pickup_ts").alias("pickup_month"), LOCATION, "borough_then")
+        .as_of(
+            clean(stage(raw)),
+            "pulocationid",
+            "pickup_ts",
+            {"borough": "borough_then"},
+            keys_from=with_lazy_times(raw),
+        )
+        .groupBy(month.alias("pickup_month"), location.alias(LOCATION), "borough_then")
         .agg(F.count("*").alias("trips"), sum_cents("total_amount").alias("cents"))
     )
     today = history.where("is_current").select(LOCATION, F.col("borough").alias("borough_now"))
@@ -74,11 +80,11 @@ def restatement_impact(trips: DataFrame, history: DataFrame) -> DataFrame:
 
 def _match_counts(crosswalk: DataFrame, golden: DataFrame) -> DataFrame:
     """Per mapped location: its active mappings, the golden records they reach, and its matches."""
-    records = golden.where("current_flag").groupBy("golden_zone_id").agg(F.count("*").alias("records"))
+    records = golden.where("current_flag").groupBy("golden_zone_id").count()
     active = F.col("active_flag")
 
     def total(without_record: int) -> Column:
-        return F.sum(F.when(active, F.coalesce("records", F.lit(without_record))).otherwise(0))
+        return F.sum(F.when(active, F.coalesce("count", F.lit(without_record))).otherwise(0))
 
     return (
         Lookup.computed(records)

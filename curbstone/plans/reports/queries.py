@@ -33,23 +33,23 @@ def top_routes_per_borough(spark: SparkSession, data_dir: str, count: int = 10)
 def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the locations that leave trips without a golden zone, with cause and business."""
     crosswalk, golden = ZONE_CROSSWALK.read(spark, data_dir), GOLDEN_ZONES.read(spark, data_dir)
-    return lookup_effects.unresolved(read_clean(spark, data_dir), crosswalk, golden)
+    return lookup_effects.unresolved(RAW_TRIPS.read(spark, data_dir), crosswalk, golden)
 
 
 def enrichment_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far duplicate mappings and golden records inflate trips and revenue."""
     crosswalk, golden = ZONE_CROSSWALK.read(spark, data_dir), GOLDEN_ZONES.read(spark, data_dir)
-    return lookup_effects.fanout(read_clean(spark, data_dir), crosswalk, golden)
+    return lookup_effects.fanout(RAW_TRIPS.read(spark, data_dir), crosswalk, golden)
 
 
 def zone_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the business that changes borough when reported by today's zones."""
     history = ZONE_VERSIONS.read(spark, data_dir)
-    return lookup_effects.restatement_impact(read_clean(spark, data_dir), history)
+    return lookup_effects.restatement_impact(RAW_TRIPS.read(spark, data_dir), history)
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each vendor's distance and total quantiles before cleaning, to judge the limits."""
+    """Estimate each vendor's distance and total quantiles before cleaning, to check the limits."""
     return estimates.vendor_quantiles(RAW_TRIPS.read(spark, data_dir))
 
 

@@ -17,7 +17,8 @@ BOROUGH_FLOWS = f"""
 
 MONTHLY_ROLLUP = f"""
     WITH totals AS (
-        SELECT ['zone', 'borough', NULL, 'month'][grouping(pickup_borough, pickup_zone) + 1] AS level,
+        SELECT ['zone', 'borough', NULL, 'month'][grouping(pickup_borough, pickup_zone) + 1]
+                AS level,
             date_trunc('month', pickup_ts)::DATE AS pickup_month, pickup_borough, pickup_zone,
             count(*) AS trips, {REVENUE} AS revenue
         FROM ({ENRICHED_TRIPS}) GROUP BY pickup_month, ROLLUP (pickup_borough, pickup_zone)

@@ -16,7 +16,8 @@ def trips_and_revenue() -> list[Column]:
 
 def daily_by_zone(trips: DataFrame) -> DataFrame:
     """Trips, revenue and mean length per pickup date and zone."""
-    return trips.groupBy(day_of("pickup_ts").alias("pickup_date"), "pickup_borough", "pickup_zone").agg(
+    date = day_of("pickup_ts").alias("pickup_date")
+    return trips.groupBy(date, "pickup_borough", "pickup_zone").agg(
         *trips_and_revenue(),
         F.avg("trip_distance").alias("avg_distance"),
         F.avg("trip_minutes").alias("avg_minutes"),
@@ -52,7 +53,9 @@ def monthly_rollup(trips: DataFrame) -> DataFrame:
         }
     )
     totals = zones.groupingSets([[month, *names[:depth]] for depth in range(3)], month, *names).agg(
-        level.alias("level"), F.sum("trips").alias("trips"), to_money(F.sum("cents")).alias("revenue")
+        level.alias("level"),
+        F.sum("trips").alias("trips"),
+        to_money(F.sum("cents")).alias("revenue"),
     )
     months = Window.partitionBy("level", *names).orderBy(month)
     follows_directly = F.lag(month).over(months) == F.add_months(month, -1)

@@ -11,6 +11,7 @@ from curbstone.errors import IntegrityError
 from curbstone.functions.times import UTC_NOW_SQL
 from curbstone.operators.integrity import missing_required, null_counts, repeated_keys
 from curbstone.plans.zones import REQUIRED_COLUMNS
+from curbstone.sources.files import qualified
 from curbstone.sources.tables import VERSION_AUDIT, ZONE_VERSIONS, Table, find_fields
 
 
@@ -22,15 +23,17 @@ class MasterTable:
     id_column: str
     defaults: Mapping[str, str]
 
-    def create(self, spark: SparkSession, namespace: str) -> None:
-        """Create the empty table, unless it exists."""
+    def create(self, spark: SparkSession, namespace: str, folder: str) -> None:
+        """Create the table below `folder`, unless it exists. Files that lie there already stay."""
         columns = ", ".join(
             f"{field.name} {field.dataType.simpleString()} "
             f"DEFAULT {self.defaults.get(field.name, 'NULL')}"
             for field in self.table.schema
         )
-        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet"
-        spark.sql(statement, {"name": self._name(namespace)})
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION :dir",
+            {"name": self._name(namespace), "dir": f"{folder}/{self.table.name}"},
+        )
 
     def load(self, rows: DataFrame, namespace: str) -> None:
         """Add `rows`, with one write time for all defaults and a new UUID for each missing id.
@@ -94,9 +97,10 @@ MASTER_TABLES = (HISTORY_TABLE, AUDIT_TABLE)
 
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     """Create `namespace` in `folder`, and both tables in it, as far as they are missing."""
+    folder = qualified(spark, folder)
     spark.sql(
         "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
         {"name": namespace, "folder": folder},
     )
     for table in MASTER_TABLES:
-        table.create(spark, namespace)
+        table.create(spark, namespace, folder)

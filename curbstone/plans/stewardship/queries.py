@@ -1,6 +1,6 @@
 """Checking, previewing and applying stewards' requests."""
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,20 +94,22 @@ def stewardship_audit_log(
     return table.audit().where(F.isnotnull("request_id"))
 
 
-def load_master_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_master_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """Put the history and the audit log into catalog tables, and read the history from there."""
-    namespace, _ = _set_up_namespace(spark, data_dir, out_dir)
+    namespace, _ = _set_up_namespace(spark, data_dir, out_dir, namespace)
     return HISTORY_TABLE.read(spark, namespace)
 
 
 def create_master_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Set up and load the master-data namespace, and describe the columns of its two tables.
 
     The creation runs again after the load, as it would with every later deployment.
     """
-    namespace, folder = _set_up_namespace(spark, data_dir, out_dir)
+    namespace, folder = _set_up_namespace(spark, data_dir, out_dir, namespace)
     create_namespace(spark, namespace, folder)
     return HISTORY_TABLE.describe(spark, namespace).union(AUDIT_TABLE.describe(spark, namespace))
 
@@ -135,10 +137,12 @@ def _preview_upserts(spark: SparkSession, data_dir: str, outcome: str) -> DataFr
     )
 
 
-def _set_up_namespace(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[str, str]:
-    """Create the namespace that belongs to `out_dir` and fill its tables if they are empty."""
+def _set_up_namespace(
+    spark: SparkSession, data_dir: str, out_dir: str | None, namespace: str | None
+) -> tuple[str, str]:
+    """Create the namespace, by default a new one in a scratch folder, and fill its empty tables."""
     folder = out_dir or runtime.scratch_folder(spark)
-    namespace = f"master_data_{hashlib.sha256(folder.encode()).hexdigest()[:8]}"
+    namespace = namespace or f"master_data_{uuid.uuid4().hex[:8]}"
     create_namespace(spark, namespace, folder)
     for master in MASTER_TABLES:
         if master.read(spark, namespace).isEmpty():

@@ -87,7 +87,9 @@ MASTER_TABLE_COLUMNS = " UNION ALL ".join(
         ) AS required,
         row_count, row_count - filled AS null_count
     FROM (
-        UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM (SELECT DISTINCT * FROM {table}))
+        UNPIVOT (
+            SELECT count(*) AS row_count, count(COLUMNS(*)) FROM (SELECT DISTINCT * FROM {table})
+        )
         ON COLUMNS(* EXCLUDE row_count) INTO NAME column_name VALUE filled
     )
     """

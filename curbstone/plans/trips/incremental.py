@@ -5,22 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstone import runtime
-from curbstone.functions.columns import any_of
 from curbstone.functions.numbers import sum_money
 from curbstone.functions.times import day_of, month_of, time_literal
+from curbstone.operators.lookup import Lookup
 from curbstone.plans.trips.layers import CLEAN_TRIPS, clean, stage
 from curbstone.sources.run_store import RunStore
 
 _TRIPS = f"{CLEAN_TRIPS.ddl}, loaded_at timestamp_ntz, run string, pickup_month date"
-_COVERED = "first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"
 
 
 class IncrementalTrips:
     """Clean trips in `store`, organized by pickup month.
 
     Runs are cut by arrival time, never by pickup time, so a late trip is simply part of a later
-    run. Each completed run records the arrivals it covered, and no other run takes them again.
+    run. Each completed run records its deliveries, and no other run takes them again.
     """
 
     def __init__(self, store: RunStore):
@@ -30,24 +28,18 @@ class IncrementalTrips:
         self, raw: DataFrame, since: datetime = datetime.min, until: datetime = datetime.max
     ) -> bool:
         """Add the clean trips loaded from `since` to before `until`. False if nothing is new."""
-        start, end, loaded_at = time_literal(since), time_literal(until), F.col("loaded_at")
-        earlier_runs = self.store.appended("covered", _COVERED).where(
-            (F.col("last_loaded_at") >= start) & (F.col("first_loaded_at") < end)
-        )
-        taken = any_of(loaded_at.between(*map(time_literal, run)) for run in earlier_runs.collect())
-        new_rows = raw.where((loaded_at >= start) & (loaded_at < end) & ~taken)
-        covered = runtime.checkpoint(
-            new_rows.agg(
-                F.min(loaded_at).alias("first_loaded_at"), F.max(loaded_at).alias("last_loaded_at")
-            ).dropna()
-        )
-        if covered.isEmpty():
+        loaded_at = F.col("loaded_at")
+        offered = raw.where((loaded_at >= time_literal(since)) & (loaded_at < time_literal(until)))
+        taken = self.store.appended("deliveries", "loaded_at timestamp_ntz")
+        deliveries = Lookup.computed(offered.select(loaded_at).distinct().subtract(taken))
+        if deliveries.rows.isEmpty():
             return False
+        new_rows = deliveries.join_to(offered, ["loaded_at"], "left_semi")
         trips = clean(stage(new_rows, keep=["loaded_at"]))
         by_month = trips.withColumn("pickup_month", month_of("pickup_ts"))
         with self.store.run("load") as run:
             run.write("trips", by_month, partition_by=["pickup_month"])
-            run.write("covered", covered)
+            run.write("deliveries", deliveries.rows)
         return True
 
     def read(self) -> DataFrame:

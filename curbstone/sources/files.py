@@ -16,6 +16,12 @@ def literal_paths(paths: Iterable[str]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` in full. The catalog would resolve a relative one against its warehouse."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries in `folder`; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from curbstone.errors import IntegrityError
 from curbstone.runtime import scratch_folder
-from curbstone.sources.files import create_marker, list_names
+from curbstone.sources.files import create_marker, list_names, qualified
 from curbstone.sources.tables import no_rows
 
 
@@ -54,7 +54,7 @@ class RunStore:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder or scratch_folder(spark)).rstrip("/")
+        self.folder = qualified(spark, folder or scratch_folder(spark))
 
     @contextmanager
     def run(self, label: str) -> Iterator[Run]:

@@ -13,7 +13,7 @@ from curbstone.errors import SchemaError
 
 @dataclass(frozen=True)
 class Table:
-    """An input table. No job needs its `optional` columns, so files may lack them."""
+    """An input table. Files may lack its `optional` columns, which are then null."""
 
     name: str
     ddl: str

@@ -18,7 +18,9 @@ from curbstone.streaming.trips import CuratedTrips, DailyPassRates, DistinctTrip
 from curbstone.streaming.zones import ApprovalPairs, SnapshotVersions, UpsertVersions
 
 
-def stream_curate_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_curate_trips(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Stage, clean and enrich trips as their files arrive."""
     job = CuratedTrips(RunStore(spark, out_dir), read_zone_names(spark, data_dir))
     return backfill(job, RAW_TRIPS.read(spark, data_dir), epoch_micros("loaded_at"))
@@ -44,7 +46,9 @@ def stream_hourly_demand(
     return backfill(job, RAW_TRIPS.read(spark, data_dir), epoch_micros("loaded_at"))
 
 
-def stream_scd2_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_scd2_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Version the zone lookup as snapshots arrive, and emit a change feed."""
     job = SnapshotVersions(RunStore(spark, out_dir))
     return backfill(job, ZONE_SNAPSHOTS.read(spark, data_dir), epoch_micros("snapshot_ts"))

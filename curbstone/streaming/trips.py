@@ -55,14 +55,16 @@ class DailyPassRates(StreamJob):
         run.write("pass_rates", batch)
 
     def read(self) -> DataFrame:
-        columns = "load_date date, rule string, total_rows bigint, pass_rows bigint, pass_rate double"
+        columns = """
+            load_date date, rule string, total_rows bigint, pass_rows bigint, pass_rate double
+        """
         return self.store.latest("pass_rates", columns)
 
 
 class DistinctTrips(StreamJob):
     """Appends each clean trip when it is first seen, however far apart its copies arrive.
 
-    Copies share their pickup month, so a batch is compared only with the stored months it has.
+    Copies share their pickup time, so a batch reads only the stored months that it has itself.
     """
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -70,8 +72,10 @@ class DistinctTrips(StreamJob):
         return clean(stage(stream)).select(*STAGED_TRIPS.schema.names, month)
 
     def store_batch(self, batch: DataFrame, run: Run) -> None:
-        months = batch.agg(F.collect_set("pickup_month")).first()[0]
-        seen = self._by_month().where(F.col("pickup_month").isin(months))
+        pickups = Lookup.computed(batch.select("pickup_ts").distinct())
+        months = pickups.rows.agg(F.collect_set(month_of("pickup_ts"))).first()[0]
+        same_months = self._by_month().where(F.col("pickup_month").isin(months))
+        seen = pickups.prefilter(same_months, ["pickup_ts"])
         # One aggregation removes the copies within the batch and those of stored trips.
         first_seen = (
             batch.withColumn("is_stored", F.lit(False))

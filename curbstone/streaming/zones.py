@@ -133,11 +133,12 @@ class ApprovalPairs(StreamJob):
         )
 
         # Each opening looks ahead in its version's timeline, instead of joining every approval.
+        approval = F.when(F.col("is_approval"), F.struct("at_ts", "audit_id", "actor"))
         timeline = with_running(
             runtime.checkpoint(arrived.union(earlier).distinct()),
             version,
             ["at_ts", "is_approval", "audit_id"],
-            {"next": following(F.when(F.col("is_approval"), F.struct("at_ts", "audit_id", "actor")))},
+            {"next": following(approval)},
         )
         in_time = F.when(hours_between("at_ts", "next.at_ts") <= self.max_wait_hours, F.col("next"))
         pairs = timeline.where("NOT is_approval").select(

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     session = (
         runtime.session_builder("curbstone tests")
         .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")

@@ -13,8 +13,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_takes_its_parameters_as_options(spark, sample, tmp_path):
-    result = str(tmp_path / "result")
-    cli.main(["run", "zones_as_of", sample, "--moments", "2024-01-15", "2024-02-15", "--save", result])
+    result, moments = str(tmp_path / "result"), ["2024-01-15", "2024-02-15"]
+    cli.main(["run", "zones_as_of", sample, "--moments", *moments, "--save", result])
     assert {row.as_of_ts.day for row in spark.read.parquet(result).collect()} == {15}
 
 

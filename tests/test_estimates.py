@@ -71,4 +71,5 @@ def test_flow_rank_equals_plain_iteration(spark, data_dir):
         for source, target, trips in links:
             received[target] += scores[source] * trips / outgoing[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    assert dict(queries.zone_flow_rank(spark, data_dir).collect()) == pytest.approx(scores, rel=1e-9)
+    ranked = dict(queries.zone_flow_rank(spark, data_dir).collect())
+    assert ranked == pytest.approx(scores, rel=1e-9)

@@ -34,7 +34,11 @@ def test_stewards_changes_reach_the_golden_tables(spark):
         content = {"zone_bk_location_id": location, "zone_name": name, "borough": "East"}
         return {**content, **approval, "effective_from_ts": start, "is_current": True}
 
-    history = [version(1, "Elm Park", 1, approved=True), version(2, "Elm Pk", 9), version(3, "New", 1)]
+    history = [
+        version(1, "Elm Park", 1, approved=True),
+        version(2, "Elm Pk", 9),
+        version(3, "New", 1),
+    ]
     crosswalk = [(1, 10, True), (1, 5, True), (2, 10, True), (3, 30, False), (4, 20, True)]
     golden = [(10, "Elm", "East", True), (20, "Oak", "West", True), (20, None, "West", True)]
     stored = survivorship.GoldenTables(

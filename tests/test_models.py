@@ -80,7 +80,8 @@ def demand_profiles(data_dir):
         SELECT pulocationid, list(hour(pickup_ts)) FROM ({CLEAN_TRIPS})
         WHERE pulocationid NOT NULL GROUP BY ALL HAVING count(*) >= 20
     """
-    return {key: np.bincount(each, minlength=24) for key, each in run_sql(data_dir, hours).fetchall()}
+    rows = run_sql(data_dir, hours).fetchall()
+    return {location: np.bincount(each, minlength=24) for location, each in rows}
 
 
 def test_cluster_ids_and_distances_follow_from_the_members(spark, data_dir, store):
@@ -102,7 +103,8 @@ def test_cluster_ids_and_distances_follow_from_the_members(spark, data_dir, stor
 def test_clusters_explain_half_of_the_spread(spark, scale):
     profiles = np.array([each / each.sum() for each in demand_profiles(sample_dir(scale)).values()])
     rows = queries.zone_demand_clusters(spark, sample_dir(scale)).collect()
-    assert sum(row.distance**2 for row in rows) <= ((profiles - profiles.mean(axis=0)) ** 2).sum() / 2
+    spread = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert sum(row.distance**2 for row in rows) <= spread / 2
 
 
 def test_proposals_depend_only_on_name_and_borough(spark, data_dir):
@@ -123,7 +125,8 @@ def test_locations_whose_mappings_were_withheld_are_matched(spark, tmp_path):
     right = set(run_sql(source, f"{named} WHERE canonical_zone_name NOT NULL").fetchall())
     locations = sorted({location for location, _ in right})
     withheld = set(random.Random(0).sample(locations, len(locations) // 2))
-    known = [row for row in read_rows(source, "zone_crosswalk") if row["location_id"] not in withheld]
+    crosswalk = read_rows(source, "zone_crosswalk")
+    known = [row for row in crosswalk if row["location_id"] not in withheld]
     data_dir = write_tables(tmp_path, **tables, zone_crosswalk=known)
 
     proposals = rows_of(queries.zone_match_model(spark, data_dir))

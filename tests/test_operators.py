@@ -71,7 +71,8 @@ def test_a_shuffled_join_spreads_identical_rows_of_a_hot_key(spark, many_tasks,
 
 
 def test_update_matched_changes_only_matching_rows(spark):
-    target = frame(spark, "key int, open boolean, v int", [(1, True, 0), (1, False, 0), (2, True, 0)])
+    rows = [(1, True, 0), (1, False, 0), (2, True, 0)]
+    target = frame(spark, "key int, open boolean, v int", rows)
     source = Lookup.stored(frame(spark, "key int, new int", [(1, None), (3, 5)]))
     updated = update_matched(target, source, ["key"], {"v": F.col("new")}, F.col("open"))
     assert rows_of(updated) == [(1, False, 0), (1, True, None), (2, True, 0)]
@@ -81,8 +82,9 @@ def test_update_matched_changes_only_matching_rows(spark):
 def test_running_columns_equal_brute_force(spark, any_limits, keys):
     rng = random.Random(2)
     moments = [datetime(2024, 3, 10, 2, 30, 0, micro) for micro in range(4)]
+    names = ["a", "a", None, "b"]
     rows = [
-        (rng.choice(["a", "a", None, "b"]), rng.choice(moments), f'"{n}', rng.choice([None] * 5 + [n]))
+        (rng.choice(names), rng.choice(moments), f'"{n}', rng.choice([None] * 5 + [n]))
         for n in range(300)
     ]
     step = {
@@ -127,11 +129,11 @@ def test_as_of_join_spreads_a_long_history_and_finds_each_period(spark, many_tas
 
 def test_medians_are_exact(spark, any_limits):
     rng = random.Random(3)
-    groups = {size: [float(rng.randrange(40)) for _ in range(size)] for size in (1, 2, 3, 4, 90, 91)}
+    groups = {n: [float(rng.randrange(40)) for _ in range(n)] for n in (1, 2, 3, 4, 90, 91)}
     rows = frame(spark, "key int, v double", [(k, v) for k, group in groups.items() for v in group])
     summary = median_summary(rows, ["key"], F.col("v"), total=F.sum("v"))
     assert rows_of(summary, "key", "median", "maximum", "count", "total") == [
-        (key, statistics.median(group), max(group), key, sum(group)) for key, group in groups.items()
+        (n, statistics.median(group), max(group), n, sum(group)) for n, group in groups.items()
     ]
 
 

@@ -1,19 +1,19 @@
 """Rule files, quarantine, vendor alerts and the stored offenders of integrity checks."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from curbstone.errors import ConfigurationError
 from curbstone.plans.integrity.queries import check_required
-from curbstone.plans.quality import queries, vendors
+from curbstone.plans.quality import money, queries, vendors
 from curbstone.plans.trips import sql
 from curbstone.plans.trips.layers import CLEAN_TRIPS, stage
 from curbstone.sources.tables import RAW_TRIPS
 from tests.support import assert_matches_sql, frame, rows_of, trip, write_tables
 
-TIP_RULE = {"name": "tip", "table": "raw_trips", "kind": "in_range", "column": "tip_amount", "high": 5}
+TIP_RULE = dict(name="tip", table="raw_trips", kind="in_range", column="tip_amount", high=5)
 
 
 @pytest.mark.parametrize("suffix", ["json", "yaml"])
@@ -69,6 +69,12 @@ def test_a_drop_of_exactly_the_limit_raises_no_alert(spark):
     assert rows_of(later, "vendorid", "baseline_rate", "alert") == expected
 
 
+def test_a_refund_reverses_one_trip_at_most(spark):
+    totals = [10.0, 10.0, -10.0, 80.0, -80.0, -80.0, -5.0]
+    raw = frame(spark, RAW_TRIPS.ddl, [trip(total_amount=total) for total in totals])
+    assert rows_of(money.refunds(raw)) == [(1, date(2024, 1, 1), 4, 2, 90.0, 80.0)]
+
+
 def test_rows_that_lack_required_values_are_stored_with_the_columns(spark, awkward, store):
     counts = check_required(spark, awkward, store.folder).where("NOT passed")
     offenders = store.latest("zone_bulk_history_offenders", "missing_columns array<string>")

@@ -55,6 +55,8 @@ EXPECTED = {
     quality.trip_quarantine: quality_sql.QUARANTINED_TRIPS,
     quality.trip_cast_failures: quality_sql.UNREADABLE_TIMES,
     quality.duplicate_trips: quality_sql.DUPLICATE_TRIPS,
+    quality.refund_reconciliation: quality_sql.REFUND_RECONCILIATION,
+    quality.unbalanced_trip_totals: quality_sql.UNBALANCED_TOTALS,
     quality.quality_drift_by_vendor: quality_sql.VENDOR_DRIFT,
     quality.delivery_freshness: quality_sql.DELIVERY_FRESHNESS,
     quality.trip_column_profile: quality_sql.COLUMN_PROFILE,
@@ -94,6 +96,7 @@ EXPECTED = {
     history.approval_turnaround: history_sql.APPROVAL_TURNAROUND,
     audit.audit_details_flatten: audit_sql.FLATTENED_ENTRIES,
     audit.audit_history_reconcile: audit_sql.LOGGING_EXCEPTIONS,
+    audit.audit_approval_reconcile: audit_sql.APPROVAL_EXCEPTIONS,
     audit.expected_audit_details: audit_sql.EXPECTED_DETAILS,
     audit.audit_latest_action: audit_sql.LATEST_ACTIONS,
     audit.steward_activity: audit_sql.STEWARD_ACTIVITY,
