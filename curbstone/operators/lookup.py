@@ -12,7 +12,8 @@ from curbstone.functions.columns import ColumnOrName, all_of
 
 # A key at the limit of one task shows up about this often in the sample that finds hot keys.
 _SAMPLED_AT_LIMIT = 50
-# Bounds the broadcast list of hot keys. Any further key holds under 1/10,000 of the rows.
+# Bounds the broadcast list of hot keys. Any other key has under 1/10,000 of the rows, and is
+# joined without a salt.
 _MAX_HOT_KEYS = 10_000
 
 
@@ -38,6 +39,11 @@ class Lookup:
         """For rows that are cheap to read again: measure them in a scan of their own."""
         return cls(rows, rows.agg(total_bytes(rows)).first()[0])
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether there were no rows when the size was measured."""
+        return self.size == 0
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the measured size is within the cluster's broadcast limit."""
@@ -134,13 +140,13 @@ def _sample_keys(facts: DataFrame, on: Sequence[str]) -> tuple[DataFrame, bool]:
     limit = runtime.group_rows(spark)
     per_task = min(limit, _SAMPLED_AT_LIMIT)
     keys = [F.col(key).alias(f"_hot_{key}") for key in on]
-    counts = facts.sample(per_task / limit, seed=0).groupBy(*keys).count()
-    busiest, measured = runtime.measured_checkpoint(
-        counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS), sampled=F.sum("count")
+    counts, observation = runtime.observe(
+        facts.sample(per_task / limit, seed=0).groupBy(*keys).count(), sampled=F.sum("count")
     )
+    busiest = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
     salts = F.least(F.ceil(F.col("count") / per_task), F.lit(4 * runtime.shuffle_partitions(spark)))
-    hot_keys = busiest.withColumn("_salts", salts).where("_salts > 1").drop("count")
-    return hot_keys, (measured["sampled"] or 0) <= per_task
+    hot_keys = runtime.checkpoint(busiest.withColumn("_salts", salts).drop("count"))
+    return hot_keys, (observation.get["sampled"] or 0) <= per_task
 
 
 def _salted(rows: DataFrame, hot_keys: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:

@@ -19,7 +19,9 @@ from curbstone.operators.lookup import Lookup
 START, END = "effective_from_ts", "effective_to_ts"
 
 _PERIODS_PER_CELL = 8
-# Bounds the broadcast grid to 4 MB. Keys with shorter histories than these have a single cell.
+# Only the longest histories are cut, which bounds the broadcast grid to 4 MB. Every other key has
+# a single cell, in which a row meets all of the key's periods.
+_MIN_GRID_PERIODS = 32
 _MAX_GRID_KEYS = 100_000
 
 
@@ -104,7 +106,7 @@ def _grid(periods: DataFrame, key: str) -> DataFrame:
             cells.alias("_cells"),
             ((F.max(start) - F.min(start) + 1) / cells).alias("_width"),
         )
-        .where(F.col("_cells") > 1)
+        .where(F.col("_cells") * _PERIODS_PER_CELL > _MIN_GRID_PERIODS)
         .orderBy(F.desc("_cells"))
         .limit(_MAX_GRID_KEYS)
     )

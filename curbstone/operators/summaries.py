@@ -11,6 +11,16 @@ from curbstone.functions.numbers import is_finite, share_at_least
 from curbstone.operators.running import sum_after, sum_before, with_running
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """`rows` in no more tasks than a shuffle has, without shuffling them.
+
+    Each task sends a sketch to the one that merges them, and a huge scan has very many tasks.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.coalesce(max(runtime.shuffle_partitions(spark), cores))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:
@@ -52,9 +62,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     frequent one. The second counts the candidates exactly. Rare combinations are never shuffled.
     """
     items = rows.select(F.struct(*columns).alias("item"))
-    candidates = items.freqItems(["item"], share / 2).select(
-        F.explode("item_freqItems").alias("candidate")
-    )
+    summary = for_sketching(items).freqItems(["item"], share / 2)
+    candidates = summary.select(F.explode("item_freqItems").alias("candidate"))
     counts = (
         items.join(F.broadcast(candidates), F.col("item") == F.col("candidate"), "left")
         .groupBy("candidate")

@@ -55,11 +55,12 @@ class BulkHistory:
 
         The table is created if it is missing. A backlog of any length takes a single run.
         """
-        pending = Lookup.stored(self.applied()).join_to(snapshots, ["snapshot_ts"], "left_anti")
-        if pending.isEmpty():
+        offered = snapshots.select("snapshot_ts").distinct()
+        pending = Lookup.computed(offered.subtract(self.applied()))
+        if pending.is_empty:
             return False
         with self.store.run("refresh") as run:
-            self.merge(pending, run)
+            self.merge(pending.join_to(snapshots, ["snapshot_ts"], "left_semi"), run)
         return True
 
     def merge(self, snapshots: DataFrame, run: Run) -> None:
@@ -69,20 +70,22 @@ class BulkHistory:
         an applied snapshot, and ``stale`` ones are older than their location's current row.
         """
         staged, current = deliveries.stage(snapshots), self.current()
-        last_applied = time_literal(self.applied().agg(F.max("snapshot_ts")).first()[0])
+        last_applied = self.applied().agg(F.max("snapshot_ts")).scalar()
         error = first_label(
             {"late_snapshot": F.col("snapshot_ts") <= last_applied, "stale": F.col("is_stale")}
         )
         compared = compare_with_current(usable_rows(staged, ZONES), current, ZONES)
+        if run.write("applied", staged.select("snapshot_ts").distinct()).count() == 1:
+            # Without an earlier snapshot to undo, a row that equals the stored one is of no use.
+            compared = compared.where(error.isNotNull() | ~F.col("equals_stored"))
         compared = runtime.checkpoint(compared.withColumn("error", error))
         skipped = compared.where(F.isnotnull("error")).select(*staged.columns, "error")
-        versions = new_versions(compared.where(F.isnull("error")), ZONES)
+        run.write("quarantine", deliveries.rejects(staged).unionByName(skipped))
 
+        versions = new_versions(compared.where(F.isnull("error")), ZONES)
         added = run.write("added", versions.select(*current.columns, "replaced"))
         merged = close_superseded(current, added, ZONES).unionByName(added.drop("replaced"))
         run.write("history", merged, partition_by=["is_current"])
-        run.write("quarantine", deliveries.rejects(staged).unionByName(skipped))
-        run.write("applied", staged.select("snapshot_ts").distinct())
 
     def current(self) -> DataFrame:
         """The current rows."""

@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.numbers import is_finite
 from curbstone.functions.times import day_of, time_literal
 from curbstone.operators.regression import Model, Regression, indicators, is_far_off
+from curbstone.operators.summaries import for_sketching
 from curbstone.sources.run_store import Run, RunStore
 
 # The rate codes with a tariff of their own: flat, two surcharged ones, and agreed. Metered and
@@ -37,14 +38,14 @@ def predict_minutes(trips: DataFrame, cutoff: datetime, store: RunStore) -> Data
     )
     training, later = _split(trips, cutoff)
     minutes = F.col("trip_minutes")
-    baseline = F.lit(training.agg(F.percentile_approx(minutes, 0.5)).first()[0]).cast("double")
+    baseline = F.lit(for_sketching(training).agg(_median(minutes)).first()[0]).cast("double")
     with store.run("train") as run:
         model = _train(regression, training, run)
         predicted = regression.predict(model, later, "predicted_minutes")
-        errors = predicted.agg(
+        errors = for_sketching(predicted).agg(
             F.count("*").alias("trips"),
-            F.percentile_approx(F.abs(minutes - F.col("predicted_minutes")), 0.5).alias("model"),
-            F.percentile_approx(F.abs(minutes - baseline), 0.5).alias("baseline"),
+            _median(F.abs(minutes - F.col("predicted_minutes"))).alias("model"),
+            _median(F.abs(minutes - baseline)).alias("baseline"),
         )
         run.write("median_errors", errors)
     return predicted.select(*trips.columns, "predicted_minutes")
@@ -89,6 +90,10 @@ def _split(trips: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return described.where(is_earlier), described.where(~is_earlier)
 
 
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, 1000)
+
+
 def _train(regression: Regression, training: DataFrame, run: Run) -> Model | None:
     model = regression.fit(training)
     return None if model is None else run.save_model(model)

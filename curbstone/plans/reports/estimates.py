@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbstone.functions.columns import fan_out
 from curbstone.functions.numbers import is_finite
 from curbstone.functions.times import day_of, month_of
+from curbstone.operators.summaries import for_sketching
 from curbstone.plans.trips.layers import ROLES
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99, "p999": 0.999}
@@ -20,7 +21,8 @@ def vendor_quantiles(raw: DataFrame) -> DataFrame:
     """The middle and the tails of the finite distances and totals of each vendor."""
     estimates = F.percentile_approx("value", list(QUANTILES.values()), _RANK_ACCURACY)
     return (
-        raw.unpivot("vendorid", ["trip_distance", "total_amount"], "measure", "value")
+        for_sketching(raw)
+        .unpivot("vendorid", ["trip_distance", "total_amount"], "measure", "value")
         .where(is_finite("value"))
         .groupBy("vendorid", "measure")
         .agg(

@@ -32,7 +32,7 @@ class IncrementalTrips:
         offered = raw.where((loaded_at >= time_literal(since)) & (loaded_at < time_literal(until)))
         taken = self.store.appended("deliveries", "loaded_at timestamp_ntz")
         deliveries = Lookup.computed(offered.select(loaded_at).distinct().subtract(taken))
-        if deliveries.rows.isEmpty():
+        if deliveries.is_empty:
             return False
         new_rows = deliveries.join_to(offered, ["loaded_at"], "left_semi")
         trips = clean(stage(new_rows, keep=["loaded_at"]))

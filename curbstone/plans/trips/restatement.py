@@ -28,7 +28,7 @@ def restate(store: RunStore, zone_names: DataFrame) -> DataFrame:
             {**names, f"{role}_changed": differs},
             keys_from=stored,
         )
-    if renames.rows.isEmpty():
+    if renames.is_empty:
         return trips.limit(0)
     trips = trips.withColumn("restated", any_of(F.col(f"{role}_changed") for role in ROLES))
     with store.run("restatement") as run:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 CSV_FORMAT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is NUL, and the parser then swallows that character after a quote.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

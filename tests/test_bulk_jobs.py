@@ -87,11 +87,11 @@ class TestCsvIngest:
         return deliveries.ingest_csv_files(str(tmp_path / "landing"), store, "ingested_zones")
 
     def test_text_survives_exactly(self, store, tmp_path):
-        records = '1, East ,"a,""b""\\\r\nc",""\n,,,\n9000000000,#,\\N,null\n'
+        records = '1, East ,"a,""\0b""\\\r\nc",""\n,,,\n9000000000,#,\\N,null\n'
         staged = self.ingest(store, tmp_path, self.HEADER + records)
         assert rows_of(staged, LOCATION, "borough", "zone_name", "service_zone") == [
             (None, None, None, None),
-            (1, " East ", 'a,"b"\\\r\nc', ""),
+            (1, " East ", 'a,"\0b"\\\r\nc', ""),
             (9_000_000_000, "#", "\\N", "null"),
         ]
         assert set(rows_of(staged, "snapshot_ts")) == {(datetime(2024, 3, 10, 2, 30, 0, 5),)}
