@@ -13,13 +13,18 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(as_column(value).cast("double")) < float("inf")
 
 
-def sum_cents(amount: ColumnOrName) -> Column:
-    """Aggregate an amount of money in cents.
+def in_cents(amount: ColumnOrName) -> Column:
+    """An amount of money in cents, the unit in which it is added up.
 
     Doubles add whole numbers exactly, so totals do not drift with the number or order of rows.
-    It is several times faster than casting each amount to a decimal.
+    That is several times faster than casting each amount to a decimal.
     """
-    return F.sum(as_column(amount) * 100)
+    return as_column(amount) * 100
+
+
+def sum_cents(amount: ColumnOrName) -> Column:
+    """Aggregate an amount of money in cents."""
+    return F.sum(in_cents(amount))
 
 
 def to_money(cents: ColumnOrName) -> Column:

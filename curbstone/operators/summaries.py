@@ -1,4 +1,4 @@
-"""Per-group statistics whose usual Spark form gathers a whole group in one task."""
+"""Per-group statistics, computed without gathering a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -33,17 +33,26 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def weighted_sums(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """Per group, the sums of `columns` under their own names, each row counting `weight` times."""
+    times = F.col(weight) if weight else 1
+    return rows.groupBy(*keys).agg(*(F.sum(F.col(name) * times).alias(name) for name in columns))
+
+
 def median_summary(
-    rows: DataFrame, keys: Sequence[str], value: Column, **sums: Column
+    rows: DataFrame, keys: Sequence[str], value: Column, weight: Column | int = 1, **sums: Column
 ) -> DataFrame:
     """Per group: its ``count``, the exact ``median`` and ``maximum`` of `value`, and `sums`.
 
-    `value` is never null, and `sums` are aggregates that add up, such as sums and counts. Rows are
+    `value` is never null and counts `weight` times; `sums` are aggregates that add up. Rows are
     first reduced to one per distinct value. A value is in the middle if its own rows make up for
     the difference between the rows below it and those above it.
     """
+    totals = {"count": F.sum(F.lit(weight)), **sums}
     histogram = rows.groupBy(*keys, value.alias("_value")).agg(
-        F.count("*").alias("count"), *(total.alias(name) for name, total in sums.items())
+        *(total.alias(name) for name, total in totals.items())
     )
     sides = {"_below": sum_before("count"), "_above": sum_after("count")}
     placed = with_running(runtime.checkpoint(histogram), keys, ["_value"], sides)

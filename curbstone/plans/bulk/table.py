@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from curbstone import runtime
 from curbstone.functions.columns import first_label
-from curbstone.functions.times import time_literal
 from curbstone.operators.lookup import Lookup
 from curbstone.operators.periods import START
 from curbstone.operators.snapshots import (

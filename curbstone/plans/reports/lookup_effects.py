@@ -1,6 +1,6 @@
 """What gaps, duplicates and changes in the zone data do to the figures on clean trips."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import fan_out, first_label
@@ -8,7 +8,7 @@ from curbstone.functions.numbers import sum_cents, sum_money, to_money
 from curbstone.functions.times import day_of, month_of
 from curbstone.operators.lookup import Lookup
 from curbstone.operators.periods import END, START, Periods
-from curbstone.plans.reports.traffic import trips_and_revenue
+from curbstone.plans.reports.counted_zones import CountedZones
 from curbstone.plans.trips.layers import ROLES, clean, stage, with_lazy_times
 from curbstone.plans.zones import LOCATION
 
@@ -16,31 +16,40 @@ from curbstone.plans.zones import LOCATION
 def unresolved(raw: DataFrame, crosswalk: DataFrame, golden: DataFrame) -> DataFrame:
     """Per role, the locations in use that have no golden zone, the cause and their business."""
     ends = fan_out({"role": F.lit(role), "location_id": column} for role, column in ROLES.items())
-    visits = clean(stage(raw)).select(ends, "total_amount")
-    usage = visits.groupBy("role", "location_id").agg(*trips_and_revenue())
+    usage = (
+        clean(stage(raw))
+        .select(ends, "total_amount")
+        .groupBy("role", "location_id")
+        .agg(F.count("*").alias("trips"), sum_money("total_amount").alias("revenue"))
+    )
+    current_ids = golden.where("current_flag").select("golden_zone_id", "current_flag").distinct()
+    mappings = (
+        Lookup.computed(current_ids)
+        .join_to(crosswalk, ["golden_zone_id"])
+        .groupBy("location_id")
+        .agg(
+            F.count_if("active_flag").alias("active"),
+            F.count_if(F.col("active_flag") & F.col("current_flag")).alias("resolving"),
+        )
+    )
     cause = first_label(
         {
             "null_location": F.isnull("location_id"),
-            "unmapped": F.isnull("active_mappings"),
-            "inactive": F.col("active_mappings") == 0,
-            "no_current_golden": F.col("records") == 0,
+            "unmapped": F.isnull("active"),
+            "inactive": F.col("active") == 0,
+            "no_current_golden": F.col("resolving") == 0,
         }
     )
     return (
-        usage.join(_match_counts(crosswalk, golden), "location_id", "left")
+        usage.join(mappings, "location_id", "left")
         .select("role", "location_id", cause.alias("cause"), "trips", "revenue")
         .where(F.isnotnull("cause"))
     )
 
 
-def fanout(raw: DataFrame, crosswalk: DataFrame, golden: DataFrame) -> DataFrame:
-    """Per pickup date, the rows and revenue that enrichment adds. No trip is multiplied here."""
-    multiplying = Lookup.computed(_match_counts(crosswalk, golden).where(F.col("matches") > 1))
-    trips, factor = clean(stage(raw)), F.lit(1)
-    for role, end in ROLES.items():
-        matches = multiplying.select(F.col("location_id").alias(end), F.col("matches").alias(role))
-        trips = matches.join_to(trips, [end], keys_from=raw)
-        factor *= F.coalesce(role, F.lit(1))
+def fanout(raw: DataFrame, zones: CountedZones) -> DataFrame:
+    """Per pickup date, the rows and revenue that enrichment adds."""
+    trips, factor = zones.join_both(clean(stage(raw)), names=[], keys_from=raw), F.col("copies")
     return trips.groupBy(day_of("pickup_ts").alias("pickup_date")).agg(
         F.count("*").alias("clean_trips"),
         F.sum(factor).alias("enriched_rows"),
@@ -76,23 +85,3 @@ def restatement_impact(raw: DataFrame, history: DataFrame) -> DataFrame:
             to_money(F.sum("cents")).alias("revenue"),
         )
     )
-
-
-def _match_counts(crosswalk: DataFrame, golden: DataFrame) -> DataFrame:
-    """Per mapped location: its active mappings, the golden records they reach, and its matches."""
-    records = golden.where("current_flag").groupBy("golden_zone_id").count()
-    active = F.col("active_flag")
-
-    def total(without_record: int) -> Column:
-        return F.sum(F.when(active, F.coalesce("count", F.lit(without_record))).otherwise(0))
-
-    return (
-        Lookup.computed(records)
-        .join_to(crosswalk.where(F.isnotnull("location_id")), ["golden_zone_id"])
-        .groupBy("location_id")
-        .agg(
-            F.count_if(active).alias("active_mappings"),
-            total(without_record=0).alias("records"),
-            total(without_record=1).alias("matches"),
-        )
-    )

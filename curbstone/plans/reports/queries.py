@@ -5,29 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from curbstone.operators.graphs import page_rank
 from curbstone.operators.summaries import frequent_values
 from curbstone.plans.reports import estimates, lookup_effects, traffic
-from curbstone.plans.trips.layers import ROLES, read_clean, read_enriched
+from curbstone.plans.reports.counted_zones import CountedZones
+from curbstone.plans.trips.layers import ROLES, read_clean
 from curbstone.sources.run_store import RunStore
 from curbstone.sources.tables import GOLDEN_ZONES, RAW_TRIPS, ZONE_CROSSWALK, ZONE_VERSIONS
 
 
 def zone_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily trips, revenue and typical length per pickup zone."""
-    return traffic.daily_by_zone(read_enriched(spark, data_dir))
+    return traffic.daily_by_zone(*_trips_and_zones(spark, data_dir))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report traffic, revenue and the median duration between each pair of boroughs."""
-    return traffic.borough_flows(read_enriched(spark, data_dir))
+    return traffic.borough_flows(*_trips_and_zones(spark, data_dir))
 
 
 def borough_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly trips and revenue per zone, with borough subtotals and month totals."""
-    return traffic.monthly_rollup(read_enriched(spark, data_dir))
+    return traffic.monthly_rollup(*_trips_and_zones(spark, data_dir))
 
 
 def top_routes_per_borough(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Find the busiest zone-to-zone routes that start in each borough."""
-    return traffic.top_routes(read_enriched(spark, data_dir), count)
+    return traffic.top_routes(*_trips_and_zones(spark, data_dir), count)
 
 
 def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,7 @@ def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far duplicate mappings and golden records inflate trips and revenue."""
-    crosswalk, golden = ZONE_CROSSWALK.read(spark, data_dir), GOLDEN_ZONES.read(spark, data_dir)
-    return lookup_effects.fanout(RAW_TRIPS.read(spark, data_dir), crosswalk, golden)
+    return lookup_effects.fanout(*_trips_and_zones(spark, data_dir))
 
 
 def zone_restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +76,9 @@ def zone_flow_rank(
     return scores.withColumnRenamed("node", "location_id")
 
 
+def _trips_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CountedZones]:
+    return RAW_TRIPS.read(spark, data_dir), CountedZones.read(spark, data_dir)
+
+
 def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean(spark, data_dir).select(*ROLES.values()).dropna()

@@ -1,50 +1,34 @@
-"""Traffic and revenue by zone and borough. All inputs are enriched trips."""
+"""Traffic and revenue of the enriched trips, by zone and borough."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import first_label
-from curbstone.functions.numbers import sum_cents, sum_money, to_money
+from curbstone.functions.numbers import in_cents, sum_cents, to_money
 from curbstone.functions.times import day_of, month_of
-from curbstone.operators.summaries import median_summary, top_per_group
+from curbstone.operators.summaries import median_summary, top_per_group, weighted_sums
+from curbstone.plans.reports.counted_zones import CountedZones
+from curbstone.plans.trips.layers import ROLES, clean, stage
 
+_NAMES = ("borough", "zone")
+_PICKUP_NAMES = ("pickup_borough", "pickup_zone")
 
-def trips_and_revenue() -> list[Column]:
-    """The two aggregates that most reports show."""
-    return [F.count("*").alias("trips"), sum_money("total_amount").alias("revenue")]
 
-
-def daily_by_zone(trips: DataFrame) -> DataFrame:
+def daily_by_zone(raw: DataFrame, zones: CountedZones) -> DataFrame:
     """Trips, revenue and mean length per pickup date and zone."""
-    date = day_of("pickup_ts").alias("pickup_date")
-    return trips.groupBy(date, "pickup_borough", "pickup_zone").agg(
-        *trips_and_revenue(),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.avg("trip_minutes").alias("avg_minutes"),
-    )
-
-
-def borough_flows(trips: DataFrame) -> DataFrame:
-    """Trips, revenue and the exact median duration per pair of boroughs, and each pair's share."""
-    pair = ["pickup_borough", "dropoff_borough"]
-    flows = median_summary(trips, pair, F.col("trip_minutes"), cents=sum_cents("total_amount"))
-    outgoing = F.sum("count").over(Window.partitionBy("pickup_borough"))
-    return flows.select(
-        *pair,
-        F.col("count").alias("trips"),
+    return _by_pickup_zone(raw, zones, day_of("pickup_ts")).select(
+        F.col("period").alias("pickup_date"),
+        *_PICKUP_NAMES,
+        "trips",
         to_money("cents").alias("revenue"),
-        F.col("median").alias("median_minutes"),
-        (F.col("count") / outgoing).alias("share"),
+        (F.col("trip_distance") / F.col("trips")).alias("avg_distance"),
+        (F.col("trip_minutes") / F.col("trips")).alias("avg_minutes"),
     )
 
 
-def monthly_rollup(trips: DataFrame) -> DataFrame:
+def monthly_rollup(raw: DataFrame, zones: CountedZones) -> DataFrame:
     """Monthly trips and revenue per zone, per borough and in total, and the change in trips."""
-    month, names = F.col("pickup_month"), ["pickup_borough", "pickup_zone"]
-    # Grouping sets copy their input once per set, so they get zone totals rather than trips.
-    zones = trips.groupBy(month_of("pickup_ts").alias("pickup_month"), *names).agg(
-        F.count("*").alias("trips"), sum_cents("total_amount").alias("cents")
-    )
+    month, trips = F.col("pickup_month"), F.col("trips")
     level = first_label(
         {
             "zone": F.grouping("pickup_zone") == 0,
@@ -52,21 +36,60 @@ def monthly_rollup(trips: DataFrame) -> DataFrame:
             "month": F.lit(True),
         }
     )
-    totals = zones.groupingSets([[month, *names[:depth]] for depth in range(3)], month, *names).agg(
-        level.alias("level"),
-        F.sum("trips").alias("trips"),
-        to_money(F.sum("cents")).alias("revenue"),
+    levels = [[month, *_PICKUP_NAMES[:depth]] for depth in range(3)]
+    totals = (
+        _by_pickup_zone(raw, zones, month_of("pickup_ts"))
+        .withColumnRenamed("period", "pickup_month")
+        .groupingSets(levels, month, *_PICKUP_NAMES)
+        .agg(
+            level.alias("level"),
+            F.sum(trips).alias("trips"),
+            to_money(F.sum("cents")).alias("revenue"),
+        )
     )
-    months = Window.partitionBy("level", *names).orderBy(month)
+    months = Window.partitionBy("level", *_PICKUP_NAMES).orderBy(month)
     follows_directly = F.lag(month).over(months) == F.add_months(month, -1)
-    change = F.when(follows_directly, F.col("trips") - F.lag("trips").over(months))
-    return totals.select("level", month, *names, "trips", "revenue", change.alias("trips_change"))
+    change = F.when(follows_directly, trips - F.lag(trips).over(months)).alias("trips_change")
+    return totals.select("level", month, *_PICKUP_NAMES, trips, "revenue", change)
 
 
-def top_routes(trips: DataFrame, count: int) -> DataFrame:
+def borough_flows(raw: DataFrame, zones: CountedZones) -> DataFrame:
+    """Trips, revenue and the exact median duration per pair of boroughs, and each pair's share."""
+    trips = zones.join_both(clean(stage(raw)), ["borough"], keys_from=raw)
+    pair, copies = ["pickup_borough", "dropoff_borough"], F.col("copies")
+    cents = sum_cents(F.col("total_amount") * copies)
+    outgoing = F.sum("count").over(Window.partitionBy("pickup_borough"))
+    return median_summary(trips, pair, F.col("trip_minutes"), copies, cents=cents).select(
+        *pair,
+        F.col("count").alias("trips"),
+        to_money("cents").alias("revenue"),
+        F.col("median").alias("median_minutes"),
+        (F.col("count") / outgoing).alias("share"),
+    )
+
+
+def top_routes(raw: DataFrame, zones: CountedZones, count: int) -> DataFrame:
     """The `count` busiest fully named routes that start in each borough."""
     rest_of_route = ["pickup_zone", "dropoff_borough", "dropoff_zone"]
-    route = ["pickup_borough", *rest_of_route]
-    routes = trips.dropna(subset=route).groupBy(*route).agg(*trips_and_revenue())
+    route, sums = ["pickup_borough", *rest_of_route], ["trips", "cents"]
+    by_locations = weighted_sums(summable(clean(stage(raw))), list(ROLES.values()), sums)
+    named = zones.join_both(by_locations, _NAMES, keys_from=raw).dropna(subset=route)
+    routes = weighted_sums(named, route, sums, "copies")
     busiest = top_per_group(routes, ["pickup_borough"], [F.desc("trips"), *rest_of_route], count)
-    return busiest.select("pickup_borough", "position", *rest_of_route, "trips", "revenue")
+    revenue = to_money("cents").alias("revenue")
+    return busiest.select("pickup_borough", "position", *rest_of_route, "trips", revenue)
+
+
+def summable(trips: DataFrame) -> DataFrame:
+    """`trips` with the columns ``trips`` and ``cents``, whose sums can be summed again."""
+    return trips.withColumns({"trips": F.lit(1), "cents": in_cents("total_amount")})
+
+
+def _by_pickup_zone(raw: DataFrame, zones: CountedZones, period: Column) -> DataFrame:
+    """Sums per ``period`` and pickup zone. Trips are summed by location before they are named."""
+    sums = ["trips", "cents", "trip_distance", "trip_minutes"]
+    trips = summable(clean(stage(raw))).withColumn("period", period)
+    counted = zones.join(trips, "dropoff", names=[], keys_from=raw)
+    by_location = weighted_sums(counted, ["period", "pulocationid"], sums, "dropoff_matches")
+    named = zones.join(by_location, "pickup", _NAMES, keys_from=raw)
+    return weighted_sums(named, ["period", *_PICKUP_NAMES], sums, "pickup_matches")

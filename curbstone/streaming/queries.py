@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbstone.functions.times import epoch_micros
 from curbstone.plans.golden.resolution import read_zone_names
+from curbstone.plans.reports.counted_zones import CountedZones
 from curbstone.sources.run_store import RunStore
 from curbstone.sources.tables import (
     RAW_TRIPS,
@@ -42,7 +43,7 @@ def stream_hourly_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly trips and revenue per pickup borough up to date, setting untimely rows aside."""
-    job = HourlyDemand(RunStore(spark, out_dir), read_zone_names(spark, data_dir))
+    job = HourlyDemand(RunStore(spark, out_dir), CountedZones.read(spark, data_dir))
     return backfill(job, RAW_TRIPS.read(spark, data_dir), epoch_micros("loaded_at"))
 
 

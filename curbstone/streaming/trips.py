@@ -8,10 +8,13 @@ calendar, or lies in its stored table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.functions.numbers import sum_cents, to_money
+from curbstone.functions.numbers import to_money
 from curbstone.functions.times import day_of, hour_of, hours_between, month_of
 from curbstone.operators.lookup import Lookup
 from curbstone.operators.rules import pass_rates
+from curbstone.operators.summaries import weighted_sums
+from curbstone.plans.reports.counted_zones import CountedZones
+from curbstone.plans.reports.traffic import summable
 from curbstone.plans.trips.layers import (
     CLEAN_TRIPS,
     CLEANING_RULES,
@@ -99,9 +102,9 @@ class HourlyDemand(StreamJob):
     A trip counts if it arrived within `max_age_hours` after its pickup. Others are set aside.
     """
 
-    def __init__(self, store: RunStore, zone_names: Lookup, max_age_hours: float = 72):
+    def __init__(self, store: RunStore, zones: CountedZones, max_age_hours: float = 72):
         super().__init__(store)
-        self.boroughs = zone_names.select("location_id", F.col("borough").alias("pickup_borough"))
+        self.zones = zones
         self.max_age_hours = max_age_hours
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -109,21 +112,11 @@ class HourlyDemand(StreamJob):
 
     def store_batch(self, batch: DataFrame, run: Run) -> None:
         timely = hours_between("pickup_ts", "loaded_at").between(0, self.max_age_hours)
-        pickups = batch.where(timely).select(
-            hour_of("pickup_ts").alias("hour_start"),
-            F.col("pulocationid").alias("location_id"),
-            "total_amount",
-        )
-        cell = ["hour_start", "pickup_borough"]
-        totals = (
-            self.boroughs.join_to(pickups, ["location_id"])
-            .groupBy(*cell)
-            .agg(F.count("*").alias("trips"), sum_cents("total_amount").alias("cents"))
-            .unionByName(self._totals())
-            .groupBy(*cell)
-            .agg(F.sum("trips").alias("trips"), F.sum("cents").alias("cents"))
-        )
-        run.write("totals", totals)
+        trips = summable(batch.where(timely)).withColumn("hour_start", hour_of("pickup_ts"))
+        cell, sums = ["hour_start", "pickup_borough"], ["trips", "cents"]
+        named = self.zones.join(trips, "pickup", ["borough"])
+        added = weighted_sums(named, cell, sums, "pickup_matches")
+        run.write("totals", weighted_sums(added.unionByName(self._totals()), cell, sums))
         run.write("untimely", batch.where(~timely))
 
     def read(self) -> DataFrame:

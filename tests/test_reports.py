@@ -1,4 +1,4 @@
-"""Approximate and iterative reports against exact figures."""
+"""The cost of the reports, and the approximate and iterative ones against exact figures."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -8,7 +8,30 @@ import pytest
 from curbstone.plans.reports import estimates, queries
 from curbstone.plans.reports.sql import ROUTE_COUNTS
 from curbstone.plans.trips.sql import CLEAN_TRIPS
-from tests.support import rows_of, run_sql
+from tests.support import plan_of, rows_of, run_sql, trip, write_tables
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        queries.zone_daily_report,
+        queries.borough_flow_matrix,
+        queries.borough_revenue_rollup,
+        queries.top_routes_per_borough,
+    ],
+)
+def test_reports_count_a_trillion_enriched_rows_without_making_them(spark, tmp_path, report):
+    data_dir = write_tables(
+        tmp_path,
+        raw_trips=[trip(pulocationid=1, dolocationid=1)],
+        zone_crosswalk=[(1, 10, True)] * 1000,
+        golden_zones=[(10, "Elm", "East", True)] * 1000,
+    )
+    assert set(rows_of(report(spark, data_dir), "trips", "revenue")) == {(10**12, 10.0**13)}
+
+
+def test_a_report_reads_only_the_trip_columns_it_needs(spark, any_limits, sample):
+    assert "tip_amount" not in plan_of(queries.zone_daily_report(spark, sample))
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):

@@ -7,6 +7,7 @@ from curbstone.functions.times import epoch_micros
 from curbstone.plans.bulk import sql as bulk_sql
 from curbstone.plans.bulk.table import BulkHistory
 from curbstone.plans.golden.resolution import read_zone_names
+from curbstone.plans.reports.counted_zones import CountedZones
 from curbstone.plans.stewardship.sql import FAILING_REQUESTS
 from curbstone.plans.trips import sql as trips_sql
 from curbstone.sources import tables
@@ -52,7 +53,7 @@ def test_distinct_trips(awkward, raw, store):
 
 
 def test_hourly_demand_and_its_untimely_trips(spark, awkward, raw, store):
-    job = trips.HourlyDemand(store, read_zone_names(spark, awkward))
+    job = trips.HourlyDemand(store, CountedZones.read(spark, awkward))
     result = run_with_a_crash(job, raw, shuffled(raw), "totals")
     assert_matches_sql(result, awkward, sql.HOURLY_DEMAND)
     untimely = f"""
