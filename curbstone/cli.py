@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`."""
     options = vars(_parser().parse_args(argv))
     if options.pop("command") == "list":
-        _print_jobs()
+        print(_job_list())
         return
     job, result_dir = options.pop("job"), options.pop("save")
     spark = runtime.session_builder(f"curbstone {job.__name__}").getOrCreate()
@@ -58,11 +58,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _print_jobs() -> None:
+def _job_list() -> str:
+    lines = []
     for module in job_modules():
-        print(f"\n{module.__doc__}")
+        lines += ["", module.__doc__]
         for name, job in jobs_of(module).items():
-            print(f"  {name:<27} {inspect.getdoc(job).splitlines()[0]}")
+            lines.append(f"  {name:<27} {inspect.getdoc(job).splitlines()[0]}")
+    return "\n".join(lines[1:])
 
 
 def _parser() -> argparse.ArgumentParser:

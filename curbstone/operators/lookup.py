@@ -21,7 +21,7 @@ _MAX_HOT_KEYS = 10_000
 class Lookup:
     """A lookup table and its measured size in bytes.
 
-    Within the cluster's broadcast limit it is broadcast, and the other side never moves. Beyond
+    Within the broadcast limit it is broadcast, and the other side never moves. Beyond
     the limit both sides are shuffled, with each hot key salted over as many tasks as it needs.
     """
 
@@ -46,7 +46,7 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the measured size is within the cluster's broadcast limit."""
+        """Whether the measured size is within the broadcast limit."""
         return self.size <= runtime.broadcast_limit(self.rows.sparkSession)
 
     def select(self, *columns: ColumnOrName) -> "Lookup":

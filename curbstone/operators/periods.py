@@ -43,7 +43,7 @@ class Periods:
         self._key = key
         self._grid = _grid(periods, key)
         last_cell = _cell_of(F.coalesce(END, time_literal(datetime.max)))
-        self._cells = Lookup.computed(
+        self._cells = Lookup.stored(
             self._with_cells(periods, key, _first_cell=_cell_of(START), _last_cell=last_cell)
             .withColumn("_cell", F.explode(F.sequence("_first_cell", "_last_cell")))
             .drop("_last_cell")

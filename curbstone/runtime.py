@@ -3,17 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from curbstone.errors import ConfigurationError
 
+BROADCAST_BYTES = "spark.curbstone.broadcastBytes"
 GROUP_ROWS = "spark.curbstone.groupRows"
 REPLAY_ROWS = "spark.curbstone.replayRows"
 
-_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-
 
 def session_builder(app_name: str = "curbstone") -> SparkSession.Builder:
     """A builder with helpful settings. Results do not depend on any of them."""
@@ -43,10 +44,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The cluster's limit for a broadcast table in bytes; negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * _BYTE_UNITS[unit]
+    """The largest measured size that is broadcast; negative if Spark's broadcasts are off.
+
+    Spark's own threshold is far lower because it applies to guesses from compressed files.
+    """
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -35,14 +35,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: every `interval`, or else until no input is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.folder}/_progress")
             .trigger(**trigger)
-            .foreachBatch(self.process)
-            .start()
         )
+        return writer.foreachBatch(self.process).start()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch, unless that has been done."""

@@ -7,7 +7,9 @@ calendar, or lies in its stored table.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from curbstone import runtime
 from curbstone.functions.numbers import to_money
 from curbstone.functions.times import day_of, hour_of, hours_between, month_of
 from curbstone.operators.lookup import Lookup
@@ -54,6 +56,11 @@ class DailyPassRates(StreamJob):
         dated = stage(stream, keep=["loaded_at"]).withColumn("load_date", day_of("loaded_at"))
         return pass_rates(dated, CLEANING_RULES, by=["load_date"])
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A stream keeps one state store per shuffle partition, and saves them all in every batch.
+        with runtime.settings(stream.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
+            return super().start(stream, interval)
+
     def store_batch(self, batch: DataFrame, run: Run) -> None:
         run.write("pass_rates", batch)
 

@@ -5,7 +5,7 @@ import pytest
 from curbstone import runtime
 from curbstone.sources.run_store import RunStore
 from tests import awkward_tables
-from tests.support import TINY_LIMITS, sample_dir, settings, write_tables
+from tests.support import TINY_LIMITS, sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +48,7 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture
 def tiny_limits(spark):
     """Send small tables down the paths meant for huge ones."""
-    with settings(spark, TINY_LIMITS):
+    with runtime.settings(spark, TINY_LIMITS):
         yield
 
 

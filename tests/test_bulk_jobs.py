@@ -77,6 +77,8 @@ def test_each_repaired_version_gets_its_own_repeatable_key(spark, awkward):
 
 
 class TestCsvIngest:
+    """The files, with their odd texts and wrong headers, are made up for the tests."""
+
     HEADER = "LocationID,Borough,Zone,service_zone\n"
 
     @staticmethod

@@ -79,6 +79,7 @@ def test_json_round_trip(spark):
 
 
 def test_json_with_anything_after_the_object_is_invalid(spark):
+    # The corrupt texts are made up for the test.
     texts = [' {"n": 1}\n', '{"n": 1}]', '{"n": 1},{"n": 2}', '{"n": 1} x']
     assert values(spark, "string", texts, json_members("x", "n int")["n"]) == [1, None, None, None]
 

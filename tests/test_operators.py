@@ -17,7 +17,7 @@ from curbstone.operators.lookup import Lookup, update_matched
 from curbstone.operators.near_names import near_name_pairs
 from curbstone.operators.periods import END, START, Periods
 from curbstone.operators.summaries import frequent_values, median_summary, top_per_group
-from tests.support import assert_same_rows, edit_distance, frame, plan_of, rows_of, settings
+from tests.support import assert_same_rows, edit_distance, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -29,7 +29,7 @@ def many_tasks(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         runtime.GROUP_ROWS: "200",
     }
-    with settings(spark, values):
+    with runtime.settings(spark, values):
         yield
 
 
@@ -60,7 +60,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed):
         texts = skewed.select("key", F.repeat(F.lit("x"), text_length).alias("text")).distinct()
         return "SortMergeJoin" in plan_of(Lookup.computed(texts).join_to(skewed, ["key"]))
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+    with runtime.settings(spark, {runtime.BROADCAST_BYTES: "100000"}):
         assert not is_shuffled(10)
         assert is_shuffled(1000)
 

@@ -8,7 +8,7 @@ from curbstone import runtime
 from curbstone.errors import ConfigurationError, IntegrityError, SchemaError
 from curbstone.sources.catalog import publish_table
 from curbstone.sources.tables import RAW_TRIPS
-from tests.support import rows_of, settings, stopping_after
+from tests.support import rows_of, stopping_after
 
 
 def test_a_table_may_lack_optional_columns_only(spark, sample, tmp_path):
@@ -63,7 +63,7 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("text, size", [("-1", -1), ("100b", 100), ("64MB", 2**26), ("1g", 2**30)])
-def test_broadcast_limit_follows_the_cluster_setting(spark, text, size):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
-        assert runtime.broadcast_limit(spark) == size
+def test_nothing_is_broadcast_where_the_cluster_forbids_it(spark):
+    with runtime.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert runtime.broadcast_limit(spark) < 0
+    assert runtime.broadcast_limit(spark) == 64 * 2**20

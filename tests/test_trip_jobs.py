@@ -129,6 +129,8 @@ class TestReleaseGate:
 
 
 class TestIngest:
+    """The deliveries, with their corrupt records, are made up for the tests."""
+
     @staticmethod
     def write_csv(path, *trips):
         names = RAW_TRIPS.schema.names
