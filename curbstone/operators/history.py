@@ -1,4 +1,4 @@
-"""Questions to a sound versioned table, and the repair of a damaged one."""
+"""Questions to a sound versioned table."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,14 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstone import runtime
-from curbstone.functions.columns import fan_out, first_label
+from curbstone.functions.columns import fan_out
 from curbstone.functions.times import days_before, time_literal
 from curbstone.operators.graphs import follow_links
 from curbstone.operators.lookup import Lookup
-from curbstone.operators.periods import END, START, in_force_at, overlaps
-from curbstone.operators.snapshots import period_columns
-from curbstone.operators.versioning import Dimension, track_changes
+from curbstone.operators.periods import START, in_force_at, overlaps
+from curbstone.operators.versioning import Dimension
 
 
 def versions_of(history: DataFrame, keys: DataFrame, dimension: Dimension) -> DataFrame:
@@ -99,48 +97,3 @@ def rollback_origins(history: DataFrame, dimension: Dimension) -> DataFrame:
         .join_to(traced, [key, "origin_version"])
         .select(key, "version", *origins.columns[1:], "hops")
     )
-
-
-def repair(history: DataFrame, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
-    """A sound table rebuilt from the start times of a damaged one, and the rows it drops.
-
-    A dropped row's ``reason`` is ``missing_value``, ``same_start`` (another row of its key starts
-    at the same time and has a higher version or sorts first) or ``no_change``.
-    """
-    key, stored = dimension.key, history.columns
-    # Identical rows are counted rather than ranked, so that no task has to see them all.
-    variants = runtime.checkpoint(history.groupBy(*stored).agg(F.count("*").alias("_copies")))
-    preference = F.struct(-F.col("version").cast("bigint"), dimension.content(), F.struct(*stored))
-    winners = runtime.checkpoint(
-        variants.where(~dimension.incomplete())
-        .groupBy(key, START)
-        .agg(F.min_by(F.struct(*stored), preference).alias("_winner"))
-        .select("_winner.*", "_winner")
-    )
-    tracked = Lookup.computed(track_changes(winners, dimension, [START]))
-    repaired = (
-        tracked.rows.where("opens")
-        .withColumns(period_columns(F.col(START), F.col("ends_at")))
-        .select(key, "version", *dimension.attributes, START, END, "is_current")
-    )
-
-    won = F.struct(*stored).eqNullSafe(F.col("_winner"))
-    lost = first_label({"missing_value": dimension.incomplete(), "same_start": F.lit(True)})
-    losses = fan_out(
-        [
-            {"reason": lost, "_dropped": F.col("_copies") - won.cast("bigint")},
-            {"reason": F.lit("no_change"), "_dropped": (won & ~F.col("opens")).cast("bigint")},
-        ]
-    )
-    judged = tracked.select(key, START, "_winner", "opens").join_to(variants, [key, START])
-    return repaired, _repeated(judged.select(*stored, losses), "_dropped")
-
-
-def _repeated(rows: DataFrame, count: str) -> DataFrame:
-    """Each row as often as its `count` says. Large counts are first split among tasks."""
-    share = runtime.group_rows(rows.sparkSession)
-    offsets = F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(share)))
-    copies = F.explode(F.sequence(F.lit(1), F.least(F.col(count) - F.col("_offset"), F.lit(share))))
-    shares = rows.where(F.col(count) > 0).withColumn("_offset", offsets)
-    spread = shares.repartition(runtime.shuffle_partitions(rows.sparkSession), *shares.columns)
-    return spread.withColumn("_copy", copies).drop(count, "_offset", "_copy")

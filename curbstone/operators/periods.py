@@ -25,6 +25,11 @@ _MIN_GRID_PERIODS = 32
 _MAX_GRID_KEYS = 100_000
 
 
+def period_columns(start: Column, end: Column) -> dict[str, Column]:
+    """The validity columns of a version that holds from `start` to `end`, which may be null."""
+    return {START: start, END: end, "is_current": end.isNull()}
+
+
 def in_force_at(moment: Column) -> Column:
     """Whether a period holds at `moment`: from its start on, until just before its end."""
     return (F.col(START) <= moment) & (F.col(END).isNull() | (F.col(END) > moment))

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone import runtime
 from curbstone.functions.columns import first_label
 from curbstone.functions.identifiers import version_after
 from curbstone.operators.lookup import Lookup, update_matched
-from curbstone.operators.periods import END, START
+from curbstone.operators.periods import END, START, period_columns
 from curbstone.operators.running import sum_before, with_running
 from curbstone.operators.versioning import Dimension, track_changes
 
@@ -91,11 +91,6 @@ def new_versions(compared: DataFrame, dimension: Dimension) -> DataFrame:
     return tracked.where("opens").withColumns({"replaced": replaced, **period})
 
 
-def period_columns(start: Column, end: Column) -> dict[str, Column]:
-    """The validity columns of a version that holds from `start` to `end`, which may be null."""
-    return {START: start, END: end.cast("timestamp_ntz"), "is_current": end.isNull()}
-
-
 def close_superseded(history: DataFrame, added: DataFrame, dimension: Dimension) -> DataFrame:
     """`history` with each key's current rows ending where its first `added` version begins."""
     closings = added.groupBy(dimension.key).agg(F.min(START).alias("_closed_at"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from curbstone.functions.times import time_literal
 from curbstone.operators import snapshots
-from curbstone.operators.history import repair
 from curbstone.operators.periods import START
+from curbstone.operators.repair import repair
 from curbstone.operators.stewardship import version_id
 from curbstone.operators.versioning import current_rows
 from curbstone.plans.bulk import deliveries, upkeep

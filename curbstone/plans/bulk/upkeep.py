@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from curbstone.errors import IntegrityError
 from curbstone.functions.columns import first_label
-from curbstone.operators.history import repair
 from curbstone.operators.integrity import broken_chains
+from curbstone.operators.repair import repair
 from curbstone.plans.zones import LOCATION, ZONES
 from curbstone.sources.run_store import RunStore
 

@@ -60,8 +60,11 @@ class GovernedHistory:
             refused = decisions.where(F.isnotnull("error")).select(*requests.columns, "error")
             if strict and (first := refused.orderBy("requested_at", "request_id").first()):
                 raise RefusedRequestError(f"{first.error}: {first}")
-            run.write("history", apply_decisions(history, decisions, ZONES))
-            run.write("audit", audit_entries(decisions, ZONES))
+            # Sorted files stand in for indexes: a search for one location skips most row groups.
+            history = apply_decisions(history, decisions, ZONES)
+            run.write("history", history.sortWithinPartitions(LOCATION, "version"))
+            entries = audit_entries(decisions, ZONES)
+            run.write("audit", entries.sortWithinPartitions("record_bk", "at_ts"))
             run.write("quarantine", refused)
         return True
 

@@ -1,7 +1,6 @@
 """Running a streaming job over a table that is already stored."""
 
 import uuid
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +13,22 @@ def backfill(job: StreamJob, table: DataFrame, arrival: Column, deliveries: int
     """Feed `table` to `job` as files, in ascending order of the integer `arrival`.
 
     The range of arrivals is cut into equal deliveries. The stream stops after each and resumes
-    from its saved progress for the next, as it does under a scheduler. A delivery lands only
-    once, so a backfill that was stopped can be run again. Returns the job's result.
+    from its saved progress for the next, as it does under a scheduler. No arrival lands twice, so
+    a backfill can be run again after a stop or when the table has grown. Returns the job's result.
     """
     spark = table.sparkSession
     landing = f"{job.store.folder}/landing"
     first, last = table.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return job.read()
-    bounds = [first - 1 + (last - first + 1) * step // deliveries for step in range(deliveries + 1)]
-    for after, until in pairwise(bounds):
-        name = f"until-{until}"
-        if name not in list_names(spark, landing):
+    names = list_names(spark, landing)
+    landed = max((int(name.removeprefix("until-")) for name in names), default=first - 1)
+    for step in range(1, deliveries + 1):
+        until = first + (last - first) * step // deliveries
+        if until > landed:
             written = f"{job.store.folder}/_incoming/{uuid.uuid4().hex}"
-            table.where(arrival.between(after + 1, until)).write.parquet(written)
-            move_into_place(spark, written, landing, name)
+            table.where(arrival.between(landed + 1, until)).write.parquet(written)
+            move_into_place(spark, written, landing, f"until-{until}")
+            landed = until
         job.start(spark.readStream.schema(table.schema).parquet(f"{landing}/*")).awaitTermination()
     return job.read()

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from curbstone import runtime
 from curbstone.functions.times import MICROS_PER_HOUR, epoch_micros, hours_between
 from curbstone.operators.lookup import Lookup
-from curbstone.operators.periods import END, START
+from curbstone.operators.periods import END, START, period_columns
 from curbstone.operators.running import following, with_running
-from curbstone.operators.snapshots import close_superseded, period_columns
+from curbstone.operators.snapshots import close_superseded
 from curbstone.operators.stewardship import UPSERT, number_upserts, screen
 from curbstone.plans.audit.entries import zone_events
 from curbstone.plans.bulk.table import BulkHistory

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from curbstone.operators.history import repair
+from curbstone.operators.repair import repair
 from curbstone.plans.bulk import deliveries, queries, sql
 from curbstone.plans.bulk.table import BulkHistory
 from curbstone.plans.zones import LOCATION, ZONES

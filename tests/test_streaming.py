@@ -87,6 +87,12 @@ def test_approval_pairs(spark, awkward, store):
     assert_matches_sql(job.read(), awkward, sql.APPROVAL_PAIRS)
 
 
+def test_a_backfill_goes_on_when_the_table_has_grown(awkward, raw, store):
+    job, arrival = trips.DailyPassRates(store), epoch_micros("loaded_at")
+    backfill(job, raw.where("loaded_at < '2024-03-05'"), arrival, deliveries=1)
+    assert_matches_sql(backfill(job, raw, arrival), awkward, sql.DAILY_PASS_RATES)
+
+
 @pytest.mark.parametrize(
     "job_type, expected",
     [(trips.DailyPassRates, sql.DAILY_PASS_RATES), (trips.DistinctTrips, sql.DISTINCT_CLEAN_TRIPS)],
