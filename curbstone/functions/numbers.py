@@ -33,7 +33,7 @@ def to_money(cents: ColumnOrName) -> Column:
 
 
 def sum_money(amount: ColumnOrName) -> Column:
-    """Aggregate an amount of money and round the total to cents."""
+    """Aggregate an amount of money, with the total rounded to cents."""
     return to_money(sum_cents(amount))
 
 

@@ -28,7 +28,7 @@ def propose(
     A logistic regression learns from the active mappings how much each kind of similarity counts.
     It is saved in `store`.
     """
-    locations = runtime.checkpoint(
+    locations = Lookup.computed(
         zones.select("location_id", plain_words("zone").alias("left"), "borough")
     )
     records = Lookup.computed(
@@ -38,8 +38,8 @@ def propose(
         .toDF("golden_zone_id", *_GOLDEN)
         .distinct()
     )
-    candidates = runtime.checkpoint(_candidates(locations, records.rows))
-    mapped = locations.join(crosswalk.where("active_flag").distinct(), "location_id")
+    candidates = runtime.checkpoint(_candidates(locations.rows, records.rows))
+    mapped = locations.join_to(crosswalk.where("active_flag"), ["location_id"], "inner")
     right_pairs = records.join_to(mapped, ["golden_zone_id"], "inner").select(*_LOCATION, *_GOLDEN)
     with store.run("train") as run:
         model = run.save_model(_train(candidates, runtime.checkpoint(right_pairs.distinct())))
@@ -53,7 +53,7 @@ def propose(
         .agg(F.min(F.struct(-F.col("score"), "golden_zone_id", "score")).alias("best"))
         .where(F.col("best.score") >= MIN_SCORE)
     )
-    proposals = Lookup.computed(best).join_to(locations, _LOCATION)
+    proposals = Lookup.computed(best).join_to(locations.rows, _LOCATION)
     return proposals.select("location_id", "best.golden_zone_id", "best.score")
 
 
