@@ -1,7 +1,7 @@
 """Small helpers for building expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -52,3 +52,13 @@ def evaluated_once(**columns: Column) -> Column:
     evaluates it again for the output. It cannot see through a generator.
     """
     return fan_out([columns])
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` applied to `value`, which is evaluated once however often `body` mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array of integers."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)

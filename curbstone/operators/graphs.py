@@ -1,5 +1,6 @@
 """Iterative graph computations. Every iteration ends in shared storage, so lineage stays short."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not left["edges"]:
             break
-        leaders = Lookup.computed(_leaders(edges, seed=len(levels)))
+        leaders = Lookup.computed(_leaders(edges, left["edges"], seed=len(levels)))
         levels.append(leaders)
         relabelled = edges
         for end in ("a", "b"):
@@ -47,6 +48,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.rows
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Within a task: for each of ``range(nodes)``, the lowest node joined to it by edges a-b."""
+    parent = np.arange(nodes)
+    while (a != b).any():
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        a, b = parent[a], parent[b]
+    return parent
+
+
 def follow_links(links: DataFrame, scope: Sequence[str], node: str, target: str) -> DataFrame:
     """Move each link's `target` to the end of its chain, and count the ``hops``.
 
@@ -152,27 +164,34 @@ def _received(scores: DataFrame, transitions: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-hashed node that it reaches within any one batch of edges."""
+def _leaders(edges: DataFrame, count: int, seed: int) -> DataFrame:
+    """For each node, the lowest-hashed node that it reaches within any one block of edges."""
+    block_rows = runtime.group_rows(edges.sparkSession)
 
     def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ends = np.concatenate([batch["a"], batch["b"]])
-            end_ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])
+        for block in _blocks(batches, block_rows):
+            ends = np.concatenate([block["a"], block["b"]])
+            end_ranks = np.concatenate([block["rank_a"], block["rank_b"]])
             # The hash of a 64-bit integer is one-to-one, so equal ranks mean equal nodes.
             ranks, first, codes = np.unique(end_ranks, return_index=True, return_inverse=True)
-            a, b = np.split(codes, 2)
-            parent = np.arange(len(ranks))
-            while (a != b).any():
-                np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-                while (parent != parent[parent]).any():
-                    parent = parent[parent]
-                a, b = parent[a], parent[b]
+            parent = lowest_connected(*np.split(codes, 2), len(ranks))
             nodes = ends[first]
             yield pd.DataFrame({"node": nodes, "leader": nodes[parent], "rank": ranks[parent]})
 
-    ranked = edges.withColumns(
+    ranked = edges.coalesce(math.ceil(count / block_rows)).withColumns(
         {f"rank_{end}": F.xxhash64(F.lit(seed), F.col(end).cast("bigint")) for end in ("a", "b")}
     )
     offers = ranked.mapInPandas(merge_locally, "node bigint, leader bigint, rank bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("component"))
+
+
+def _blocks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """Join consecutive batches until they have `rows` rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)

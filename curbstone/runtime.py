@@ -99,16 +99,21 @@ def measured_checkpoint(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return checkpoint(observed), observation.get
 
 
-def measured_spill(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `measured_checkpoint`, but through a Parquet table in the shared folder.
+def spill(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but through a Parquet table, whose columns can be read one by one.
 
     Loops that join a table with itself need this. A checkpoint inherits the planner's size
     estimate, which is squared by every such join until computing it stalls the planner.
     """
-    observed, observation = observe(rows, **metrics)
     path = scratch_folder(rows.sparkSession)
-    observed.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured_spill(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `spill`, and evaluate the aggregates in `metrics` during the same pass."""
+    observed, observation = observe(rows, **metrics)
+    return spill(observed), observation.get
 
 
 def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
