@@ -10,6 +10,9 @@ from pyspark.sql.types import StructField, StructType
 
 from curbstone.errors import SchemaError
 
+# A data folder that starts with this names a namespace of the catalog instead.
+CATALOG = "catalog:"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -29,14 +32,37 @@ class Table:
 
         Spark would fill a missing column with nulls, so its absence is an error here.
         """
-        needed = [name for name in self.schema.names if name not in self.optional]
-        find_fields(spark.read.load(path, file_format).schema, needed, path)
+        find_fields(spark.read.load(path, file_format).schema, self._needed, path)
         return spark.read.load(path, file_format, self.schema)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read the table from a folder that holds each table as ``<name>.parquet``."""
+        """Read ``<data_dir>/<name>.parquet``, or for ``catalog:<namespace>`` the table there."""
+        if data_dir.startswith(CATALOG):
+            return self.from_catalog(spark, f"{data_dir.removeprefix(CATALOG)}.{self.name}")
         return self.load(spark, f"{data_dir}/{self.name}.parquet")
 
+    def from_catalog(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read the table or view `name` under the declared schema."""
+        return self._declared(spark.table(name), name)
+
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Like `read`, as a stream of the table's files. Spark remembers which ones it has read."""
+        reader = spark.readStream
+        if data_dir.startswith(CATALOG):
+            name = f"{data_dir.removeprefix(CATALOG)}.{self.name}"
+            return self._declared(reader.table(name), name)
+        # Written as a pattern, the path may be a single file as well as a folder.
+        pattern = f"{data_dir}/{{{self.name}.parquet}}"
+        return reader.schema(self.schema).parquet(pattern, recursiveFileLookup=True)
+
+    @property
+    def _needed(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.optional]
+
+    def _declared(self, rows: DataFrame, source: str) -> DataFrame:
+        find_fields(rows.schema, self._needed, source)
+        return rows.to(self.schema)
+
 
 def find_fields(schema: StructType, names: Iterable[str], source: str) -> dict[str, StructField]:
     """The fields of `schema` that have the given `names`, whatever their case."""
@@ -121,3 +147,8 @@ HISTORY_LOOKUPS = Table(
     "history_lookups",
     "lookup_id bigint, location_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz",
 )
+
+RELEASE_APPROVALS = Table(
+    "release_approvals",
+    "approval_id bigint, load_date date, actor string, reason string, decided_at timestamp_ntz",
+)

@@ -43,6 +43,11 @@ class StreamJob(ABC):
         )
         return writer.foreachBatch(self.process).start()
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process all input that no earlier call has, and return the result."""
+        self.start(stream).awaitTermination()
+        return self.read()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch, unless that has been done."""
         label = f"batch-{batch_id}"

@@ -1,9 +1,11 @@
-"""The streaming jobs, each run over a stored table until it has caught up."""
+"""The streaming jobs, each run until it has caught up with the files of its table.
+
+Files are read where they lie: in `landing_dir` if that is given, else in `data_dir`. A later run
+with the same `out_dir` reads just the files added since, whatever times their rows have.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from curbstone.functions.times import epoch_micros
 from curbstone.plans.golden.resolution import read_zone_names
 from curbstone.plans.reports.counted_zones import CountedZones
 from curbstone.sources.run_store import RunStore
@@ -14,56 +16,61 @@ from curbstone.sources.tables import (
     ZONE_SNAPSHOTS,
     ZONE_VERSIONS,
 )
-from curbstone.streaming.backfill import backfill
 from curbstone.streaming.trips import CuratedTrips, DailyPassRates, DistinctTrips, HourlyDemand
 from curbstone.streaming.zones import ApprovalPairs, SnapshotVersions, UpsertVersions
 
 
 def stream_curate_trips(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Stage, clean and enrich trips as their files arrive."""
     job = CuratedTrips(RunStore(spark, out_dir), read_zone_names(spark, data_dir))
-    return backfill(job, RAW_TRIPS.read(spark, data_dir), epoch_micros("loaded_at"))
+    return job.catch_up(RAW_TRIPS.stream(spark, landing_dir or data_dir))
 
 
-def stream_pass_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_pass_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Keep the daily pass rates of the cleaning rules up to date."""
     job = DailyPassRates(RunStore(spark, out_dir))
-    return backfill(job, RAW_TRIPS.read(spark, data_dir), epoch_micros("loaded_at"))
+    return job.catch_up(RAW_TRIPS.stream(spark, landing_dir or data_dir))
 
 
-def stream_trip_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trip_dedup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Pass on each clean trip once, although vendors repeat rows within and across deliveries."""
     job = DistinctTrips(RunStore(spark, out_dir))
-    return backfill(job, RAW_TRIPS.read(spark, data_dir), epoch_micros("loaded_at"))
+    return job.catch_up(RAW_TRIPS.stream(spark, landing_dir or data_dir))
 
 
 def stream_hourly_demand(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly trips and revenue per pickup borough up to date, setting untimely rows aside."""
     job = HourlyDemand(RunStore(spark, out_dir), CountedZones.read(spark, data_dir))
-    return backfill(job, RAW_TRIPS.read(spark, data_dir), epoch_micros("loaded_at"))
+    return job.catch_up(RAW_TRIPS.stream(spark, landing_dir or data_dir))
 
 
 def stream_scd2_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Version the zone lookup as snapshots arrive, and emit a change feed."""
     job = SnapshotVersions(RunStore(spark, out_dir))
-    return backfill(job, ZONE_SNAPSHOTS.read(spark, data_dir), epoch_micros("snapshot_ts"))
+    return job.catch_up(ZONE_SNAPSHOTS.stream(spark, landing_dir or data_dir))
 
 
-def stream_scd2_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_scd2_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Keep zone versions up to date from upserts that may arrive twice or out of order."""
     job = UpsertVersions(RunStore(spark, out_dir), ZONE_VERSIONS.read(spark, data_dir))
-    return backfill(job, ZONE_REQUESTS.read(spark, data_dir), F.col("request_id"))
+    return job.catch_up(ZONE_REQUESTS.stream(spark, landing_dir or data_dir))
 
 
 def stream_approval_matching(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Pair each new zone version with its first approval within seven days, if it has one."""
     job = ApprovalPairs(RunStore(spark, out_dir))
-    return backfill(job, VERSION_AUDIT.read(spark, data_dir), epoch_micros("at_ts"))
+    return job.catch_up(VERSION_AUDIT.stream(spark, landing_dir or data_dir))

@@ -11,9 +11,8 @@ from curbstone.plans.reports.counted_zones import CountedZones
 from curbstone.plans.stewardship.sql import FAILING_REQUESTS
 from curbstone.plans.trips import sql as trips_sql
 from curbstone.sources import tables
-from curbstone.streaming import sql, trips, zones
-from curbstone.streaming.backfill import backfill
-from tests.support import Stopped, assert_matches_sql, stopping_after
+from curbstone.streaming import queries, sql, trips, zones
+from tests.support import Stopped, assert_matches_sql, rows_of, stopping_after
 
 
 def shuffled(table):
@@ -21,6 +20,18 @@ def shuffled(table):
     return F.pmod(F.xxhash64(*table.columns), F.lit(1000))
 
 
+def backfill(job, table, arrival):
+    """Land `table` in thirds by `arrival`, unless they lie there, and catch up after each."""
+    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
+    landing = f"{job.store.folder}/landing"
+    stream = table.sparkSession.readStream.schema(table.schema)
+    for step in range(3):
+        third = table.where(F.floor((arrival - first) * 3 / (last - first + 1)) == step)
+        third.write.parquet(f"{landing}/{step}", mode="ignore")
+        result = job.catch_up(stream.parquet(f"{landing}/*"))
+    return result
+
+
 def run_with_a_crash(job, table, arrival, written_table):
     """Kill the second batch after it has written a table, then run the backfill again."""
     with stopping_after(written_table, times=2):
@@ -87,10 +98,35 @@ def test_approval_pairs(spark, awkward, store):
     assert_matches_sql(job.read(), awkward, sql.APPROVAL_PAIRS)
 
 
-def test_a_backfill_goes_on_when_the_table_has_grown(awkward, raw, store):
-    job, arrival = trips.DailyPassRates(store), epoch_micros("loaded_at")
-    backfill(job, raw.where("loaded_at < '2024-03-05'"), arrival, deliveries=1)
-    assert_matches_sql(backfill(job, raw, arrival), awkward, sql.DAILY_PASS_RATES)
+@pytest.mark.parametrize(
+    "job, table, expected",
+    [
+        (queries.stream_curate_trips, tables.RAW_TRIPS, trips_sql.ENRICHED_TRIPS),
+        (queries.stream_pass_rates, tables.RAW_TRIPS, sql.DAILY_PASS_RATES),
+        (queries.stream_trip_dedup, tables.RAW_TRIPS, sql.DISTINCT_CLEAN_TRIPS),
+        (queries.stream_hourly_demand, tables.RAW_TRIPS, sql.HOURLY_DEMAND),
+        (queries.stream_scd2_upsert, tables.ZONE_REQUESTS, sql.UPSERTED_VERSIONS),
+        (queries.stream_approval_matching, tables.VERSION_AUDIT, sql.APPROVAL_PAIRS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_rerun_takes_rows_older_than_those_seen(spark, awkward, tmp_path, job, table, expected):
+    rows = table.read(spark, awkward)
+    for part in (rows.where(shuffled(rows) < 700), rows.where(shuffled(rows) >= 700)):
+        part.write.parquet(f"{tmp_path}/{table.name}.parquet", mode="append")
+        result = job(spark, awkward, f"{tmp_path}/out", str(tmp_path))
+    assert_matches_sql(result, awkward, expected)
+
+
+def test_late_snapshot_rows_reach_the_quarantine(spark, sample, store, tmp_path):
+    snapshots = tables.ZONE_SNAPSHOTS.read(spark, sample)
+    late = snapshots.dropna().limit(1).withColumn("locationid", F.lit(2**40))
+    for part in (snapshots, late):
+        part.write.parquet(f"{tmp_path}/zone_snapshots.parquet", mode="append")
+        result = queries.stream_scd2_refresh(spark, str(tmp_path), store.folder)
+    assert_matches_sql(result, sample, sql.ZONE_CHANGE_FEED)
+    set_aside = BulkHistory(store).quarantine().where("error = 'late_snapshot'")
+    assert rows_of(set_aside, "zone_bk_location_id") == [(2**40,)]
 
 
 @pytest.mark.parametrize(
