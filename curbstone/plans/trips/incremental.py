@@ -12,13 +12,19 @@ from curbstone.plans.trips.layers import CLEAN_TRIPS, clean, stage
 from curbstone.sources.run_store import RunStore
 
 _TRIPS = f"{CLEAN_TRIPS.ddl}, loaded_at timestamp_ntz, run string, pickup_month date"
+_DELIVERIES = """
+    delivery struct<loaded_at timestamp_ntz, vendorid int>, row_count bigint,
+    checksum decimal(38, 0)
+"""
 
 
 class IncrementalTrips:
     """Clean trips in `store`, organized by pickup month.
 
     Runs are cut by arrival time, never by pickup time, so a late trip is simply part of a later
-    run. Each completed run records its deliveries, and no other run takes them again.
+    run. A delivery is a vendor's rows of one arrival time. Each completed run records those it
+    took, with a row count and a checksum. One that is offered unchanged is skipped; of one that
+    has other rows than before, the trips that are not stored yet are added.
     """
 
     def __init__(self, store: RunStore):
@@ -30,12 +36,22 @@ class IncrementalTrips:
         """Add the clean trips loaded from `since` to before `until`. False if nothing is new."""
         loaded_at = F.col("loaded_at")
         offered = raw.where((loaded_at >= time_literal(since)) & (loaded_at < time_literal(until)))
-        taken = self.store.appended("deliveries", "loaded_at timestamp_ntz")
-        deliveries = Lookup.computed(offered.select(loaded_at).distinct().subtract(taken))
+        delivery = F.struct("loaded_at", "vendorid").alias("delivery")
+        offered = offered.select("*", delivery)
+        row_hash = F.xxhash64(*sorted(raw.columns)).cast("decimal(38, 0)")
+        taken = self.store.appended("deliveries", _DELIVERIES)
+        deliveries = Lookup.computed(
+            offered.groupBy("delivery")
+            .agg(F.count("*").alias("row_count"), F.sum(row_hash).alias("checksum"))
+            .subtract(taken)
+        )
         if deliveries.is_empty:
             return False
-        new_rows = deliveries.join_to(offered, ["loaded_at"], "left_semi")
-        trips = clean(stage(new_rows, keep=["loaded_at"]))
+        trips = clean(stage(deliveries.join_to(offered, ["delivery"], "left_semi"), ["loaded_at"]))
+        grown = Lookup.stored(deliveries.rows.join(taken, "delivery", "left_semi"))
+        if not grown.is_empty:
+            stored = grown.join_to(self.read().select("*", delivery), ["delivery"], "left_semi")
+            trips = trips.exceptAll(stored.select(*trips.columns))
         by_month = trips.withColumn("pickup_month", month_of("pickup_ts"))
         with self.store.run("load") as run:
             run.write("trips", by_month, partition_by=["pickup_month"])
