@@ -29,10 +29,18 @@ def recent_versions(
     return recent.orderBy(dimension.key, "version")
 
 
-def versions_at(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
-    """The whole dimension as it stood at each of `moments`, which is added as ``as_of_ts``."""
+def versions_at(history: DataFrame, dimension: Dimension, moments: Sequence[datetime]) -> DataFrame:
+    """The whole dimension as it stood at each of `moments`, which is added as ``as_of_ts``.
+
+    Of several versions of a record that are in force at once, the highest counts.
+    """
     covered = F.filter(F.array(*map(time_literal, moments)), in_force_at)
-    return history.select(F.explode(covered).alias("as_of_ts"), "*")
+    return (
+        history.withColumn("as_of_ts", F.explode(covered))
+        .groupBy("as_of_ts", dimension.key)
+        .agg(F.max(F.struct("version", *dimension.attributes)).alias("highest"))
+        .select("as_of_ts", dimension.key, "highest.*")
+    )
 
 
 def newest_approved(history: DataFrame, dimension: Dimension) -> DataFrame:

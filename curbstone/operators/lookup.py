@@ -64,23 +64,30 @@ class Lookup:
         how: str = "left",
         condition: Column | None = None,
         keys_from: DataFrame | None = None,
+        spread_by: Sequence[str] = (),
     ) -> DataFrame:
         """Join `facts` with this lookup on the columns `on` and an optional further `condition`.
 
         `how` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The result has the columns of
         `facts` in their order, then the lookup's other columns. Finding hot keys takes a pass over
         the keys; if `facts` is costly, name a cheaper table with much the same keys as `keys_from`.
+
+        Name columns in which a hot key's rows differ as `spread_by` if the result will be filtered
+        further. The salt is then their hash, which lets the optimizer push filters to the scan.
         """
         if self.fits_broadcast:
             return _join(facts, F.broadcast(self.rows), on, how, condition)
 
-        hot_keys, few_facts = _sample_keys(facts if keys_from is None else keys_from, on)
+        hot_keys, few_facts, clustered = _sample_keys(facts if keys_from is None else keys_from, on)
         lookup = self.rows
         if few_facts:
             lookup = Lookup.computed(facts.select(*on).distinct()).prefilter(lookup, on)
+        if clustered and not spread_by:
+            facts = facts.repartition(runtime.shuffle_partitions(facts.sparkSession))
         # Unlike a hash of the row, the partition id spreads identical rows and needs no column.
         # Unlike a random number, it sends each row to the same place when a task is retried.
-        own_salt = F.spark_partition_id() % F.col("_salts")
+        origin = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
+        own_salt = F.pmod(origin, "_salts")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         facts = _salted(facts, hot_keys, on, own_salt)
         # The hint keeps the planner from broadcasting after all, on an estimate that is too low.
@@ -134,19 +141,29 @@ def _join(
     return facts.join(lookup.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
-def _sample_keys(facts: DataFrame, on: Sequence[str]) -> tuple[DataFrame, bool]:
-    """The keys too big for one task, with their ``_salts``; and whether one task fits all rows."""
+def _sample_keys(facts: DataFrame, on: Sequence[str]) -> tuple[DataFrame, bool, bool]:
+    """The keys too big for one task, with their ``_salts``.
+
+    Also whether one task fits all rows, and whether a hot key arrives in far too few partitions.
+    """
     spark = facts.sparkSession
     limit = runtime.group_rows(spark)
     per_task = min(limit, _SAMPLED_AT_LIMIT)
     keys = [F.col(key).alias(f"_hot_{key}") for key in on]
-    counts, observation = runtime.observe(
-        facts.sample(per_task / limit, seed=0).groupBy(*keys).count(), sampled=F.sum("count")
+    counts, sample = runtime.observe(
+        facts.sample(per_task / limit, seed=0)
+        .select(*on, F.expr("shiftleft(1L, spark_partition_id() % 64)").alias("_origin"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("count"), F.bit_or("_origin").alias("origins")),
+        size=F.zeroifnull(F.sum("count")),
+        origins=F.bit_count(F.bit_or("origins")),
+        fewest=F.min(F.when(F.col("count") > 4 * per_task, F.bit_count("origins"))),
     )
     busiest = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
     salts = F.least(F.ceil(F.col("count") / per_task), F.lit(4 * runtime.shuffle_partitions(spark)))
-    hot_keys = runtime.checkpoint(busiest.withColumn("_salts", salts).drop("count"))
-    return hot_keys, (observation.get["sampled"] or 0) <= per_task
+    hot_keys = runtime.checkpoint(busiest.withColumn("_salts", salts).drop("count", "origins"))
+    size, origins, fewest = (sample.get[name] for name in ("size", "origins", "fewest"))
+    return hot_keys, size <= per_task, fewest is not None and 4 * fewest <= origins
 
 
 def _salted(rows: DataFrame, hot_keys: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:

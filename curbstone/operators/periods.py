@@ -1,8 +1,9 @@
 """Joins with a table of validity periods, by a moment or by a time window.
 
 Joining on the key alone would compare each row with every period of its key, which is quadratic
-for a key that is busy on both sides. So the time axis of each key with a long history is cut into
-cells of a few periods, and the cell becomes part of the join key.
+for a key that is busy on both sides. So a key's time axis is cut at every 32nd start, and the cell
+between two cuts becomes part of the join key. A row finds its cell through ever finer levels of
+cuts, in each of which it meets at most 32. Most keys have a single cell and no cut at all.
 """
 
 from collections.abc import Mapping
@@ -12,17 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone import runtime
-from curbstone.functions.columns import ColumnOrName
-from curbstone.functions.times import epoch_micros, time_literal
+from curbstone.functions.times import time_literal
 from curbstone.operators.lookup import Lookup
+from curbstone.operators.running import following, rows_before, with_running
 
 START, END = "effective_from_ts", "effective_to_ts"
 
-_PERIODS_PER_CELL = 8
-# Only the longest histories are cut, which bounds the broadcast grid to 4 MB. Every other key has
-# a single cell, in which a row meets all of the key's periods.
-_MIN_GRID_PERIODS = 32
-_MAX_GRID_KEYS = 100_000
+_FAN_OUT = 32
 
 
 def period_columns(start: Column, end: Column) -> dict[str, Column]:
@@ -42,17 +39,48 @@ def overlaps(start: Column, end: Column, now: Column) -> Column:
 
 
 class Periods:
-    """A table of periods that do not overlap within a `key`, prepared for joining."""
+    """A table of periods by `key`, prepared for joining."""
 
     def __init__(self, periods: DataFrame, key: str):
         self._key = key
-        self._grid = _grid(periods, key)
-        last_cell = _cell_of(F.coalesce(END, time_literal(datetime.max)))
+        ranked, measured = runtime.measured_checkpoint(
+            with_running(
+                periods.withColumn("_until", F.coalesce(END, time_literal(datetime.max))),
+                [key],
+                [START, "_until"],
+                {"_rank": rows_before(), "_next": following(START)},
+            ),
+            last_rank=F.zeroifnull(F.max("_rank")),
+            overlaps=F.count_if(F.col("_until") > F.col("_next")),
+        )
+        self._has_overlaps = measured["overlaps"] > 0
+        self._levels, step = [], _FAN_OUT
+        while step <= measured["last_rank"]:
+            self._levels.insert(0, _cuts(ranked, key, step))
+            step *= _FAN_OUT
         self._cells = Lookup.computed(
-            self._with_cells(periods, key, _first_cell=_cell_of(START), _last_cell=last_cell)
+            self._with_cells(ranked, key, _first_cell=START, _last_cell="_until")
             .withColumn("_cell", F.explode(F.sequence("_first_cell", "_last_cell")))
-            .drop("_last_cell")
+            .select(*periods.columns, "_first_cell", "_cell")
+        )
+
+    @classmethod
+    def exclusive(cls, periods: DataFrame, key: str, precedence: str = "version") -> "Periods":
+        """`periods`, cut so that of several in force at once only the highest one counts."""
+        indexed = cls(periods, key)
+        if not indexed._has_overlaps:
+            return indexed
+        values = [name for name in periods.columns if name not in (key, START, END)]
+        changes = periods.select(key, F.explode(F.array(START, END)).alias("_at"))
+        changes = runtime.checkpoint(changes.dropna().distinct())
+        winners = runtime.checkpoint(
+            indexed.as_of(changes, key, "_at", {name: name for name in values})
+            .groupBy(key, F.col("_at").alias(START))
+            .agg(F.max(F.struct(F.col(precedence).alias("_by"), *values)).alias("_winner"))
         )
+        stretches = with_running(winners, [key], [START], {END: following(START)})
+        filled = stretches.select(key, START, END, "_winner.*").where(F.isnotnull("_by"))
+        return cls(filled.drop("_by"), key)
 
     def as_of(
         self,
@@ -72,7 +100,7 @@ class Periods:
         cells = lasting.select(F.col(self._key).alias(key), "_cell", START, END, *wanted)
 
         def located(rows: DataFrame) -> DataFrame:
-            return self._with_cells(rows, key, _cell=_cell_of(moment))
+            return self._with_cells(rows, key, _cell=moment)
 
         return cells.join_to(
             located(facts),
@@ -85,7 +113,7 @@ class Periods:
         """One row per window and period of the same key that `overlaps` it."""
         covered = (
             # A window can match many periods, so few input files must not mean few tasks.
-            self._with_cells(windows, self._key, _from=_cell_of(start), _to=_cell_of(end))
+            self._with_cells(windows, self._key, _from=start, _to=end)
             .repartition(runtime.shuffle_partitions(windows.sparkSession), *windows.columns)
             .withColumn("_cell", F.explode(F.sequence("_from", F.greatest("_from", "_to"))))
         )
@@ -95,30 +123,31 @@ class Periods:
         pairs = self._cells.join_to(covered, [self._key, "_cell"], "inner", match)
         return pairs.drop("_from", "_to", "_cell", "_first_cell")
 
-    def _with_cells(self, rows: DataFrame, key: str, **cells: Column) -> DataFrame:
-        gridded = rows.join(F.broadcast(self._grid), F.col(key) == F.col("_grid_key"), "left")
-        return gridded.withColumns(cells).drop(*self._grid.columns)
-
-
-def _grid(periods: DataFrame, key: str) -> DataFrame:
-    """For each key with a long history: where its cells begin, their number and their width."""
-    start = epoch_micros(START)
-    cells = F.ceil(F.count("*") / _PERIODS_PER_CELL)
-    return runtime.checkpoint(
-        periods.groupBy(F.col(key).alias("_grid_key"))
-        .agg(
-            F.min(start).alias("_origin"),
-            cells.alias("_cells"),
-            ((F.max(start) - F.min(start) + 1) / cells).alias("_width"),
-        )
-        .where(F.col("_cells") * _PERIODS_PER_CELL > _MIN_GRID_PERIODS)
-        .orderBy(F.desc("_cells"))
-        .limit(_MAX_GRID_KEYS)
+    def _with_cells(self, rows: DataFrame, key: str, **moments: str) -> DataFrame:
+        """Add, under each name in `moments`, the number of the cell in which that column lies."""
+        for cell, moment in moments.items():
+            at = F.col(moment)
+            between_cuts = (F.col("_cut") <= at) & F.coalesce(at < F.col("_next_cut"), F.lit(True))
+            rows = rows.withColumn(cell, F.lit(0).cast("bigint"))
+            for level in self._levels:
+                cuts = level.select(
+                    F.col("_cut_key").alias(key),
+                    F.expr(f"_finer DIV {_FAN_OUT}").alias(cell),
+                    "_finer",
+                    "_cut",
+                    "_next_cut",
+                )
+                rows = cuts.join_to(rows, [key, cell], condition=between_cuts)
+                rows = rows.withColumn(cell, F.zeroifnull("_finer")).drop(*level.rows.columns)
+        return rows
+
+
+def _cuts(ranked: DataFrame, key: str, step: int) -> Lookup:
+    """Every `step`-th start of each key, with its number and the next one. Cell 0 has no cut."""
+    cuts = ranked.where((F.col("_rank") > 0) & (F.col("_rank") % step == 0)).select(
+        F.col(key).alias("_cut_key"),
+        F.expr(f"_rank DIV {step}").alias("_finer"),
+        F.col(START).alias("_cut"),
     )
-
-
-def _cell_of(moment: ColumnOrName) -> Column:
-    """The cell of a moment. One extra cell on each side takes all times outside the grid."""
-    cell = F.floor((epoch_micros(moment) - F.col("_origin")) / F.col("_width"))
-    bounded = F.least(F.greatest(cell, F.lit(-1)), F.col("_cells"))
-    return F.when(F.col("_cells").isNull(), 0).otherwise(bounded)
+    successors = cuts.selectExpr("_cut_key", "_finer - 1 AS _finer", "_cut AS _next_cut")
+    return Lookup.computed(cuts.join(successors, ["_cut_key", "_finer"], "left"))

@@ -61,8 +61,7 @@ def zones_as_of(
     spark: SparkSession, data_dir: str, moments: Sequence[datetime] = MONTH_STARTS
 ) -> DataFrame:
     """Reconstruct the whole zone dimension as it stood at each of `moments`."""
-    in_force = history.versions_at(ZONE_VERSIONS.read(spark, data_dir), moments)
-    return in_force.select("as_of_ts", LOCATION, "version", *ZONES.attributes)
+    return history.versions_at(ZONE_VERSIONS.read(spark, data_dir), ZONES, moments)
 
 
 def version_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ ZONES_AT_MONTH_STARTS = """
         months(as_of_ts)
     JOIN zone_versions
         ON as_of_ts >= effective_from_ts AND as_of_ts < ifnull(effective_to_ts, 'infinity')
+    QUALIFY version = max(version) OVER (PARTITION BY as_of_ts, zone_bk_location_id)
 """
 
 ATTRIBUTE_CHANGES = """

@@ -63,7 +63,7 @@ def restatement_impact(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Per month, the business whose pickup borough today is not the one at the time of the trip."""
     month, location = month_of("pickup_ts"), F.col("pulocationid")
     by_location = (
-        Periods(history.select(LOCATION, START, END, "borough"), LOCATION)
+        Periods.exclusive(history.select(LOCATION, START, END, "version", "borough"), LOCATION)
         .as_of(
             clean(stage(raw)),
             "pulocationid",

@@ -1,6 +1,12 @@
 """The exact trip reports in DuckDB SQL, over views named like the input tables."""
 
-from curbstone.plans.trips.sql import CLEAN_TRIPS, ENRICHED_TRIPS, GOLDEN_ZONE_NAMES, REVENUE
+from curbstone.plans.trips.sql import (
+    CLEAN_TRIPS,
+    ENRICHED_TRIPS,
+    GOLDEN_ZONE_NAMES,
+    REVENUE,
+    TRIPS_NAMED_AS_OF,
+)
 
 ZONE_DAILY_TOTALS = f"""
     SELECT pickup_ts::DATE AS pickup_date, pickup_borough, pickup_zone, count(*) AS trips,
@@ -79,16 +85,13 @@ ENRICHMENT_FANOUT = f"""
 """
 
 RESTATEMENT_IMPACT = f"""
-    SELECT date_trunc('month', pickup_ts)::DATE AS pickup_month, past.borough AS borough_then,
+    SELECT date_trunc('month', pickup_ts)::DATE AS pickup_month, pickup_borough AS borough_then,
         today.borough AS borough_now, count(*) AS trips, count(DISTINCT pulocationid) AS locations,
         {REVENUE} AS revenue
-    FROM ({CLEAN_TRIPS})
-    LEFT JOIN zone_versions past ON past.zone_bk_location_id = pulocationid
-        AND pickup_ts >= past.effective_from_ts
-        AND pickup_ts < coalesce(past.effective_to_ts, 'infinity')
+    FROM ({TRIPS_NAMED_AS_OF})
     LEFT JOIN (FROM zone_versions WHERE is_current) today
         ON today.zone_bk_location_id = pulocationid
-    WHERE past.borough IS DISTINCT FROM today.borough GROUP BY ALL
+    WHERE pickup_borough IS DISTINCT FROM today.borough GROUP BY ALL
 """
 
 ROUTE_COUNTS = f"""

@@ -90,7 +90,7 @@ def enrich(trips: DataFrame, zone_names: Lookup, raw: DataFrame | None = None) -
             F.col("zone").alias(f"{role}_zone"),
             F.col("borough").alias(f"{role}_borough"),
         )
-        named = names.join_to(named, [location], keys_from=keys)
+        named = names.join_to(named, [location], keys_from=keys, spread_by=list(RAW_TIMES))
     return named
 
 
@@ -104,7 +104,7 @@ def enrich_as_of(
 ) -> DataFrame:
     """Like `enrich`, but by the zone version that was in force when the trip was at each end."""
     suffixes = {"zone_name": "zone", "borough": "borough", "version": "version"}
-    periods = Periods(zone_versions.select(LOCATION, START, END, *suffixes), LOCATION)
+    periods = Periods.exclusive(zone_versions.select(LOCATION, START, END, *suffixes), LOCATION)
     named, keys = trips, trips if raw is None else with_lazy_times(raw)
     for role, location in ROLES.items():
         columns = {name: f"{role}_{suffix}" for name, suffix in suffixes.items()}

@@ -71,17 +71,20 @@ TRIPS_NAMED_FROM_LOOKUP = f"""
 """
 
 TRIPS_NAMED_AS_OF = f"""
-    SELECT trip.*,
+    SELECT trip.* EXCLUDE (trip_number),
         origin.zone_name AS pickup_zone, origin.borough AS pickup_borough,
         destination.zone_name AS dropoff_zone, destination.borough AS dropoff_borough,
         origin.version AS pickup_version, destination.version AS dropoff_version
-    FROM ({CLEAN_TRIPS}) trip
+    FROM (SELECT *, row_number() OVER () AS trip_number FROM ({CLEAN_TRIPS})) trip
     LEFT JOIN zone_versions origin ON origin.zone_bk_location_id = pulocationid
         AND pickup_ts >= origin.effective_from_ts
         AND pickup_ts < coalesce(origin.effective_to_ts, 'infinity')
     LEFT JOIN zone_versions destination ON destination.zone_bk_location_id = dolocationid
         AND dropoff_ts >= destination.effective_from_ts
         AND dropoff_ts < coalesce(destination.effective_to_ts, 'infinity')
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY trip_number ORDER BY origin.version DESC, destination.version DESC
+    )
 """
 
 WORKFLOW_STEPS = f"""
@@ -121,6 +124,28 @@ RELEASE_DECISIONS = f"""
     )
 """
 
+RELEASE_STATUS = f"""
+    WITH releasing AS (
+        SELECT release_approvals.* FROM release_approvals
+        JOIN ({RELEASE_DECISIONS}) USING (load_date)
+        JOIN (
+            SELECT loaded_at::DATE AS load_date, max(loaded_at) AS complete_at
+            FROM raw_trips GROUP BY ALL
+        ) USING (load_date)
+        WHERE status = 'held' AND actor IS NOT NULL AND decided_at >= complete_at
+        QUALIFY row_number() OVER (PARTITION BY load_date ORDER BY decided_at, approval_id) = 1
+    )
+    SELECT load_date, if(approval_id IS NULL, days.status, 'approved') AS status, total_rows,
+        if(approval_id IS NULL, days.released_rows, clean_rows) AS released_rows, approval_id,
+        actor AS approved_by, decided_at AS approved_at, reason AS approval_reason
+    FROM ({RELEASE_DECISIONS}) days
+    JOIN (
+        SELECT loaded_at::DATE AS load_date, count(*) FILTER (is_clean) AS clean_rows
+        FROM ({JUDGED_TRIPS}) GROUP BY ALL
+    ) USING (load_date)
+    LEFT JOIN releasing USING (load_date)
+"""
+
 RESTATED_TRIPS = f"""
     WITH renamed AS (
         SELECT zone_bk_location_id AS location_id,
