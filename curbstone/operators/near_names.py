@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone import runtime
-from curbstone.functions.columns import fan_out
+from curbstone.functions.columns import evaluated_once, fan_out
 from curbstone.functions.text import without
 from curbstone.operators.lookup import Lookup
 
 MAX_EDITS = 2
 
+_BLOCK_CHARS = 64
+
 
 def near_name_pairs(names: DataFrame) -> DataFrame:
     """Every pair ``name`` < ``other_name`` of one ``scope`` with at most two ``edits``.
@@ -43,22 +45,7 @@ def near_name_pairs(names: DataFrame) -> DataFrame:
 
 def _with_forks(names: DataFrame) -> DataFrame:
     """Each name with the positions of its ``prefix_forks`` and ``suffix_forks``, counted from 1."""
-    name, shared = F.col("name"), F.col("shared")
-
-    def branch(is_prefix: bool, stem: Column, position: Column) -> dict[str, Column]:
-        return {
-            "is_prefix": F.lit(is_prefix),
-            "stem": F.xxhash64("scope", F.lit(is_prefix), stem),
-            "position": position,
-            "goes_on": F.when(shared < F.length(name), F.ascii(F.substr(name, position, F.lit(1)))),
-        }
-
-    lengths = F.explode(F.sequence(F.lit(0), F.length(name))).alias("shared")
-    sides = [
-        branch(True, F.left(name, shared), shared + 1),
-        branch(False, F.right(name, shared), F.length(name) - shared),
-    ]
-    branches = names.select("*", lengths).select("scope", "name", fan_out(sides))
+    branches = _branches(names)
     goes_on = F.coalesce("goes_on", F.lit(-1))
     forks = branches.groupBy("stem").agg((F.min(goes_on) != F.max(goes_on)).alias("is_fork"))
     return (
@@ -72,6 +59,38 @@ def _with_forks(names: DataFrame) -> DataFrame:
     )
 
 
+def _branches(names: DataFrame) -> DataFrame:
+    """For each prefix and suffix of each name: its hash, and the character that goes on from it.
+
+    Names are taken in blocks, so that a prefix costs the hashing of one block and not of itself.
+    """
+    size, skipped, taken = F.col("size"), F.col("skipped"), F.col("taken")
+    from_both_ends = [
+        {"is_prefix": F.lit(True), "text": "name", "size": F.length("name")},
+        {"is_prefix": F.lit(False), "text": F.reverse("name"), "size": F.length("name")},
+    ]
+    block = evaluated_once(
+        before=F.xxhash64("scope", "is_prefix", F.left("text", skipped)),
+        block=F.substr("text", skipped + 1, F.lit(_BLOCK_CHARS)),
+    )
+    in_block = F.sequence(F.lit(0), F.least(F.lit(_BLOCK_CHARS - 1), size - skipped))
+    shared = skipped + taken
+    return (
+        names.select("*", fan_out(from_both_ends))
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), size, F.lit(_BLOCK_CHARS))))
+        .select("*", block)
+        .withColumn("taken", F.explode(in_block))
+        .select(
+            "scope",
+            "name",
+            "is_prefix",
+            F.xxhash64("before", F.left("block", taken)).alias("stem"),
+            F.when(F.col("is_prefix"), shared + 1).otherwise(size - shared).alias("position"),
+            F.when(shared < size, F.ascii(F.substr("block", taken + 1, F.lit(1)))).alias("goes_on"),
+        )
+    )
+
+
 def _variant_hashes() -> Column:
     """Hashes of the name less a character at a prefix fork, at a suffix fork, at both or neither.
 

@@ -19,6 +19,8 @@ from curbstone.operators.periods import END, START, Periods
 from curbstone.operators.summaries import frequent_values, median_summary, top_per_group
 from tests.support import assert_same_rows, edit_distance, frame, plan_of, rows_of
 
+PERIODS = f"key int, version int, {START} timestamp_ntz, {END} timestamp_ntz"
+
 
 @pytest.fixture
 def many_tasks(spark):
@@ -65,9 +67,42 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed):
         assert is_shuffled(1000)
 
 
-def test_a_shuffled_join_spreads_identical_rows_of_a_hot_key(spark, many_tasks, skewed):
+@pytest.mark.parametrize("partitioned_by_key", [False, True])
+def test_a_shuffled_join_spreads_a_hot_key(spark, many_tasks, skewed, partitioned_by_key):
+    facts = skewed.repartition("key") if partitioned_by_key else skewed
     lookup = Lookup.stored(spark.range(1000).toDF("key"))
-    assert busiest_task_share(lookup.join_to(skewed.drop("id"), ["key"], "inner")) < 0.15
+    assert busiest_task_share(lookup.join_to(facts.drop("id"), ["key"], "inner")) < 0.15
+    assert busiest_task_share(lookup.join_to(facts, ["key"], "inner", spread_by=["id"])) < 0.15
+
+
+def test_period_cells_stay_small_despite_an_ancient_start_and_a_burst(spark):
+    burst = [datetime(2024, 1, 1) + timedelta(microseconds=n) for n in range(2000)]
+    starts = [datetime(1900, 1, 1), *burst, *(datetime(2024, 2, day) for day in range(1, 29))]
+    rows = [(1, n, *period) for n, period in enumerate(zip(starts, [*starts[1:], None]))]
+    periods = Periods(frame(spark, PERIODS, rows), "key")
+    assert max(count for _, count in periods._cells.rows.groupBy("_cell").count().collect()) <= 33
+    facts = frame(spark, "key int, at timestamp_ntz", [(1, at) for at in starts])
+    found = periods.as_of(facts, "key", "at", {"version": "version"})
+    assert rows_of(found, "version", "at") == list(enumerate(starts))
+
+
+def test_of_overlapping_periods_the_highest_counts(spark, any_limits):
+    rng, days = random.Random(3), [datetime(2024, 1, 1) + timedelta(n) for n in range(120)]
+    rows = []
+    for version in range(80):
+        start = rng.randrange(5, 110)
+        end = None if version == 3 else days[start + rng.randrange(6)]
+        rows.append((version % 2, version, days[start], end))
+
+    def highest(key, at):
+        in_force = (v for k, v, start, end in rows if k == key and start <= at < (end or at.max))
+        return max(in_force, default=None)
+
+    facts = [(key, at) for key in (0, 1, 2) for at in days]
+    found = Periods.exclusive(frame(spark, PERIODS, rows), "key").as_of(
+        frame(spark, "key int, at timestamp_ntz", facts), "key", "at", {"version": "version"}
+    )
+    assert_same_rows(found.collect(), ((*fact, highest(*fact)) for fact in facts))
 
 
 def test_update_matched_changes_only_matching_rows(spark):
@@ -194,3 +229,12 @@ def test_no_cluster_is_empty_while_points_differ(spark, distinct_points, cluster
     assigned = assign_clusters(frame(spark, "point array<double>", points), "point", 4).collect()
     assert len(Counter(row.cluster for row in assigned)) == clusters
     assert len({(tuple(row.point), row.cluster) for row in assigned}) == distinct_points
+
+
+def test_long_names_are_paired_wherever_their_edits_lie(spark):
+    stem = "".join(random.Random(4).choices("abcé😀", k=192))
+    edited = {stem[:at] + new + stem[at + 1 :] for at in (0, 63, 64, 128, 191) for new in ("", "x")}
+    names = sorted({stem, f"{stem}xy", *edited})
+    found = near_name_pairs(frame(spark, "scope int, name string", [(1, name) for name in names]))
+    expected = (pair for pair in combinations(names, 2) if edit_distance(*pair) <= 2)
+    assert rows_of(found, "name", "other_name") == sorted(expected)
