@@ -14,11 +14,13 @@ from curbstone.sources.run_store import RunStore
 from curbstone.sources.tables import RAW_TRIPS, no_rows
 
 
-def ingest_csv_files(landing_dir: str, store: RunStore, table_name: str) -> DataFrame:
+def ingest_csv_files(
+    landing_dir: str, store: RunStore, table_name: str, line_breaks: bool = True
+) -> DataFrame:
     """Add the CSV files below `landing_dir` to the raw catalog table `table_name`; return it.
 
     Each file is loaded once, however often the job runs. Malformed records are set aside in the
-    same pass; `malformed_records` reads them.
+    same pass; `malformed_records` reads them. For `line_breaks`, see `read_csv_leniently`.
     """
     spark = store.spark
     loaded_files = store.appended("files", "path string")
@@ -26,7 +28,7 @@ def ingest_csv_files(landing_dir: str, store: RunStore, table_name: str) -> Data
     if not new_files.isEmpty():
         with store.run("ingest") as run:
             paths = literal_paths(row.path for row in run.write("files", new_files).collect())
-            records = read_csv_leniently(spark, paths, RAW_TRIPS.ddl)
+            records = read_csv_leniently(spark, paths, RAW_TRIPS.ddl, line_breaks)
             sorted_out = records.withColumn("malformed", F.isnotnull("malformed_record"))
             run.write("records", sorted_out, partition_by=["malformed"])
     parts = {run.run_id: f"{run.path('records')}/malformed=false" for run in store.runs("records")}

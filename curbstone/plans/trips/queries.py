@@ -6,17 +6,17 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbstone.functions.times import minutes_between
+from curbstone.functions.times import minutes_between, month_of
 from curbstone.operators.lookup import Lookup
 from curbstone.plans.bulk.deliveries import first_snapshot, last_snapshot, snapshot_zone_names
-from curbstone.plans.trips import layers, workflow
+from curbstone.plans.trips import deployment, layers, workflow
 from curbstone.plans.trips.incremental import IncrementalTrips
 from curbstone.plans.trips.layers import CLEAN_TRIPS, ENRICHED_TRIPS, RAW_TIMES, STAGED_TRIPS
 from curbstone.plans.trips.release import ReleaseGate
 from curbstone.plans.trips.restatement import restate
 from curbstone.sources.catalog import publish_view
 from curbstone.sources.run_store import RunStore
-from curbstone.sources.tables import RAW_TRIPS, ZONE_SNAPSHOTS, ZONE_VERSIONS
+from curbstone.sources.tables import RAW_TRIPS, RELEASE_APPROVALS, ZONE_SNAPSHOTS, ZONE_VERSIONS
 
 MONTHLY_CUTOFFS = (datetime(2024, 2, 1), datetime(2024, 3, 1))
 
@@ -66,21 +66,31 @@ def enrich_trips_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage, clean and enrich all trips, and store them in place of any earlier result."""
-    enriched = layers.read_enriched(spark, data_dir)
-    return RunStore(spark, out_dir).replace(ENRICHED_TRIPS.name, enriched)
+    """Stage, clean and enrich all trips, and store them by month in place of any earlier result."""
+    trips = layers.read_enriched(spark, data_dir).withColumn("pickup_month", month_of("pickup_ts"))
+    stored = RunStore(spark, out_dir).publish(ENRICHED_TRIPS.name, trips, ["pickup_month"])
+    return stored.drop("pickup_month")
 
 
-def publish_trip_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the inputs and the three trip layers as views for SQL users; read the last one."""
-    workflow.publish_layers(spark, data_dir)
-    return spark.table(ENRICHED_TRIPS.name)
+def publish_trip_layers(
+    spark: SparkSession,
+    data_dir: str,
+    raw: str = "raw",
+    staging: str = "staging",
+    curated: str = "curated",
+) -> DataFrame:
+    """Deploy the three trip layers as lasting catalog views for SQL users; read the last one.
+
+    The options name the namespaces of the inputs, of the staged view and of the other two.
+    """
+    inputs = deployment.name_inputs(spark, data_dir, raw)
+    return spark.table(deployment.deploy_layers(spark, *inputs, staging, curated))
 
 
 def run_trip_workflow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the trip layers, run the checks and tests, and store a row count for each step."""
     workflow.publish_layers(spark, data_dir)
-    return RunStore(spark, out_dir).replace("step_report", workflow.step_report(spark))
+    return RunStore(spark, out_dir).publish("step_report", workflow.step_report(spark))
 
 
 def curate_trips_incremental(
@@ -114,6 +124,20 @@ def governed_release_gate(
     return gate.decisions()
 
 
+def release_held_days(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_age_hours: float = 24,
+    min_pass_rate: float = 0.95,
+) -> DataFrame:
+    """Run the release gate, then release each held day that a steward has approved, once."""
+    gate = ReleaseGate(RunStore(spark, out_dir), max_age_hours, min_pass_rate)
+    gate.submit(RAW_TRIPS.read(spark, data_dir))
+    gate.approve(RELEASE_APPROVALS.read(spark, data_dir))
+    return gate.status()
+
+
 def restate_curated_trips(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,26 +1,29 @@
 """The release gate: a day's deliveries reach the curated table only if they are fresh and sound."""
 
+from datetime import date, datetime, time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone import runtime
-from curbstone.errors import IntegrityError
-from curbstone.functions.columns import fan_out
+from curbstone.functions.columns import fan_out, first_label
 from curbstone.functions.numbers import share_at_least
-from curbstone.functions.times import day_of, hours_between, time_literal, utc_now
-from curbstone.operators.lookup import Lookup, total_bytes
+from curbstone.functions.times import day_of, hours_between, month_of, time_literal, utc_now
+from curbstone.operators.lookup import Lookup
 from curbstone.operators.rules import all_hold, pass_counts
 from curbstone.plans.trips.layers import CLEAN_TRIPS, CLEANING_RULES, clean, stage
-from curbstone.sources.run_store import RunStore
-from curbstone.sources.tables import RAW_TRIPS
+from curbstone.sources.run_store import Run, RunStore
+from curbstone.sources.tables import RAW_TRIPS, RELEASE_APPROVALS
 
+_TRIPS = f"{CLEAN_TRIPS.ddl}, load_date date"
+_ARRIVALS = "load_date date, total_rows bigint, last_loaded_at timestamp_ntz"
 _DECISIONS = """
     load_date date, total_rows bigint, fresh boolean, lowest_pass_rate double, status string,
     released_rows bigint
 """
 _AUDIT = """
     load_date date, checkpoint string, passed boolean, detail string, actor string,
-    at_ts timestamp_ntz
+    at_ts timestamp_ntz, approval_id bigint
 """
 
 
@@ -28,7 +31,8 @@ class ReleaseGate:
     """Releases or holds whole days of deliveries, and logs each checkpoint in `store`.
 
     A day is fresh if some trip was picked up at most `max_age_hours` before it arrived. It is
-    sound if at least `min_pass_rate` of its rows pass each cleaning rule.
+    sound if at least `min_pass_rate` of its rows pass each cleaning rule. The lists of days that
+    the gate works from are bounded by the calendar.
     """
 
     def __init__(self, store: RunStore, max_age_hours: float = 24, min_pass_rate: float = 0.95):
@@ -37,45 +41,103 @@ class ReleaseGate:
         self.min_pass_rate = min_pass_rate
 
     def submit(self, raw: DataFrame) -> bool:
-        """Decide on the days in `raw`, which must be complete. False if all are decided already."""
-        decided = self.decisions().select("load_date", F.col("total_rows").alias("decided_rows"))
-        judged = self._judge(raw).join(decided, "load_date", "left")
-        judged, measured = runtime.measured_checkpoint(
-            judged,
-            new=F.count_if(F.isnull("decided_rows")),
-            altered=F.min(F.when(F.col("decided_rows") != F.col("total_rows"), F.col("load_date"))),
-            size=total_bytes(judged),
+        """Decide on the new days in `raw`, which must be complete. False if nothing is new.
+
+        Of days already decided only the arrival times are read. If such a day has grown, its new
+        trips are set aside as `late_trips` and logged, and the other days go ahead.
+        """
+        seen = self._arrivals().groupBy("load_date").agg(F.max("total_rows").alias("seen_rows"))
+        arrivals, days = runtime.measured_checkpoint(
+            raw.groupBy(day_of("loaded_at").alias("load_date"))
+            .agg(F.count("*").alias("total_rows"), F.max("loaded_at").alias("last_loaded_at"))
+            .join(seen, "load_date", "left")
+            .where(F.col("total_rows") > F.zeroifnull("seen_rows")),
+            new=_days_where(F.isnull("seen_rows")),
+            grown=_days_where(F.isnotnull("seen_rows")),
         )
-        if measured["altered"]:
-            raise IntegrityError(f"{measured['altered']} has other rows than when it was decided")
-        if not measured["new"]:
+        if not days["new"] and not days["grown"]:
             return False
-
-        days = Lookup(judged, measured["size"]).where(F.isnull("decided_rows"))
-        dated = raw.withColumn("load_date", day_of("loaded_at"))
-        released, held = (
-            days.where(F.col("status") == status).join_to(dated, ["load_date"], "left_semi")
-            for status in ("released", "held")
+        judged, verdicts = runtime.measured_checkpoint(
+            self._judge(_loaded_on(raw, days["new"])),
+            **{status: _days_where(F.col("status") == status) for status in ("released", "held")},
+        )
+        records = _gate_records(
+            judged,
+            freshness=(F.col("fresh"), f"a pickup within {self.max_age_hours} hours"),
+            quality=(F.col("sound"), f"pass rates of at least {self.min_pass_rate}"),
+        )
+        late = _gate_records(
+            arrivals.where(F.isnotnull("seen_rows")),
+            completeness=(F.lit(False), "rows arrived after the day was decided"),
         )
-        checkpoints = [
-            _checkpoint("freshness", F.col("fresh"), f"a pickup within {self.max_age_hours} hours"),
-            _checkpoint("quality", F.col("sound"), f"pass rates of at least {self.min_pass_rate}"),
-        ]
         with self.store.run("gate") as run:
-            run.write("curated", clean(stage(released, keep=["load_date"])))
-            run.write("held", held)
-            run.write("decisions", days.rows.select(*self.decisions().columns))
-            run.write("audit", _audit_records(days.rows, checkpoints, actor="release_gate"))
+            _write_by_month(run, "curated", _clean_trips(_loaded_on(raw, verdicts["released"])))
+            _write_by_month(run, "held", _loaded_on(raw, verdicts["held"]))
+            if days["grown"]:
+                _write_by_month(run, "late", self._unseen_trips(raw, days["grown"]))
+            run.write("arrivals", arrivals.drop("seen_rows"))
+            run.write("decisions", judged.select(*self.decisions().columns))
+            run.write("audit", records.union(late))
         return True
 
-    def approve(self, days: DataFrame, actor: str, reason: str) -> None:
-        """Release the clean trips of the held days whose ``load_date`` occurs in `days`."""
-        approved = Lookup.computed(self.waiting_days().join(days, "load_date", "left_semi"))
-        rows = approved.join_to(self._ever_held(), ["load_date"], "left_semi")
-        checkpoint = _checkpoint("approval", F.lit(True), reason)
+    def approve(self, approvals: DataFrame) -> bool:
+        """Release each waiting day by the first valid one of its `approvals`.
+
+        An approval is valid if its day was held, it has an actor, and it was decided once all of
+        the day had arrived. Others go to `quarantine`. False if neither changes anything.
+        """
+        complete = self._arrivals().groupBy("load_date").agg(F.min("last_loaded_at").alias("since"))
+        days = Lookup.computed(self.decisions().join(complete, "load_date"))
+        error = first_label(
+            {
+                "unknown_day": F.isnull("status"),
+                "not_held": F.col("status") != "held",
+                "missing_actor": F.isnull("actor"),
+                "premature": F.col("decided_at") < F.col("since"),
+            }
+        )
+        screened = days.join_to(approvals.distinct(), ["load_date"]).withColumn("error", error)
+        refused = screened.where(F.isnotnull("error")).select(*self.quarantine().columns)
+        refused = runtime.checkpoint(refused.subtract(self.quarantine()))
+        first = F.min(F.struct("decided_at", "approval_id", "actor", "reason")).alias("first")
+        releasing, measured = runtime.measured_checkpoint(
+            screened.where(F.isnull("error"))
+            .groupBy("load_date")
+            .agg(first)
+            .join(self._approvals(), "load_date", "left_anti"),
+            days=F.collect_set("load_date"),
+        )
+        if not measured["days"] and refused.isEmpty():
+            return False
+        records = releasing.selectExpr(
+            "load_date",
+            "'approval' AS checkpoint",
+            "true AS passed",
+            "first.reason AS detail",
+            "first.actor",
+            "first.decided_at AS at_ts",
+            "first.approval_id",
+        )
         with self.store.run("approval") as run:
-            run.write("curated", clean(stage(rows, keep=["load_date"])))
-            run.write("audit", _audit_records(approved.rows, [checkpoint], actor))
+            _write_by_month(run, "curated", _clean_trips(self._held(measured["days"])))
+            run.write("audit", records)
+            run.write("quarantine", refused)
+        return True
+
+    def status(self) -> DataFrame:
+        """Per day: whether it is released, approved or held, its stored trips and its approval."""
+        stored = self.curated().groupBy("load_date").count()
+        days = self.decisions().join(stored, "load_date", "left")
+        return days.join(self._approvals(), "load_date", "left").selectExpr(
+            "load_date",
+            "if(passed, 'approved', status) AS status",
+            "total_rows",
+            "zeroifnull(count) AS released_rows",
+            "approval_id",
+            "actor AS approved_by",
+            "at_ts AS approved_at",
+            "detail AS approval_reason",
+        )
 
     def decisions(self) -> DataFrame:
         """What the gate measured and decided, one row per day."""
@@ -87,21 +149,46 @@ class ReleaseGate:
 
     def curated(self) -> DataFrame:
         """The clean trips of all released and approved days."""
-        return self.store.appended("curated", f"{CLEAN_TRIPS.ddl}, load_date date")
+        return self._stored("curated", _TRIPS)
+
+    def late_trips(self) -> DataFrame:
+        """The clean trips that arrived after their day was decided. They are never released."""
+        return self._stored("late", _TRIPS)
+
+    def quarantine(self) -> DataFrame:
+        """The invalid approvals, with their ``error``."""
+        return self.store.appended("quarantine", f"{RELEASE_APPROVALS.ddl}, error string")
 
     def waiting_days(self) -> DataFrame:
         """The decisions on the held days that nobody has approved yet."""
-        approvals = self.audit().where(F.col("checkpoint") == "approval")
         held = self.decisions().where(F.col("status") == "held")
-        return held.join(approvals, "load_date", "left_anti")
+        return held.join(self._approvals(), "load_date", "left_anti")
 
     def waiting_rows(self) -> DataFrame:
         """The raw rows of the `waiting_days`."""
-        waiting = Lookup.computed(self.waiting_days())
-        return waiting.join_to(self._ever_held(), ["load_date"], "left_semi")
+        return self._held(self.waiting_days().agg(F.collect_set("load_date")).first()[0])
+
+    def _approvals(self) -> DataFrame:
+        return self.audit().where(F.col("checkpoint") == "approval")
+
+    def _arrivals(self) -> DataFrame:
+        return self.store.appended("arrivals", _ARRIVALS)
+
+    def _held(self, days: list[date]) -> DataFrame:
+        return self._stored("held", f"{RAW_TRIPS.ddl}, load_date date", days)
+
+    def _stored(self, table: str, ddl: str, days: list[date] | None = None) -> DataFrame:
+        rows = self.store.appended(table, f"{ddl}, load_month date")
+        if days is not None:
+            months = list({day.replace(day=1) for day in days})
+            rows = rows.where(F.col("load_month").isin(months) & F.col("load_date").isin(days))
+        return rows.drop("load_month")
 
-    def _ever_held(self) -> DataFrame:
-        return self.store.appended("held", f"{RAW_TRIPS.ddl}, load_date date")
+    def _unseen_trips(self, raw: DataFrame, days: list[date]) -> DataFrame:
+        known = _clean_trips(self._held(days))
+        for table in ("curated", "late"):
+            known = known.unionByName(self._stored(table, _TRIPS, days))
+        return _clean_trips(_loaded_on(raw, days)).exceptAll(known)
 
     def _judge(self, raw: DataFrame) -> DataFrame:
         is_recent = hours_between("pickup_ts", "loaded_at").between(0, self.max_age_hours)
@@ -126,10 +213,32 @@ class ReleaseGate:
         )
 
 
-def _checkpoint(name: str, passed: Column, detail: str) -> dict[str, Column]:
-    return {"checkpoint": F.lit(name), "passed": passed, "detail": F.lit(detail)}
+def _days_where(condition: Column) -> Column:
+    return F.collect_set(F.when(condition, F.col("load_date")))
+
+
+def _loaded_on(raw: DataFrame, days: list[date]) -> DataFrame:
+    """The rows of `days`, with their ``load_date``. The range lets the scan skip other files."""
+    first = datetime.combine(min(days, default=date.max), time.min)
+    last = datetime.combine(max(days, default=date.max), time.max)
+    in_range = raw.where(F.col("loaded_at").between(time_literal(first), time_literal(last)))
+    dated = in_range.withColumn("load_date", day_of("loaded_at"))
+    return dated.where(F.col("load_date").isin(days))
+
+
+def _clean_trips(rows: DataFrame) -> DataFrame:
+    return clean(stage(rows, keep=["load_date"]))
+
+
+def _write_by_month(run: Run, table: str, rows: DataFrame) -> None:
+    run.write(table, rows.withColumn("load_month", month_of("load_date")), ["load_month"])
 
 
-def _audit_records(days: DataFrame, checkpoints: list[dict[str, Column]], actor: str) -> DataFrame:
-    stamp = [F.lit(actor).alias("actor"), time_literal(utc_now()).alias("at_ts")]
-    return days.select("load_date", fan_out(checkpoints), *stamp)
+def _gate_records(days: DataFrame, **checkpoints: tuple[Column, str]) -> DataFrame:
+    """An audit record per day and checkpoint, each given as whether it passed and its detail."""
+    records = (
+        {"checkpoint": F.lit(name), "passed": passed, "detail": F.lit(detail)}
+        for name, (passed, detail) in checkpoints.items()
+    )
+    stamp = [F.lit("release_gate").alias("actor"), time_literal(utc_now()).alias("at_ts")]
+    return days.select("load_date", fan_out(records), *stamp)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbstone.operators.rules import all_hold
 from curbstone.plans.golden.resolution import zone_names
+from curbstone.plans.reports.counted_zones import CountedZones
 from curbstone.plans.trips.layers import (
     CLEAN_TRIPS,
     CLEANING_RULES,
@@ -39,5 +40,8 @@ def step_report(spark: SparkSession) -> DataFrame:
         "clean": all_hold(CLEANING_RULES),
     }
     counts = (F.count_if(condition).alias(step) for step, condition in conditions.items())
-    staged = spark.table(STAGED_TRIPS.name).agg(*counts).unpivot([], None, "step", "row_count")
-    return staged.union(spark.table(ENRICHED_TRIPS.name).select(F.lit("enriched"), F.count("*")))
+    # Counting each trip's matches gives the enriched size in the same scan, without enriching.
+    enriched = F.zeroifnull(F.sum(F.when(conditions["clean"], F.col("copies")))).alias("enriched")
+    zones = CountedZones(spark.table(ZONE_CROSSWALK.name), spark.table(GOLDEN_ZONES.name))
+    staged = zones.join_both(spark.table(STAGED_TRIPS.name), [], spark.table(RAW_TRIPS.name))
+    return staged.agg(*counts, enriched).unpivot([], None, "step", "row_count")

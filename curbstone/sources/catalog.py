@@ -36,10 +36,20 @@ def publish_parts(
         "USING parquet PARTITIONED BY (run) LOCATION :path",
         {"name": name, "path": path},
     )
-    for run_id, folder in parts.items():
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION (run = :run) LOCATION :path",
-            {"name": name, "run": run_id, "path": folder},
-        )
-    spark.catalog.refreshTable(name)
+    point_partitions(spark, name, "run", parts)
     return spark.table(name)
+
+
+def point_partitions(spark: SparkSession, name: str, column: str, parts: Mapping[str, str]) -> None:
+    """Make the partitions of the table `name` read `parts`, which maps their values to folders."""
+    partition = f"PARTITION ({column} = :value)"
+    for value, folder in parts.items():
+        arguments = {"name": name, "value": value, "path": folder}
+        for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change} LOCATION :path", arguments)
+    spark.catalog.refreshTable(name)
+
+
+def quoted(name: str) -> str:
+    """A dotted catalog name as SQL text, for stored definitions, which take no parameters."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))

@@ -26,12 +26,15 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], ddl: str) -> DataF
     return _reader(spark, ddl).option("mode", "FAILFAST").csv(paths)
 
 
-def read_csv_leniently(spark: SparkSession, paths: str | Sequence[str], ddl: str) -> DataFrame:
+def read_csv_leniently(
+    spark: SparkSession, paths: str | Sequence[str], ddl: str, line_breaks: bool = True
+) -> DataFrame:
     """Like `read_csv`, but a record that does not fit has its text in ``malformed_record``.
 
-    Every record also has its ``source_file``.
+    Every record also has its ``source_file``. Only if fields hold no `line_breaks` can several
+    tasks share one large file.
     """
-    reader = _reader(spark, f"{ddl}, malformed_record string")
+    reader = _reader(spark, f"{ddl}, malformed_record string").option("multiLine", line_breaks)
     records = reader.option("columnNameOfCorruptRecord", "malformed_record").csv(paths)
     return records.withColumn("source_file", F.col("_metadata.file_path"))
 

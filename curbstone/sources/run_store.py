@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from curbstone.errors import IntegrityError
 from curbstone.runtime import scratch_folder
-from curbstone.sources.files import create_marker, list_names, qualified
+from curbstone.sources.files import create_marker, list_names, move_into_place, qualified
 from curbstone.sources.tables import no_rows
 
 
@@ -80,6 +80,29 @@ class RunStore:
         with self.run(table) as run:
             return run.write(table, rows)
 
+    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` all that any Parquet reader finds in ``<folder>/<table>``; read them back.
+
+        They are written aside first and then change places with the earlier state, which stays
+        available below ``_earlier``.
+        """
+        with self.run(table) as run:
+            run.write(f"_incoming/{table}", rows, partition_by)
+            path = f"{self.folder}/{table}"
+            if table in list_names(self.spark, self.folder):
+                move_into_place(self.spark, path, f"{self.folder}/_earlier/{table}", run.run_id)
+            move_into_place(self.spark, run.path(f"_incoming/{table}"), self.folder, table)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def latest_partitions(self, table: str) -> dict[str, str]:
+        """For a table whose runs replace single partitions: each one's value and newest folder."""
+        return {
+            name.partition("=")[2]: f"{run.path(table)}/{name}"
+            for run in self.runs(table)
+            for name in list_names(self.spark, run.path(table))
+            if "=" in name
+        }
+
     def latest(self, table: str, schema: StructType | str) -> DataFrame:
         """Read a table that each run replaces. It is empty before the first one."""
         return self._read(table, self.runs(table)[-1:], schema)

@@ -38,6 +38,7 @@ EXPECTED = {
     trips.run_trip_workflow: trips_sql.WORKFLOW_STEPS,
     trips.curate_trips_incremental: trips_sql.INCREMENTAL_DAILY_SUMMARY,
     trips.governed_release_gate: trips_sql.RELEASE_DECISIONS,
+    trips.release_held_days: trips_sql.RELEASE_STATUS,
     trips.restate_curated_trips: trips_sql.RESTATED_TRIPS,
     quality.trip_pass_rates: quality_sql.PASS_RATES,
     quality.time_order_pass_rate: quality_sql.TIME_ORDER_PASS_RATE,

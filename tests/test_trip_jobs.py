@@ -6,12 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from curbstone.errors import IntegrityError, SchemaError
-from curbstone.plans.trips import ingest, layers, queries, sql
+from curbstone.errors import SchemaError
+from curbstone.plans.trips import deployment, ingest, layers, queries, sql
 from curbstone.plans.trips.incremental import IncrementalTrips
 from curbstone.plans.trips.layers import CLEAN_TRIPS, ENRICHED_TRIPS
 from curbstone.plans.trips.release import ReleaseGate
-from curbstone.sources.tables import RAW_TRIPS
+from curbstone.sources.tables import RAW_TRIPS, RELEASE_APPROVALS
 from tests.support import assert_matches_sql, frame, plan_of, rows_of, stopping_after, trip
 
 FEBRUARY, MARCH = datetime(2024, 2, 1), datetime(2024, 3, 1)
@@ -41,11 +41,42 @@ def test_enrichment_pushes_limits_down_parses_once_and_shuffles_nothing(spark, s
     assert "hashpartitioning" not in plan and "Python" not in plan
 
 
-def test_curating_again_replaces_the_output(spark, sample, awkward, store):
-    queries.curate_trips(spark, awkward, store.folder)
-    queries.curate_trips(spark, sample, store.folder)
-    stored = store.latest(ENRICHED_TRIPS.name, ENRICHED_TRIPS.schema)
-    assert_matches_sql(stored, sample, sql.ENRICHED_TRIPS)
+def test_a_filter_reaches_the_scan_through_salted_joins(spark, sample, tiny_limits):
+    plan = plan_of(queries.enrich_trips(spark, sample).where("vendorid = 2"))
+    assert "SortMergeJoin" in plan and "EqualTo(vendorid,2)" in plan
+
+
+def test_after_a_rerun_plain_readers_find_only_its_output(spark, sample, awkward, store):
+    for data_dir in (awkward, sample):
+        queries.curate_trips(spark, data_dir, store.folder)
+    with stopping_after(f"_incoming/{ENRICHED_TRIPS.name}"):
+        queries.curate_trips(spark, awkward, store.folder)
+    stored = spark.read.parquet(f"{store.folder}/{ENRICHED_TRIPS.name}")
+    assert stored.where("pickup_month != trunc(pickup_ts, 'month')").isEmpty()
+    assert_matches_sql(stored.drop("pickup_month"), sample, sql.ENRICHED_TRIPS)
+
+    for data_dir in (awkward, sample):
+        queries.run_trip_workflow(spark, data_dir, store.folder)
+    report = spark.read.parquet(f"{store.folder}/step_report")
+    assert_matches_sql(report, sample, sql.WORKFLOW_STEPS)
+
+
+def test_deployed_views_follow_their_tables_in_other_sessions(spark):
+    spark.sql("CREATE SCHEMA landed")
+    for table in deployment.INPUTS:
+        spark.sql(f"CREATE TABLE landed.{table.name} ({table.ddl}) USING parquet")
+    assert queries.publish_trip_layers(spark, "catalog:landed", curated="shown").isEmpty()
+
+    def pickup_zones():
+        return rows_of(spark.newSession().table("shown.enriched_trips"), "pickup_zone")
+
+    frame(spark, RAW_TRIPS.ddl, [trip()]).write.insertInto("landed.raw_trips")
+    assert pickup_zones() == [(None,)]
+    spark.sql("INSERT INTO landed.zone_crosswalk VALUES (1, 10, true)")
+    spark.sql("INSERT INTO landed.golden_zones VALUES (10, 'Elm', 'East', true)")
+    assert pickup_zones() == [("Elm",)]
+    queries.publish_trip_layers(spark, "catalog:landed", curated="shown")
+    assert rows_of(queries.enrich_trips(spark, "catalog:landed"), "pickup_zone") == pickup_zones()
 
 
 def test_the_workflow_leaves_views_for_sql_users(spark, sample):
@@ -66,6 +97,17 @@ def test_incremental_runs_survive_stops_repeats_and_overlaps(spark, sample, stor
     assert_matches_sql(table.read().select(*CLEAN_TRIPS.schema.names), sample, sql.CLEAN_TRIPS)
 
 
+def test_rows_that_share_an_arrival_time_with_stored_ones_are_added(spark, store):
+    table, rows = IncrementalTrips(store), []
+    for more in (trip(), trip(vendorid=2), trip(vendorid=None), trip(), trip(trip_distance=2.0)):
+        rows.append(more)
+        raw = frame(spark, RAW_TRIPS.ddl, rows)
+        assert table.load(raw)
+    assert not table.load(raw)
+    expected = layers.clean(layers.stage(raw))
+    assert rows_of(table.read(), *expected.columns) == rows_of(expected)
+
+
 def test_restating_keeps_every_trip_and_is_repeatable(spark, sample, store):
     with stopping_after(ENRICHED_TRIPS.name, times=2):
         queries.restate_curated_trips(spark, sample, store.folder)
@@ -111,21 +153,40 @@ class TestReleaseGate:
         gate.submit(raw)
         assert gate.curated().count() == 40
 
-    def test_approval_releases_a_held_day_once(self, spark, raw, store):
+    def test_the_first_valid_approval_releases_a_held_day_once(self, spark, raw, store):
+        def approval(approval_id, day, actor, hour):
+            return approval_id, date(2024, 1, day), actor, "checked", datetime(2024, 1, day, hour)
+
+        valid = [approval(1, 7, "bo", 3), approval(2, 7, "", 2), approval(2, 7, "", 2)]
+        invalid = {
+            "not_held": approval(3, 6, "ann", 3),
+            "unknown_day": approval(4, 8, "ann", 3),
+            "missing_actor": approval(5, 9, None, 3),
+            "premature": approval(6, 9, "ann", 1),
+        }
+        approvals = frame(spark, RELEASE_APPROVALS.ddl, [*valid, *invalid.values()])
         gate = ReleaseGate(store)
         gate.submit(raw)
-        days = frame(spark, "load_date date", [(date(2024, 1, 6),), (date(2024, 1, 7),)])
-        for _ in range(2):
-            gate.approve(days, "ann", "meter fault confirmed")
-        assert (gate.curated().count(), gate.waiting_rows().count()) == (37, 3)
-        approvals = gate.audit().where("checkpoint = 'approval'")
-        assert rows_of(approvals, "load_date", "actor") == [(date(2024, 1, 7), "ann")]
-
-    def test_rows_added_to_a_decided_day_are_not_silently_lost(self, raw, store):
-        gate = ReleaseGate(store)
-        gate.submit(raw)
-        with pytest.raises(IntegrityError, match="2024-01-06"):
-            gate.submit(raw.union(raw))
+        with stopping_after("audit"):
+            gate.approve(approvals)
+        assert gate.approve(approvals) and not gate.approve(approvals)
+
+        assert rows_of(gate.status(), "status", "released_rows", "approval_id", "approved_by") == [
+            ("approved", 18, 2, ""),
+            ("held", 0, None, None),
+            ("released", 19, None, None),
+        ]
+        assert gate.waiting_rows().count() == 3
+        errors = dict(rows_of(gate.quarantine(), "error", "approval_id"))
+        assert errors == {error: row[0] for error, row in invalid.items()}
+
+    def test_late_rows_are_set_aside_and_block_no_other_day(self, raw, store):
+        gate, earlier = ReleaseGate(store), raw.where("loaded_at < '2024-01-08'")
+        gate.submit(earlier)
+        assert gate.submit(raw.union(earlier)) and not gate.submit(raw.union(earlier))
+        assert (gate.decisions().count(), gate.curated().count()) == (3, 19)
+        assert gate.late_trips().count() == 19 + 18
+        assert gate.audit().where("checkpoint = 'completeness'").count() == 2
 
 
 class TestIngest:
