@@ -1,10 +1,11 @@
-"""Replay of upserts and rollbacks for the records whose requests include a rollback.
-
-Upserts alone can be numbered by window functions. A rollback cannot: whether its target exists,
-and what it holds, depends on the outcome of every earlier request, and decides in turn whether
-the next upsert changes anything. So Spark sorts a narrow form of such records' requests, and
-tasks walk through them. A record with very many requests is replayed in slices of bounded size,
-one Spark job per slice, and each slice is handed only the earlier versions that it names.
+"""Replay of the records that may roll back to a version opened in the same batch.
+
+Upserts, and rollbacks to stored versions, can be numbered by window functions. These rollbacks
+cannot: whether the target exists, and what it holds, depends on the outcome of every earlier
+request, and decides in turn whether the next upsert changes anything. So Spark sorts a narrow form
+of such records' requests, and tasks walk through them. A record with very many requests is
+replayed in slices of bounded size, one Spark job per slice, and each slice is handed only the
+earlier versions that it names.
 """
 
 from collections.abc import Iterator

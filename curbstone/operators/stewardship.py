@@ -76,11 +76,13 @@ def screen(requests: DataFrame, history: DataFrame, dimension: Dimension) -> Dat
     return address(requests, history, dimension).select(*requests.columns, error)
 
 
-def number_upserts(upserts: DataFrame, dimension: Dimension) -> DataFrame:
+def number_upserts(
+    upserts: DataFrame, dimension: Dimension, forced: Column | None = None
+) -> DataFrame:
     """Track the changes of valid upserts, given ``current_version`` and ``current_content``."""
-    stored = F.col("current_content")
+    stored, version = F.col("current_content"), F.col("current_version")
     equals_stored = stored.isNotNull() & (dimension.comparable() == dimension.comparable(stored))
-    return track_changes(upserts, dimension, REQUEST_ORDER, F.col("current_version"), equals_stored)
+    return track_changes(upserts, dimension, REQUEST_ORDER, version, equals_stored, forced)
 
 
 def decide(requests: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -102,9 +104,9 @@ def decide(requests: DataFrame, history: DataFrame, dimension: Dimension) -> Dat
             F.coalesce(f"named_{dimension.key}", dimension.key).alias("record"),
             first_label(errors).alias("error"),
         ),
-        rollbacks=F.count_if(is_write & _is(ROLLBACK)),
+        reaching_ahead=F.count_if(is_write & _versions_ahead().isNotNull()),
     )
-    number = _number_with_rollbacks if counts["rollbacks"] else _number_in_parallel
+    number = _number_partly_in_order if counts["reaching_ahead"] else _number_in_parallel
     numbered = _stack(
         number(screened.where(is_write), dimension),
         screened.where(~is_write).withColumn("version", F.col("named_version")),
@@ -225,23 +227,41 @@ def _verdict() -> list[Column]:
     return [outcome.alias("outcome"), error.alias("error")]
 
 
-def _number_in_parallel(upserts: DataFrame, dimension: Dimension) -> DataFrame:
-    content = dimension.content().alias("content")
-    return number_upserts(upserts, dimension).select(*upserts.columns, "opens", "version", content)
+def _versions_ahead() -> Column:
+    """For a rollback to a version that is not stored yet: how many must be opened to reach it."""
+    ahead = F.col("target_version").cast("bigint") - F.zeroifnull("current_version")
+    return F.when(_is(ROLLBACK) & (ahead > 0), ahead)
 
 
-def _number_with_rollbacks(writes: DataFrame, dimension: Dimension) -> DataFrame:
-    """Replay the records that have a rollback in order, and number all others in parallel."""
+def _number_in_parallel(writes: DataFrame, dimension: Dimension) -> DataFrame:
+    """Number writes none of which rolls back to a version that another opens.
+
+    A rollback is then an upsert of its target's stored content that always opens a version, or has
+    no effect if there is no such target.
+    """
+    restores = _is(ROLLBACK)
+    wanted = F.when(restores, F.col("named_content")).otherwise(dimension.content())
+    as_upserts = writes.select("*", F.struct("*").alias("_request")).withColumns(
+        {name: wanted[name] for name in dimension.attributes}
+    )
+    numbered = number_upserts(as_upserts, dimension, F.when(restores, F.isnotnull("named_version")))
+    return numbered.select("_request.*", "opens", "version", dimension.content().alias("content"))
+
+
+def _number_partly_in_order(writes: DataFrame, dimension: Dimension) -> DataFrame:
+    """Replay in order only the records that may roll back to a version of this very batch."""
     on = [dimension.key]
-    with_rollback = Lookup.computed(
+    dependent = Lookup.computed(
         writes.groupBy(*on)
-        .agg(F.count("*").alias("_requests"), F.bool_or(_is(ROLLBACK)).alias("_has_rollback"))
-        .where("_has_rollback")
+        .agg(F.count("*").alias("_requests"), F.min(_versions_ahead()).alias("_nearest"))
+        .where("_nearest < _requests")
     )
-    longest = with_rollback.rows.agg(F.max("_requests")).first()[0]
-    in_order = with_rollback.join_to(writes, on, "left_semi").withColumn("restores", _is(ROLLBACK))
+    if dependent.is_empty:
+        return _number_in_parallel(writes, dimension)
+    longest = dependent.rows.agg(F.max("_requests")).first()[0]
+    in_order = dependent.join_to(writes, on, "left_semi").withColumn("restores", _is(ROLLBACK))
     replayed = writes.join(replay_in_order(in_order, dimension, longest), "request_id")
-    others = _number_in_parallel(with_rollback.join_to(writes, on, "left_anti"), dimension)
+    others = _number_in_parallel(dependent.join_to(writes, on, "left_anti"), dimension)
     return replayed.unionByName(others)
 
 

@@ -59,11 +59,13 @@ def track_changes(
     order: Sequence[str],
     stored_version: Column | None = None,
     equals_stored: Column | None = None,
+    forced: Column | None = None,
 ) -> DataFrame:
     """Work out which rows of a timeline make a new version, as if they were applied one by one.
 
     `order` starts with the column that holds a row's time. If keys have a version already,
     `stored_version` is its number and `equals_stored` says whether a row has its attributes.
+    Where `forced` is true a row makes a version whatever it holds; where false, it has no effect.
     The result has these further columns:
 
     - ``opens``: whether the row makes a new version;
@@ -75,6 +77,8 @@ def track_changes(
     if stored_version is None:
         stored_version, equals_stored = F.lit(0), F.lit(False)
     opens = ~F.coalesce(seen == F.col("_last_seen"), equals_stored, F.lit(False))
+    if forced is not None:
+        opens, seen = F.coalesce(forced, opens), F.when(F.coalesce(forced, F.lit(True)), seen)
     tracked = with_running(
         rows,
         [dimension.key],
