@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbstone.functions.times import UTC_NOW_SQL
 from curbstone.operators.periods import END, START, Periods
 from curbstone.plans.zones import LOCATION, ZONES
+from curbstone.sources.catalog import quoted
 
 ANSWER_COLUMNS = (
     LOCATION,
@@ -31,13 +32,17 @@ def answer(lookups: DataFrame, history: DataFrame, now: datetime) -> DataFrame:
 
 
 def register_history_function(spark: SparkSession, table: str, name: str = "zone_history") -> None:
-    """Let SQL users put one question to `table`: ``SELECT * FROM zone_history(7, start, end)``."""
+    """Let SQL users put one question to `table`: ``SELECT * FROM zone_history(7, start, end)``.
+
+    A `name` with a namespace is stored in the catalog. Any other lasts as long as the session.
+    """
+    lifetime = "" if "." in name else "TEMPORARY"
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+        CREATE OR REPLACE {lifetime} FUNCTION {quoted(name)}(
             location_id BIGINT, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ
         ) RETURNS TABLE
-        RETURN SELECT {", ".join(ANSWER_COLUMNS)} FROM {table}
+        RETURN SELECT {", ".join(ANSWER_COLUMNS)} FROM {quoted(table)}
         WHERE {LOCATION} = location_id AND end_ts > {START}
             AND start_ts <= ifnull({END}, {UTC_NOW_SQL})
         ORDER BY version

@@ -1,39 +1,59 @@
 """The master-data namespace: the history and the audit log as catalog tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone import runtime
 from curbstone.errors import IntegrityError
 from curbstone.functions.times import UTC_NOW_SQL
 from curbstone.operators.integrity import missing_required, null_counts, repeated_keys
-from curbstone.plans.zones import REQUIRED_COLUMNS
-from curbstone.sources.files import qualified
+from curbstone.plans.history.lookups import register_history_function
+from curbstone.plans.stewardship.table import GovernedHistory, bucket_of
+from curbstone.plans.zones import LOCATION, REQUIRED_COLUMNS
+from curbstone.sources.catalog import point_partitions
+from curbstone.sources.files import list_names, qualified
+from curbstone.sources.run_store import RunStore
 from curbstone.sources.tables import VERSION_AUDIT, ZONE_VERSIONS, Table, find_fields
 
 
 @dataclass(frozen=True)
 class MasterTable:
-    """A catalog table with a unique `id_column`, and SQL `defaults` for columns left out."""
+    """A catalog table with a unique `id_column`, and SQL `defaults` for columns left out.
+
+    It is partitioned by one more column, `partition`, which loads fill with `partition_value`.
+    """
 
     table: Table
     id_column: str
     defaults: Mapping[str, str]
+    partition: str
+    partition_type: str
+    partition_value: Callable[[], Column]
+
+    def name(self, namespace: str) -> str:
+        """The name by which SQL users read the table."""
+        return f"{namespace}.{self.table.name}"
 
     def create(self, spark: SparkSession, namespace: str, folder: str) -> None:
         """Create the table below `folder`, unless it exists. Files that lie there already stay."""
+        name, location = self.name(namespace), f"{folder}/{self.table.name}"
+        if spark.catalog.tableExists(name):
+            return
         columns = ", ".join(
             f"{field.name} {field.dataType.simpleString()} "
             f"DEFAULT {self.defaults.get(field.name, 'NULL')}"
             for field in self.table.schema
         )
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION :dir",
-            {"name": self._name(namespace), "dir": f"{folder}/{self.table.name}"},
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet "
+            f"PARTITIONED BY ({self.partition} {self.partition_type}) LOCATION :dir",
+            {"name": name, "dir": location},
         )
+        if list_names(spark, location):
+            spark.catalog.recoverPartitions(name)
 
     def load(self, rows: DataFrame, namespace: str) -> None:
         """Add `rows`, with one write time for all defaults and a new UUID for each missing id.
@@ -56,15 +76,16 @@ class MasterTable:
         all_ids = stored_ids.union(rows.select(self.id_column))
         if repeated := repeated_keys(all_ids, self.id_column).first():
             raise IntegrityError(f"{self.id_column} {repeated[self.id_column]} is repeated")
+        placed = rows.withColumn(self.partition, self.partition_value())
         rows.sparkSession.sql(
             "INSERT INTO IDENTIFIER(:name) BY NAME SELECT * FROM {rows}",
-            {"name": self._name(namespace)},
-            rows=rows,
+            {"name": self.name(namespace)},
+            rows=placed.hint("rebalance", self.partition),
         )
 
     def read(self, spark: SparkSession, namespace: str) -> DataFrame:
         """The stored rows."""
-        return spark.table(self._name(namespace))
+        return spark.table(self.name(namespace)).drop(self.partition)
 
     def describe(self, spark: SparkSession, namespace: str) -> DataFrame:
         """One row per stored column: whether it is required, and its numbers of rows and nulls."""
@@ -77,9 +98,6 @@ class MasterTable:
             F.col("null_rows").alias("null_count"),
         )
 
-    def _name(self, namespace: str) -> str:
-        return f"{namespace}.{self.table.name}"
-
 
 HISTORY_TABLE = MasterTable(
     ZONE_VERSIONS,
@@ -90,8 +108,13 @@ HISTORY_TABLE = MasterTable(
         "created_at": UTC_NOW_SQL,
         "updated_at": UTC_NOW_SQL,
     },
+    "bucket",
+    "int",
+    lambda: bucket_of(LOCATION),
+)
+AUDIT_TABLE = MasterTable(
+    VERSION_AUDIT, "audit_id", {"at_ts": UTC_NOW_SQL}, "run", "string", lambda: F.lit("load")
 )
-AUDIT_TABLE = MasterTable(VERSION_AUDIT, "audit_id", {"at_ts": UTC_NOW_SQL})
 MASTER_TABLES = (HISTORY_TABLE, AUDIT_TABLE)
 
 
@@ -104,3 +127,53 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     )
     for table in MASTER_TABLES:
         table.create(spark, namespace, folder)
+
+
+class MasterData(GovernedHistory):
+    """Stewardship on the named tables of `namespace`, whose files lie in `store`.
+
+    A run reads the named history table. Once it is complete, the partitions of both tables are
+    pointed at its files. Opening the namespace does that again, and so finishes what a stop left.
+    """
+
+    def __init__(self, store: RunStore, namespace: str):
+        super().__init__(store)
+        self.namespace = namespace
+        create_namespace(store.spark, namespace, store.folder)
+        self._point_tables_at_runs()
+
+    def adopt(self, history: DataFrame, audit: DataFrame | None = None) -> bool:
+        """Load the distinct rows into those of the two tables that are empty. False if none is."""
+        loads = [
+            (table, rows)
+            for table, rows in zip(MASTER_TABLES, (history, audit), strict=True)
+            if rows is not None and table.read(self.store.spark, self.namespace).isEmpty()
+        ]
+        for table, rows in loads:
+            table.load(rows.distinct(), self.namespace)
+        return bool(loads)
+
+    def apply(self, requests: DataFrame, strict: bool = False) -> bool:
+        """Like `GovernedHistory.apply`, and show the outcome in the named tables."""
+        applied = super().apply(requests, strict)
+        self._point_tables_at_runs()
+        return applied
+
+    def audit(self) -> DataFrame:
+        """The named audit table."""
+        return AUDIT_TABLE.read(self.store.spark, self.namespace)
+
+    def publish_lookup(self) -> None:
+        """Store ``zone_history(location, start, end)``, for all who ``USE`` the namespace."""
+        table = HISTORY_TABLE.name(self.namespace)
+        register_history_function(self.store.spark, table, f"{self.namespace}.zone_history")
+
+    def _partitioned(self) -> DataFrame:
+        return self.store.spark.table(HISTORY_TABLE.name(self.namespace))
+
+    def _point_tables_at_runs(self) -> None:
+        # The log comes first, so that no reader ever sees a change that it lacks.
+        entries = {run.run_id: run.path("audit") for run in self.store.runs("audit")}
+        versions = self.store.latest_partitions("history")
+        for table, parts in ((AUDIT_TABLE, entries), (HISTORY_TABLE, versions)):
+            point_partitions(self.store.spark, table.name(self.namespace), table.partition, parts)

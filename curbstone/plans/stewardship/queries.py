@@ -1,19 +1,17 @@
 """Checking, previewing and applying stewards' requests."""
 
-import uuid
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone import runtime
+from curbstone.functions.times import time_literal
 from curbstone.operators import stewardship
 from curbstone.operators.stewardship import APPROVE, ROLLBACK, UPSERT
-from curbstone.plans.stewardship.master_tables import (
-    AUDIT_TABLE,
-    HISTORY_TABLE,
-    MASTER_TABLES,
-    create_namespace,
-)
+from curbstone.plans.stewardship.master_tables import AUDIT_TABLE, HISTORY_TABLE, MasterData
 from curbstone.plans.stewardship.table import GovernedHistory
 from curbstone.plans.zones import LOCATION, ZONES
 from curbstone.sources.run_store import RunStore
@@ -98,8 +96,7 @@ def load_master_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Put the history and the audit log into catalog tables, and read the history from there."""
-    namespace, _ = _set_up_namespace(spark, data_dir, out_dir, namespace)
-    return HISTORY_TABLE.read(spark, namespace)
+    return _master_data(spark, data_dir, out_dir, namespace, "loaded").read()
 
 
 def create_master_tables(
@@ -109,11 +106,53 @@ def create_master_tables(
 
     The creation runs again after the load, as it would with every later deployment.
     """
-    namespace, folder = _set_up_namespace(spark, data_dir, out_dir, namespace)
-    create_namespace(spark, namespace, folder)
+    loaded = _master_data(spark, data_dir, out_dir, namespace, "created")
+    namespace = MasterData(loaded.store, loaded.namespace).namespace
     return HISTORY_TABLE.describe(spark, namespace).union(AUDIT_TABLE.describe(spark, namespace))
 
 
+def steward_master_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str | None = None,
+    cutoffs: Sequence[datetime] = (datetime(2024, 4, 8),),
+    as_of: datetime = datetime(2024, 4, 15),
+    days: int = 30,
+) -> DataFrame:
+    """Apply the requests to the named master tables, and show what SQL users then find there.
+
+    One run takes the requests before each of `cutoffs`, and a last one all. A new session then asks
+    the history lookup for every location's `days` before `as_of`, and counts its audit entries.
+    """
+    master = _master_data(spark, data_dir, out_dir, namespace, "stewarded")
+    master.publish_lookup()
+    requests = _requests(spark, data_dir)
+    for cutoff in cutoffs:
+        master.apply(requests.where(F.col("requested_at") < time_literal(cutoff)))
+    master.apply(requests)
+
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.shuffle.partitions", runtime.shuffle_partitions(spark))
+    reader.catalog.setCurrentDatabase(master.namespace)
+    return reader.sql(
+        f"""
+        WITH locations AS (
+            SELECT DISTINCT {LOCATION} AS id FROM {ZONE_VERSIONS.name}
+        ), logged AS (
+            SELECT record_bk, count(*) AS entries FROM {VERSION_AUDIT.name}
+            WHERE entity = '{ZONES.entity}' GROUP BY record_bk
+        )
+        SELECT found.*, zeroifnull(entries) AS audit_entries
+        FROM locations
+        LEFT JOIN logged ON record_bk = string(id)
+        JOIN LATERAL zone_history(
+            id, TIMESTAMP_NTZ '{as_of - timedelta(days)}', TIMESTAMP_NTZ '{as_of}'
+        ) found
+        """
+    )
+
+
 def _requests(spark: SparkSession, data_dir: str, action: str | None = None) -> DataFrame:
     requests = ZONE_REQUESTS.read(spark, data_dir)
     return requests.where(F.col("action") == action) if action else requests
@@ -137,14 +176,18 @@ def _preview_upserts(spark: SparkSession, data_dir: str, outcome: str) -> DataFr
     )
 
 
-def _set_up_namespace(
-    spark: SparkSession, data_dir: str, out_dir: str | None, namespace: str | None
-) -> tuple[str, str]:
-    """Create the namespace, by default a new one in a scratch folder, and fill its empty tables."""
-    folder = out_dir or runtime.scratch_folder(spark)
-    namespace = namespace or f"master_data_{uuid.uuid4().hex[:8]}"
-    create_namespace(spark, namespace, folder)
-    for master in MASTER_TABLES:
-        if master.read(spark, namespace).isEmpty():
-            master.load(master.table.read(spark, data_dir).distinct(), namespace)
-    return namespace, folder
+def _master_data(
+    spark: SparkSession, data_dir: str, out_dir: str | None, namespace: str | None, trial: str
+) -> MasterData:
+    """Open the namespace, creating and loading what is missing.
+
+    Its default name follows from `out_dir`, so all jobs on one folder share it. Without a folder
+    it follows from the input and `trial`, so that one job's trial runs do not alter another's.
+    """
+    identity = out_dir.rstrip("/") if out_dir else f"{trial} {data_dir}"
+    namespace = namespace or f"master_data_{sha256(identity.encode()).hexdigest()[:12]}"
+    if spark.catalog.databaseExists(namespace):
+        out_dir = spark.catalog.getDatabase(namespace).locationUri
+    master = MasterData(RunStore(spark, out_dir), namespace)
+    master.adopt(ZONE_VERSIONS.read(spark, data_dir), VERSION_AUDIT.read(spark, data_dir))
+    return master

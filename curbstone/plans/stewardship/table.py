@@ -3,8 +3,9 @@
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbstone import runtime
 from curbstone.errors import RefusedRequestError
@@ -18,17 +19,24 @@ from curbstone.operators.stewardship import (
     decide,
 )
 from curbstone.plans.zones import LOCATION, ZONES
-from curbstone.sources.run_store import RunStore
-from curbstone.sources.tables import VERSION_AUDIT, ZONE_REQUESTS, ZONE_VERSIONS
+from curbstone.sources.run_store import Run, RunStore
+from curbstone.sources.tables import VERSION_AUDIT, ZONE_REQUESTS, ZONE_VERSIONS, no_rows
 
 _DECISIONS = f"{ZONE_REQUESTS.ddl}, outcome string, error string, version int"
+# Part of the stored layout: tables written with another number cannot be continued.
+_BUCKETS = 16
+
+
+def bucket_of(location: str) -> Column:
+    """The partition of the governed table that holds all versions of a location."""
+    return F.pmod(F.xxhash64(F.col(location).cast("bigint")), F.lit(_BUCKETS)).cast("int")
 
 
 class GovernedHistory:
-    """The governed zone table in `store`.
+    """The governed zone table in `store`, partitioned by a hash of the location.
 
-    A run stores the next table, its audit entries and the outcome of every request together. The
-    outcomes are what keeps a request from being applied twice.
+    A run stores the partitions that it changes, its audit entries and the outcome of every request
+    together. The outcomes are what keeps a request from being applied twice.
     """
 
     def __init__(self, store: RunStore):
@@ -39,7 +47,7 @@ class GovernedHistory:
         if self.store.runs("history"):
             return False
         with self.store.run("adopt") as run:
-            run.write("history", history)
+            _write_buckets(run, history)
             if audit is not None:
                 run.write("audit", audit)
         return True
@@ -51,18 +59,24 @@ class GovernedHistory:
         and nothing is stored.
         """
         unseen = requests.distinct().join(self.decisions(), "request_id", "left_anti")
-        unseen, measured = runtime.measured_checkpoint(unseen, requests=F.count("*"))
-        if not measured["requests"]:
+        # An approval names no location, so it may concern any partition.
+        unseen, measured = runtime.measured_checkpoint(
+            unseen,
+            buckets=F.collect_set(bucket_of(LOCATION)),
+            approvals=F.count_if(F.col("action") == APPROVE),
+        )
+        if not measured["buckets"]:
             return False
-        history = self.read()
+        addressed = self.read(None if measured["approvals"] else measured["buckets"])
         with self.store.run("requests") as run:
-            decisions = run.write("decisions", decide(unseen, history, ZONES))
+            changed = F.collect_set(F.when(F.isnull("error"), bucket_of("record")))
+            decisions, observed = runtime.observe(decide(unseen, addressed, ZONES), buckets=changed)
+            decisions = run.write("decisions", decisions)
             refused = decisions.where(F.isnotnull("error")).select(*requests.columns, "error")
             if strict and (first := refused.orderBy("requested_at", "request_id").first()):
                 raise RefusedRequestError(f"{first.error}: {first}")
-            # Sorted files stand in for indexes: a search for one location skips most row groups.
-            history = apply_decisions(history, decisions, ZONES)
-            run.write("history", history.sortWithinPartitions(LOCATION, "version"))
+            history = self.read(observed.get["buckets"])
+            _write_buckets(run, apply_decisions(history, decisions, ZONES))
             entries = audit_entries(decisions, ZONES)
             run.write("audit", entries.sortWithinPartitions("record_bk", "at_ts"))
             run.write("quarantine", refused)
@@ -100,9 +114,12 @@ class GovernedHistory:
         arguments = {LOCATION: location_id, "target_version": target_version}
         self._call(ROLLBACK, arguments, actor, reason, at)
 
-    def read(self) -> DataFrame:
-        """All versions of all locations."""
-        return self.store.latest("history", ZONE_VERSIONS.schema)
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """All versions of all locations, or of those in `buckets`."""
+        stored = self._partitioned()
+        if buckets is not None:
+            stored = stored.where(F.col("bucket").isin(buckets))
+        return stored.select(*ZONE_VERSIONS.schema.names)
 
     def audit(self) -> DataFrame:
         """The audit log. Entries that were adopted have no ``request_id``."""
@@ -116,6 +133,14 @@ class GovernedHistory:
         """The refused requests, with their ``error``."""
         return self.store.appended("quarantine", f"{ZONE_REQUESTS.ddl}, error string")
 
+    def _partitioned(self) -> DataFrame:
+        spark, schema = self.store.spark, StructType.fromDDL(f"{ZONE_VERSIONS.ddl}, bucket int")
+        folders = self.store.latest_partitions("history").values()
+        if not folders:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("basePath", f"{self.store.folder}/history")
+        return reader.parquet(*folders)
+
     def _call(
         self, action: str, arguments: dict, actor: str, reason: str | None, at: datetime | None
     ) -> None:
@@ -123,3 +148,10 @@ class GovernedHistory:
         identity = {"request_id": -(uuid.uuid4().int >> 65), "requested_at": at or utc_now()}
         request = {**identity, "action": action, **arguments, "actor": actor, "reason": reason}
         self.apply(self.store.spark.createDataFrame([request], ZONE_REQUESTS.schema), strict=True)
+
+
+def _write_buckets(run: Run, history: DataFrame) -> None:
+    # Rebalancing gives small partitions one file each, and splits large ones over many tasks.
+    placed = history.withColumn("bucket", bucket_of(LOCATION)).hint("rebalance", "bucket")
+    # Sorted files stand in for indexes: a search for one location skips most row groups.
+    run.write("history", placed.sortWithinPartitions("bucket", LOCATION, "version"), ["bucket"])

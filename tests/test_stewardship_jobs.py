@@ -2,18 +2,22 @@
 
 import json
 import uuid
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
 from curbstone.errors import IntegrityError, RefusedRequestError, SchemaError
 from curbstone.functions.times import utc_now
+from curbstone.operators.stewardship import decide
+from curbstone.plans.history.lookups import ANSWER_COLUMNS
 from curbstone.plans.stewardship import queries
-from curbstone.plans.stewardship.master_tables import HISTORY_TABLE, create_namespace
+from curbstone.plans.stewardship.master_tables import HISTORY_TABLE, MasterData, create_namespace
 from curbstone.plans.stewardship.table import GovernedHistory
+from curbstone.plans.zones import LOCATION, ZONES
 from curbstone.sources.tables import VERSION_AUDIT, ZONE_REQUESTS, ZONE_VERSIONS
 from tests.one_by_one import OneByOne
-from tests.support import assert_same_rows, frame, read_rows, rows_of, stopping_after
+from tests.support import assert_same_rows, frame, plan_of, read_rows, rows_of, stopping_after
 
 
 def model_of(data_dir, action=None, stored=True):
@@ -112,6 +116,47 @@ def test_the_life_of_one_location_through_single_calls(store):
     assert len(store.runs()) == 4
 
 
+def test_rollbacks_to_stored_versions_need_no_python(spark, sample):
+    history = ZONE_VERSIONS.read(spark, sample)
+    requests = ZONE_REQUESTS.read(spark, sample).distinct().join(history, LOCATION, "left_semi")
+    decisions = decide(requests.where("action = 'UPSERT' OR target_version = 1"), history, ZONES)
+    assert "MapInArrow" not in plan_of(decisions)
+    assert not decisions.where("outcome = 'restored'").isEmpty()
+
+
+def test_sql_users_see_the_outcome_of_all_requests(spark, data_dir):
+    model, start, end = model_of(data_dir), datetime(2024, 3, 16), datetime(2024, 4, 15)
+    stored = {row["audit_id"]: row for row in read_rows(data_dir, "version_audit")}.values()
+    entries = Counter((row["entity"], row["record_bk"]) for row in stored)
+    entries.update(tuple(entry[1:3]) for entry in model.audit)
+    expected = [
+        (*map(row.get, ANSWER_COLUMNS), entries[ZONES.entity, str(row[LOCATION])])
+        for row in model.history()
+        if row["effective_from_ts"] < end and (row.get("effective_to_ts") or end) >= start
+    ]
+    assert_same_rows(queries.steward_master_tables(spark, data_dir).collect(), expected)
+    namespaces = spark.catalog.listDatabases()
+    assert_same_rows(queries.steward_master_tables(spark, data_dir).collect(), expected)
+    assert spark.catalog.listDatabases() == namespaces
+
+
+def test_a_call_changes_the_named_tables_and_rewrites_one_partition(spark, sample, store):
+    master = MasterData(store, "stewarded")
+    master.adopt(ZONE_VERSIONS.read(spark, sample))
+    master.publish_lookup()
+    files = set(master.read().inputFiles())
+    master.upsert(-12, "Elm", "East", None, "ann", at=datetime(2024, 2, 1))
+    master.roll_back(-12, 1, "bo", at=datetime(2024, 2, 2))
+    assert len(files - set(master.read().inputFiles())) == 1 < len(files)
+
+    session = spark.newSession()
+    session.sql("USE stewarded")
+    found = session.sql("SELECT * FROM zone_history(-12, '2024-01-01', '2024-03-01')")
+    assert rows_of(found, "version", "rollback_of_version") == [(1, None), (2, 1)]
+    assert rows_of(session.table("stewarded.version_audit"), "actor") == [("ann",), ("bo",)]
+    assert rows_of(MasterData(store, "reopened").read()) == rows_of(master.read())
+
+
 class TestMasterTables:
     GIVEN = """
         sk_zone_id string, zone_bk_location_id bigint, zone_name string, borough string,
