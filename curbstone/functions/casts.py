@@ -2,7 +2,15 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from curbstone.functions.times import parse_time
 
@@ -11,6 +19,7 @@ def convert(source: StructField, target: DataType, strict: bool = False) -> Colu
     """The column `source` as a `target`. An unfit value gives null, or fails the job if `strict`.
 
     Time text must have the exact delivery format, and instants become wall-clock times in UTC.
+    A number with a fraction is no fit integer.
     """
     value = F.col(source.name)
     match source.dataType, target:
@@ -21,6 +30,8 @@ def convert(source: StructField, target: DataType, strict: bool = False) -> Colu
         case TimestampType(), TimestampNTZType():
             epoch = F.lit("1970-01-01").cast(target)
             converted = epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(value)
+        case FractionalType(), IntegralType():
+            converted = F.when(value % 1 == 0, value.try_cast(target))
         case _:
             converted = value.try_cast(target)
     if not strict:

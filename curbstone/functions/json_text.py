@@ -21,10 +21,12 @@ def json_members(text: ColumnOrName, members: str) -> Column:
     declared one is null; declare text members as ``variant`` and unwrap them with `json_string`.
     """
     # Spark's parser ignores whatever follows the first value. Reading the text as the first
-    # element of an array, and looking for the second, exposes such trailing content.
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]'))
-    values = F.from_json(wrapped, f"array<struct<{members}, _end_of_text boolean>>", _STANDARD_JSON)
-    return F.when((F.size(values) == 2) & F.get(values, 1)["_end_of_text"], F.get(values, 0))
+    # element of an array, and looking for the second, exposes such trailing content. The second
+    # holds the text's own hash, which no text can contain.
+    seal = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    values = F.from_json(wrapped, f"array<struct<{members}, _seal string>>", _STANDARD_JSON)
+    return F.when((F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal), F.get(values, 0))
 
 
 def json_string(member: Column) -> Column:

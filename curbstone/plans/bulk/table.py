@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from curbstone import runtime
 from curbstone.functions.columns import first_label
+from curbstone.functions.times import time_literal
 from curbstone.operators.lookup import Lookup
-from curbstone.operators.periods import START
+from curbstone.operators.periods import START, period_columns
 from curbstone.operators.snapshots import (
     close_superseded,
     compare_with_current,
@@ -47,7 +48,23 @@ class BulkHistory:
 
     def bootstrap(self, snapshot: DataFrame) -> bool:
         """Create the table from a first `snapshot`. False if there is a table already."""
-        return not self.exists() and self.refresh(snapshot)
+        if self.exists():
+            return False
+        staged = deliveries.stage(snapshot)
+        times, measured = runtime.measured_checkpoint(
+            staged.select("snapshot_ts").distinct(), snapshots=F.count("*")
+        )
+        if measured["snapshots"] != 1:
+            return self.refresh(snapshot)
+        # With nothing to compare, every usable row is simply its location's first version.
+        period = period_columns(F.col("snapshot_ts"), time_literal(None))
+        versions = usable_rows(staged, ZONES).withColumns({"version": F.lit(1), **period})
+        with self.store.run("bootstrap") as run:
+            run.write("applied", times)
+            run.write("quarantine", deliveries.rejects(staged))
+            added = run.write("added", versions.select(*ZONE_BULK_HISTORY.schema.names))
+            run.write("history", added, partition_by=["is_current"])
+        return True
 
     def refresh(self, snapshots: DataFrame) -> bool:
         """Apply those `snapshots` that no run has applied, in time order. False if there are none.

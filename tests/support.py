@@ -37,6 +37,8 @@ _DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_
 
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {scale}/")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
