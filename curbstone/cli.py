@@ -40,11 +40,12 @@ def jobs_of(module: ModuleType) -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in `argv`."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
+    """Run the command in `argv`, choosing among the jobs of `modules` or else `job_modules`."""
+    modules = modules or job_modules()
+    options = vars(_parser(modules).parse_args(argv))
     if options.pop("command") == "list":
-        print(_job_list())
+        print(_job_list(modules))
         return
     job, result_dir = options.pop("job"), options.pop("save")
     spark = runtime.session_builder(f"curbstone {job.__name__}").getOrCreate()
@@ -58,22 +59,22 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _job_list() -> str:
+def _job_list(modules: Sequence[ModuleType]) -> str:
     lines = []
-    for module in job_modules():
+    for module in modules:
         lines += ["", module.__doc__]
         for name, job in jobs_of(module).items():
             lines.append(f"  {name:<27} {inspect.getdoc(job).splitlines()[0]}")
     return "\n".join(lines[1:])
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbstone")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe all jobs")
     run = commands.add_parser("run", help="run one job")
     jobs = run.add_subparsers(metavar="JOB", required=True)
-    for module in job_modules():
+    for module in modules:
         for name, job in jobs_of(module).items():
             _add_options(jobs.add_parser(name, description=inspect.getdoc(job)), job)
     return parser
