@@ -28,6 +28,7 @@ _BASE = sys.maxunicode + 2
 _BLOCK_CHARS = 2**19
 # With the profile size, this bounds what is collected and sent to the tasks.
 _MAX_LANGUAGES = 1000
+_SHARDS = 32
 
 
 @dataclass(frozen=True)
@@ -54,16 +55,13 @@ class LanguageProfiles:
             "lang string, gram bigint, count bigint",
             row_bytes=lambda batch: byte_lengths(batch["text"]),
         )
-        # For sizes up to 1000, Spark cuts to each task's own top rows before this window's shuffle.
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-        top = (
-            counts.groupBy("lang", "gram")
-            .agg(F.sum("count").alias("count"))
-            .withColumn("rank", rank)
-            .where(F.col("rank") <= size)
-            .groupBy("lang")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"].alias("grams"))
-        )
+        top = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+        # A language is ranked in shards first, so that no task sorts all of its n-grams.
+        for group in (["lang", F.pmod(F.xxhash64("gram"), F.lit(_SHARDS))], ["lang"]):
+            rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("count"), "gram"))
+            top = top.withColumn("rank", rank).where(F.col("rank") <= size)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"]
+        top = top.groupBy("lang").agg(in_order.alias("grams"))
         profiles = dict(top.orderBy("lang").limit(_MAX_LANGUAGES + 1).collect())
         if len(profiles) > _MAX_LANGUAGES:
             raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
