@@ -12,6 +12,8 @@ SIMILARITIES = ("equal", "by_edits", "left_covered", "right_covered", "mutual",
 
 # Shorter words must agree exactly; one edit away from them lie too many other words.
 _MIN_FUZZY_LENGTH = 4
+# A word that more texts have is too weak a reason, on its own, to pair them.
+_LARGE_BLOCK = 32
 
 
 def plain_words(name: ColumnOrName) -> Column:
@@ -24,8 +26,8 @@ def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Each input is one column of `plain_words`. A text pairs with all texts of the other side that
     have its rarest word or, if none has, a word that is one typo away. It also pairs with those
-    that differ from it only in spaces. Frequent words such as "Park" therefore pair nothing up,
-    as long as a text has a rarer one.
+    that differ from it only in spaces. Frequent words such as "Park" therefore pair nothing up.
+    A text with only frequent words goes by its rarest two neighbouring words instead.
     """
     sides = left.select("*", F.lit(True)).union(right.select("*", F.lit(False)))
     texts = sides.toDF("text", "is_left").distinct()
@@ -35,11 +37,20 @@ def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     index = Lookup.computed(texts.withColumn("word", F.explode(words)))
 
     is_whole, is_left = F.col("word").startswith(" "), F.col("is_left")
-    sought = runtime.checkpoint(
-        _words_to_seek(index.rows.where(~is_whole)).unionByName(
-            index.rows.where(is_whole).withColumn("same_word", F.lit(True))
-        )
+    is_crowded = (F.col("uses") > _LARGE_BLOCK) & F.col("text").contains(" ")
+    sought, measured = runtime.measured_checkpoint(
+        _words_to_seek(index.rows.where(~is_whole)), crowded=F.count_if(is_crowded)
     )
+    if measured["crowded"]:
+        crowded = sought.where(is_crowded)
+        blocks = Lookup.computed(crowded.select("word").distinct())
+        members = blocks.join_to(index.rows, ["word"], "left_semi").drop("word").distinct()
+        finer = runtime.checkpoint(members.withColumn("word", F.explode(_neighbouring_words())))
+        refined = _words_to_seek(finer).join(crowded, ["text", "is_left"], "left_semi")
+        sought = runtime.checkpoint(sought.where(~is_crowded).unionByName(refined))
+        index = Lookup.computed(index.rows.unionByName(finer))
+    wholes = index.rows.where(is_whole).withColumn("same_word", F.lit(True))
+    sought = sought.drop("uses").unionByName(wholes)
     other_side = index.select((~is_left).alias("is_left"), "word", F.col("text").alias("found"))
     own, found = F.col("text"), F.col("found")
     pairs = (
@@ -71,13 +82,22 @@ def _words_to_seek(words: DataFrame) -> DataFrame:
         Lookup.computed(rarity)
         .join_to(words, ["word"])
         .groupBy("text", "is_left")
-        .agg(choice["word"].alias("word"), choice["on_both_sides"].alias("same_word"))
+        .agg(choice.alias("choice"))
+        .select("text", "is_left", "choice.word", "choice.uses", "choice.on_both_sides")
+        .withColumnRenamed("on_both_sides", "same_word")
     )
     misspelt = _with_typo_keys(rarest.where("NOT same_word")).drop("word")
     respelt = keyed.select("key", "word").join_to(misspelt, ["key"], "inner").drop("key")
     return rarest.where("same_word").unionByName(respelt.distinct())
 
 
+def _neighbouring_words() -> Column:
+    """Every two adjacent words of ``text`` as one, in alphabetical order."""
+    adjacent = F.regexp_extract_all("text", F.lit("(?<![^ ])(?=([^ ]+ [^ ]+))"))
+    ordered = F.transform(adjacent, lambda two: F.array_join(F.sort_array(F.split(two, " ")), " "))
+    return F.array_distinct(ordered)
+
+
 def _from_both_sides() -> Column:
     return F.min("is_left") != F.max("is_left")
 

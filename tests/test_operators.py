@@ -13,6 +13,7 @@ from curbstone import runtime
 from curbstone.operators import running
 from curbstone.operators.clustering import assign_clusters
 from curbstone.operators.graphs import connected_components, follow_links
+from curbstone.operators.linkage import candidate_pairs
 from curbstone.operators.lookup import Lookup, update_matched
 from curbstone.operators.near_names import near_name_pairs
 from curbstone.operators.periods import END, START, Periods
@@ -238,3 +239,14 @@ def test_long_names_are_paired_wherever_their_edits_lie(spark):
     found = near_name_pairs(frame(spark, "scope int, name string", [(1, name) for name in names]))
     expected = (pair for pair in combinations(names, 2) if edit_distance(*pair) <= 2)
     assert rows_of(found, "name", "other_name") == sorted(expected)
+
+
+def test_names_from_a_small_vocabulary_get_few_candidates_each(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(120)]
+    names = {tuple(rng.sample(words, 3)) for _ in range(4000)}
+    left = frame(spark, "name string", [(" ".join(name),) for name in names])
+    right = frame(spark, "name string", [(" ".join(reversed(name)),) for name in names])
+    pairs = set(rows_of(candidate_pairs(left, right), "left", "right"))
+    assert pairs >= {(" ".join(name), " ".join(reversed(name))) for name in names}
+    assert len(pairs) < 4 * len(names)
