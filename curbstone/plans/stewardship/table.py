@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from curbstone import runtime
 from curbstone.errors import RefusedRequestError
@@ -20,7 +19,7 @@ from curbstone.operators.stewardship import (
 )
 from curbstone.plans.zones import LOCATION, ZONES
 from curbstone.sources.run_store import Run, RunStore
-from curbstone.sources.tables import VERSION_AUDIT, ZONE_REQUESTS, ZONE_VERSIONS, no_rows
+from curbstone.sources.tables import VERSION_AUDIT, ZONE_REQUESTS, ZONE_VERSIONS
 
 _DECISIONS = f"{ZONE_REQUESTS.ddl}, outcome string, error string, version int"
 # Part of the stored layout: tables written with another number cannot be continued.
@@ -134,12 +133,7 @@ class GovernedHistory:
         return self.store.appended("quarantine", f"{ZONE_REQUESTS.ddl}, error string")
 
     def _partitioned(self) -> DataFrame:
-        spark, schema = self.store.spark, StructType.fromDDL(f"{ZONE_VERSIONS.ddl}, bucket int")
-        folders = self.store.latest_partitions("history").values()
-        if not folders:
-            return no_rows(spark, schema)
-        reader = spark.read.schema(schema).option("basePath", f"{self.store.folder}/history")
-        return reader.parquet(*folders)
+        return self.store.partitioned("history", f"{ZONE_VERSIONS.ddl}, bucket int")
 
     def _call(
         self, action: str, arguments: dict, actor: str, reason: str | None, at: datetime | None

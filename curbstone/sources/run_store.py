@@ -105,16 +105,20 @@ class RunStore:
 
     def latest(self, table: str, schema: StructType | str) -> DataFrame:
         """Read a table that each run replaces. It is empty before the first one."""
-        return self._read(table, self.runs(table)[-1:], schema)
+        return self._read(table, [run.path(table) for run in self.runs(table)[-1:]], schema)
 
     def appended(self, table: str, schema: StructType | str) -> DataFrame:
         """Read a table that each run adds to. It is empty before the first one."""
-        return self._read(table, self.runs(table), schema)
+        return self._read(table, [run.path(table) for run in self.runs(table)], schema)
 
-    def _read(self, table: str, runs: list[Run], schema: StructType | str) -> DataFrame:
+    def partitioned(self, table: str, schema: StructType | str) -> DataFrame:
+        """Read the `latest_partitions` of a table. It is empty before the first run."""
+        return self._read(table, list(self.latest_partitions(table).values()), schema)
+
+    def _read(self, table: str, paths: list[str], schema: StructType | str) -> DataFrame:
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        if not runs:
+        if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        return reader.parquet(*(run.path(table) for run in runs)).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbstone import runtime
 from curbstone.functions.numbers import to_money
-from curbstone.functions.times import day_of, hour_of, hours_between, month_of
+from curbstone.functions.times import day_of, hour_of, hours_between
 from curbstone.operators.lookup import Lookup
 from curbstone.operators.rules import pass_rates
 from curbstone.operators.summaries import weighted_sums
@@ -74,18 +74,18 @@ class DailyPassRates(StreamJob):
 class DistinctTrips(StreamJob):
     """Appends each clean trip when it is first seen, however far apart its copies arrive.
 
-    Copies share their pickup time, so a batch reads only the stored months that it has itself.
+    Copies share their pickup time, so a batch reads only the stored days that it has itself.
     """
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        month = month_of("pickup_ts").alias("pickup_month")
-        return clean(stage(stream)).select(*STAGED_TRIPS.schema.names, month)
+        day = day_of("pickup_ts").alias("pickup_date")
+        return clean(stage(stream)).select(*STAGED_TRIPS.schema.names, day)
 
     def store_batch(self, batch: DataFrame, run: Run) -> None:
         pickups = Lookup.computed(batch.select("pickup_ts").distinct())
-        months = pickups.rows.agg(F.collect_set(month_of("pickup_ts"))).first()[0]
-        same_months = self._by_month().where(F.col("pickup_month").isin(months))
-        seen = pickups.prefilter(same_months, ["pickup_ts"])
+        days = pickups.rows.agg(F.collect_set(day_of("pickup_ts"))).first()[0]
+        same_days = self._by_day().where(F.col("pickup_date").isin(days))
+        seen = pickups.prefilter(same_days, ["pickup_ts"])
         # One aggregation removes the copies within the batch and those of stored trips.
         first_seen = (
             batch.withColumn("is_stored", F.lit(False))
@@ -94,13 +94,13 @@ class DistinctTrips(StreamJob):
             .agg(F.bool_or("is_stored").alias("is_stored"))
             .where("NOT is_stored")
         )
-        run.write("trips", first_seen.drop("is_stored"), partition_by=["pickup_month"])
+        run.write("trips", first_seen.drop("is_stored"), partition_by=["pickup_date"])
 
     def read(self) -> DataFrame:
-        return self._by_month().drop("pickup_month")
+        return self._by_day().drop("pickup_date")
 
-    def _by_month(self) -> DataFrame:
-        return self.store.appended("trips", f"{STAGED_TRIPS.ddl}, pickup_month date")
+    def _by_day(self) -> DataFrame:
+        return self.store.appended("trips", f"{STAGED_TRIPS.ddl}, pickup_date date")
 
 
 class HourlyDemand(StreamJob):

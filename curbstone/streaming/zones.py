@@ -12,6 +12,7 @@ from curbstone.operators.snapshots import close_superseded
 from curbstone.operators.stewardship import UPSERT, number_upserts, screen
 from curbstone.plans.audit.entries import zone_events
 from curbstone.plans.bulk.table import BulkHistory
+from curbstone.plans.stewardship.table import bucket_of
 from curbstone.plans.zones import LOCATION, ZONES
 from curbstone.sources.run_store import Run, RunStore
 from curbstone.sources.tables import ZONE_REQUESTS
@@ -37,7 +38,8 @@ class UpsertVersions(StreamJob):
 
     A late upsert can change what all later ones of its location mean. So upserts are kept, and a
     batch rewinds each of its locations to its earliest new upsert and applies all from there on.
-    The closed versions of `base` never change, so they are stored once and take no part.
+    The closed versions of `base` never change, so they are stored once and take no part. Upserts
+    and live versions are partitioned by location, and a batch touches only its own partitions.
     """
 
     def __init__(self, store: RunStore, base: DataFrame):
@@ -49,11 +51,19 @@ class UpsertVersions(StreamJob):
         return stream.where(F.col("action") == UPSERT)
 
     def store_batch(self, batch: DataFrame, run: Run) -> None:
-        if not self.store.runs():
+        batch, touched = runtime.measured_checkpoint(
+            batch.distinct().withColumn("bucket", bucket_of(LOCATION)),
+            buckets=F.collect_set("bucket"),
+        )
+        in_batch, live = F.col("bucket").isin(touched["buckets"]), self._live()
+        if self.store.runs():
+            live = live.where(in_batch)
+        else:
             run.write("settled", self.base.where("NOT is_current").select(*self.columns))
-        earlier, accepted = self._requests(), F.isnull("error")
-        unseen = runtime.checkpoint(batch.distinct().join(earlier, "request_id", "left_anti"))
-        arrived = run.write("requests", screen(unseen, self.base.where("is_current"), ZONES))
+        earlier, accepted = self._requests().where(in_batch), F.isnull("error")
+        unseen = runtime.checkpoint(batch.join(earlier, "request_id", "left_anti"))
+        screened = screen(unseen, self.base.where("is_current"), ZONES)
+        arrived = run.write("requests", screened.hint("rebalance", "bucket"), ["bucket"])
 
         rewind_times = Lookup.computed(
             arrived.where(accepted).groupBy(LOCATION).agg(F.min("requested_at").alias("since"))
@@ -64,7 +74,8 @@ class UpsertVersions(StreamJob):
             "left_semi",
             F.col("requested_at") >= F.col("since"),
         )
-        run.write("live", self._apply(upserts, self._rewound(rewind_times)))
+        live = self._apply(upserts, self._rewound(live, rewind_times))
+        run.write("live", live.hint("rebalance", "bucket"), ["bucket"])
 
     def read(self) -> DataFrame:
         base = self.base.select(*self.columns)
@@ -74,22 +85,23 @@ class UpsertVersions(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The refused upserts, with their ``error``."""
-        return self._requests().where(F.isnotnull("error"))
+        return self._requests().where(F.isnotnull("error")).drop("bucket")
 
     def _requests(self) -> DataFrame:
-        return self.store.appended("requests", f"{ZONE_REQUESTS.ddl}, error string")
+        return self.store.appended("requests", f"{ZONE_REQUESTS.ddl}, error string, bucket int")
 
     def _live(self) -> DataFrame:
         """The versions that were current in `base`, and the ``streamed`` ones that follow them."""
         first = self.base.where("is_current").select(*self.columns, F.lit(False).alias("streamed"))
-        return self.store.latest("live", first.schema) if self.store.runs() else first
+        first = first.withColumn("bucket", bucket_of(LOCATION))
+        return self.store.partitioned("live", first.schema) if self.store.runs() else first
 
-    def _rewound(self, rewind_times: Lookup) -> DataFrame:
+    def _rewound(self, live: DataFrame, rewind_times: Lookup) -> DataFrame:
         """The live versions as they stood before each location's upserts from ``since`` on."""
         since = F.col("since")
         stays = since.isNull() | ~F.col("streamed") | (F.col(START) < since)
         end = F.when(since.isNull() | (F.col(END) < since), F.col(END))
-        kept = rewind_times.join_to(self._live(), [LOCATION]).where(stays)
+        kept = rewind_times.join_to(live, [LOCATION]).where(stays)
         return runtime.checkpoint(kept.withColumns(period_columns(F.col(START), end)).drop("since"))
 
     def _apply(self, upserts: DataFrame, live: DataFrame) -> DataFrame:
@@ -102,7 +114,7 @@ class UpsertVersions(StreamJob):
             number_upserts(runtime.checkpoint(current.join_to(upserts, [LOCATION])), ZONES)
             .where("opens")
             .withColumns(period_columns(F.col("requested_at"), F.col("ends_at")))
-            .select(*self.columns, F.lit(True).alias("streamed"))
+            .select(*self.columns, F.lit(True).alias("streamed"), "bucket")
         )
         return close_superseded(live, added, ZONES).unionByName(added)
 
