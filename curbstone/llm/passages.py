@@ -22,7 +22,9 @@ from curbstone.llm.batches import byte_lengths, map_slices, text_function
 from curbstone.llm.documents import document_key
 
 # A line break or a full-width stop; or a stop, any closing quotes, and white space or the end.
-_SENTENCE_END = re.compile(r"""([\n。！？.!?…](?:(?<=[\n。！？])\s*|["'”’»)\]]*(?:\s+|\Z)))""")
+_END = r"""[\n。！？.!?…](?:(?<=[\n。！？])\s*|["'”’»)\]]*(?:\s+|\Z))"""
+# Ends in a row count as one. So every sentence has a word, which bounds the sentences of a span.
+_SENTENCE_END = re.compile(f"({_END}(?:{_END})*+)")
 
 _RESULT = """
     doc_id bigint, text string, n_sentences bigint, removed_sentences bigint, removed_chars bigint

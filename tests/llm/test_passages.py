@@ -38,6 +38,12 @@ def test_spans_adapt_to_the_length_of_sentences(spark):
     assert remaining(spark, rows) == {0: rows[0][1], 1: f"Yes. No! Why?\n{prose(1)} "}
 
 
+def test_a_long_row_of_dots_ends_just_one_sentence(spark):
+    text = "word " * 30 + ". " * 200_000 + "other " * 30
+    (row,) = remove_repeated_passages(documents(spark, [(1, text)])).collect()
+    assert (row.text, row.n_sentences) == (text, 2)
+
+
 def test_awkward_rows_are_returned_once_and_unchanged(awkward_docs, no_docs):
     result = remove_repeated_passages(awkward_docs).drop("n_sentences")
     assert bag(result) == bag({(*row[:2], 0, 0) for row in awkward_rows()})
