@@ -107,12 +107,14 @@ def covering_links(fingerprints: DataFrame, radius: int, bucket_rows: int = 512)
         members = F.collect_list("fingerprint").alias("members")
         levels.append(entries.where(~is_crowded).groupBy(*bucket).agg(members).select("members"))
         pending, masks = entries.where(is_crowded), measured["masks"]
-    return map_slices(
+    links = map_slices(
         reduce(DataFrame.union, levels),
         partial(_spanning_links, radius),
         "a bigint, b bigint",
         row_bytes=lambda batch: _MEMBER_BYTES * list_lengths(batch["members"]),
     )
+    # A retried task may span its buckets by other edges, so readers must not mix two attempts.
+    return runtime.checkpoint(links)
 
 
 def _classify(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
