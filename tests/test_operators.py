@@ -17,7 +17,10 @@ from curbstone.operators.linkage import candidate_pairs
 from curbstone.operators.lookup import Lookup, update_matched
 from curbstone.operators.near_names import near_name_pairs
 from curbstone.operators.periods import END, START, Periods
+from curbstone.operators.stewardship import decide
 from curbstone.operators.summaries import frequent_values, median_summary, top_per_group
+from curbstone.plans.zones import LOCATION, ZONES
+from curbstone.sources.tables import ZONE_REQUESTS, ZONE_VERSIONS
 from tests.support import assert_same_rows, edit_distance, frame, plan_of, rows_of
 
 PERIODS = f"key int, version int, {START} timestamp_ntz, {END} timestamp_ntz"
@@ -250,3 +253,17 @@ def test_names_from_a_small_vocabulary_get_few_candidates_each(spark):
     pairs = set(rows_of(candidate_pairs(left, right), "left", "right"))
     assert pairs >= {(" ".join(name), " ".join(reversed(name))) for name in names}
     assert len(pairs) < 4 * len(names)
+
+
+def test_rollbacks_to_a_stored_version_are_spread_over_many_tasks(spark, many_tasks):
+    start, zone = datetime(2024, 1, 1), {LOCATION: 7, "borough": "East"}
+    stored = {**zone, "zone_name": "Elm", "version": 1, START: start, "is_current": True}
+    calls = [{"action": "UPSERT", "zone_name": "Oak"}, {"action": "ROLLBACK", "target_version": 1}]
+    requests = [
+        {**zone, **calls[n % 2], "request_id": n, "requested_at": start, "actor": "ann"}
+        for n in range(6000)
+    ]
+    history = frame(spark, ZONE_VERSIONS.ddl, [stored])
+    decided = runtime.checkpoint(decide(frame(spark, ZONE_REQUESTS.ddl, requests), history, ZONES))
+    assert busiest_task_share(decided) < 0.25
+    assert rows_of(decided, "request_id", "version") == [(n, n + 2) for n in range(6000)]
