@@ -1,11 +1,13 @@
-"""Replay of the records that may roll back to a version opened in the same batch.
+"""Finds the targets of rollbacks that name a version opened in the same batch.
 
 Upserts, and rollbacks to stored versions, can be numbered by window functions. These rollbacks
 cannot: whether the target exists, and what it holds, depends on the outcome of every earlier
 request, and decides in turn whether the next upsert changes anything. So Spark sorts a narrow form
-of such records' requests, and tasks walk through them. A record with very many requests is
-replayed in slices of bounded size, one Spark job per slice, and each slice is handed only the
-earlier versions that it names.
+of such records' requests, and tasks walk through them.
+
+Where a record is too busy for one task, windows first settle all calls that no such rollback can
+affect, and the walk skips those that none can name either. What is left is replayed in slices of
+bounded size, one Spark job per slice, and each is handed only the earlier versions that it names.
 """
 
 from collections.abc import Iterator
@@ -16,23 +18,23 @@ from pyspark.sql import functions as F
 
 from curbstone import runtime
 from curbstone.operators.lookup import Lookup, update_matched
-from curbstone.operators.running import rows_before, with_running
+from curbstone.operators.running import following, previous, rows_before, sum_before, with_running
 from curbstone.operators.versioning import Dimension
 
 REQUEST_ORDER = ("requested_at", "request_id")
 
 # A record's state is its current version's number and signature. Signatures are texts that are
-# equal exactly if the attributes are.
+# equal exactly if the attributes are. The number leaves out the ``settled_versions``.
 _STATE = ("version", "current_signature")
 # What a call wants the record to hold. Both are null for a rollback to a version not yet known.
 _WANTED = ("content", "signature")
 
 
-def replay_in_order(requests: DataFrame, dimension: Dimension, longest: int) -> DataFrame:
-    """Per ``request_id``: whether it ``opens``, the ``version`` after it and its ``content``.
+def find_targets(requests: DataFrame, dimension: Dimension, longest: int) -> DataFrame:
+    """The ``request_id`` of each rollback that finds its target, and that version's ``content``.
 
     `requests` are addressed, ``restores`` marks the rollbacks, and no ``record`` has more than
-    `longest` requests. A rollback that opens nothing lacked its target.
+    `longest` requests.
     """
 
     def signature(content: Column) -> Column:
@@ -49,36 +51,84 @@ def replay_in_order(requests: DataFrame, dimension: Dimension, longest: int) ->
         F.coalesce("current_version", F.lit(0)).alias("version"),
         signature(F.col("current_content")).alias("current_signature"),
         F.lit(False).alias("opens"),
+        F.lit(0).cast("bigint").alias("settled_versions"),
     )
-    offsets = range(0, longest, runtime.replay_rows(requests.sparkSession))
+    spark = requests.sparkSession
+    if longest > runtime.group_rows(spark):
+        calls = runtime.checkpoint(_calls_that_matter(calls))
+        longest = calls.groupBy("record").count().agg(F.max("count")).first()[0]
+    offsets = range(0, longest, runtime.replay_rows(spark))
     walked = _walk(calls) if len(offsets) == 1 else _walk_in_slices(calls, offsets)
     content = F.from_json("content", requests.schema["named_content"].dataType)
-    # The repartition lets all tasks share in decoding what one task made of a hot record.
-    return walked.repartition("request_id").select(
-        "request_id", "opens", "version", content.alias("content")
+    return walked.where("restores AND opens").select("request_id", content.alias("content"))
+
+
+def _calls_that_matter(calls: DataFrame) -> DataFrame:
+    """The calls in doubt, and the settled versions that these may name or be compared with."""
+    settled = runtime.checkpoint(_settle(calls))
+    # Each earlier call in doubt may raise a settled version's number by one.
+    lowest = F.col("version") + F.col("settled_versions")
+    versions = settled.where("opens").withColumns({"number": lowest, "is_target": F.lit(False)})
+    targets = settled.where("in_doubt AND restores").select(
+        "record", F.col("target_version").alias("number"), F.lit(True).alias("is_target")
+    )
+    beside_targets = with_running(
+        versions.unionByName(targets.distinct(), allowMissingColumns=True),
+        ["record"],
+        ["number", "is_target"],
+        {"next_target": following(F.when(F.col("is_target"), F.col("number")))},
+    )
+    needed = beside_targets.where("opens AND (doubt_follows OR next_target <= number + doubts)")
+    return settled.where("in_doubt").select(*calls.columns).union(needed.select(*calls.columns))
+
+
+def _settle(calls: DataFrame) -> DataFrame:
+    """The calls that are ``in_doubt`` or open a version whatever the rollbacks before them find.
+
+    In doubt are the rollbacks beyond the stored versions, and an upsert that comes next after one.
+    """
+    restores, signature, last = F.col("restores"), F.col("signature"), F.col("last")
+    reaches_ahead = restores & (F.zeroifnull("target_version") > F.col("version"))
+    left_behind = F.struct(reaches_ahead.alias("unknown"), signature)
+    in_doubt = reaches_ahead | (~restores & last["unknown"].eqNullSafe(True))
+    changes = ~signature.eqNullSafe(F.coalesce(last["signature"], "current_signature"))
+    opens = ~in_doubt & signature.isNotNull() & (restores | changes)
+    tracked = with_running(
+        calls,
+        ["record"],
+        REQUEST_ORDER,
+        {"last": previous(F.when(reaches_ahead | signature.isNotNull(), left_behind))},
+        {
+            "opened": sum_before(opens.cast("int")),
+            "doubts": sum_before(in_doubt.cast("int")),
+            "doubt_follows": following(F.when(in_doubt | opens, in_doubt)),
+        },
     )
+    so_far = F.col("opened") + opens.cast("int")
+    marked = tracked.withColumns({"in_doubt": in_doubt, "opens": opens, "settled_versions": so_far})
+    return marked.where("in_doubt OR opens").drop("last", "opened")
 
 
 def _walk(calls: DataFrame) -> DataFrame:
     """Fill in each call's outcome, and turn the starting state into the state after it."""
-    inputs = ("record", "restores", "target_version", *_WANTED, *_STATE)
+    inputs = ("record", "restores", "target_version", "opens", "settled_versions")
     outputs = ("opens", *_WANTED, *_STATE)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_record = None
         for batch in batches:
             outcomes = []
-            columns = (batch[name].to_pylist() for name in inputs)
-            for record, restores, target, content, signature, *start in zip(*columns):
+            rows = zip(*(batch[name].to_pylist() for name in (*inputs, *_WANTED, *_STATE)))
+            for record, restores, target, is_settled, settled, content, signature, *start in rows:
                 if record != last_record:
                     last_record, opened = record, {}
                     version, current = start
                 if restores:
                     content, signature = opened.get(target, (content, signature))
-                opens = content is not None if restores else signature != current
+                opens = is_settled or (content is not None if restores else signature != current)
                 if opens:
-                    version, current = version + 1, signature
-                    opened[version] = content, signature
+                    version, current = version + (not is_settled), signature
+                    opened[version + settled] = content, signature
                 outcomes.append((opens, content, signature, version, current))
             for name, values in zip(outputs, zip(*outcomes)):
                 field = batch.schema.field(name)
@@ -112,7 +162,8 @@ def _walk_in_slices(calls: DataFrame, offsets: range) -> DataFrame:
 
 def _resume(calls: DataFrame, last_slice: DataFrame) -> DataFrame:
     """Let each record's calls start from the state in which its last slice ended."""
-    ends = last_slice.groupBy("record").agg(F.max(F.struct(*_STATE)).alias("end"))
+    end = F.max_by(F.struct(*_STATE), F.struct(*REQUEST_ORDER))
+    ends = last_slice.groupBy("record").agg(end.alias("end"))
     resumed = {name: F.col("end")[name] for name in _STATE}
     return update_matched(calls, Lookup.computed(ends), ["record"], resumed)
 
@@ -121,8 +172,9 @@ def _with_opened_targets(calls: DataFrame, walked: DataFrame) -> DataFrame:
     """Hand each rollback the content of its target, if an earlier slice opened that version."""
     address = ["record", "target_version"]
     named = Lookup.computed(calls.where("restores").select(*address).distinct())
+    number = F.col("version") + F.col("settled_versions")
     opened = walked.where("opens").select(
-        "record", F.col("version").alias("target_version"), F.struct(*_WANTED).alias("target")
+        "record", number.alias("target_version"), F.struct(*_WANTED).alias("target")
     )
     targets = Lookup.computed(named.join_to(opened, address, "left_semi"))
     handed = {name: F.col("target")[name] for name in _WANTED}

@@ -13,9 +13,9 @@ from curbstone import runtime
 from curbstone.functions.columns import first_label
 from curbstone.functions.identifiers import stable_uuid
 from curbstone.functions.json_text import json_object
-from curbstone.operators.lookup import Lookup
+from curbstone.operators.lookup import Lookup, update_matched
 from curbstone.operators.periods import END, START
-from curbstone.operators.replay import REQUEST_ORDER, replay_in_order
+from curbstone.operators.replay import REQUEST_ORDER, find_targets
 from curbstone.operators.versioning import Dimension, track_changes
 
 UPSERT, APPROVE, ROLLBACK = "UPSERT", "APPROVE", "ROLLBACK"
@@ -106,9 +106,11 @@ def decide(requests: DataFrame, history: DataFrame, dimension: Dimension) -> Dat
         ),
         reaching_ahead=F.count_if(is_write & _versions_ahead().isNotNull()),
     )
-    number = _number_partly_in_order if counts["reaching_ahead"] else _number_in_parallel
+    writes = screened.where(is_write)
+    if counts["reaching_ahead"]:
+        writes = _with_targets_of_the_batch(writes, dimension)
     numbered = _stack(
-        number(screened.where(is_write), dimension),
+        _number_in_parallel(writes, dimension),
         screened.where(~is_write).withColumn("version", F.col("named_version")),
     )
     return numbered.select(*requests.columns, *_verdict(), "record", "version", "content")
@@ -234,10 +236,10 @@ def _versions_ahead() -> Column:
 
 
 def _number_in_parallel(writes: DataFrame, dimension: Dimension) -> DataFrame:
-    """Number writes none of which rolls back to a version that another opens.
+    """Number writes whose rollbacks know what their targets hold.
 
-    A rollback is then an upsert of its target's stored content that always opens a version, or has
-    no effect if there is no such target.
+    A rollback is then an upsert of that content which always opens a version, or has no effect if
+    there is no such target.
     """
     restores = _is(ROLLBACK)
     wanted = F.when(restores, F.col("named_content")).otherwise(dimension.content())
@@ -248,8 +250,8 @@ def _number_in_parallel(writes: DataFrame, dimension: Dimension) -> DataFrame:
     return numbered.select("_request.*", "opens", "version", dimension.content().alias("content"))
 
 
-def _number_partly_in_order(writes: DataFrame, dimension: Dimension) -> DataFrame:
-    """Replay in order only the records that may roll back to a version of this very batch."""
+def _with_targets_of_the_batch(writes: DataFrame, dimension: Dimension) -> DataFrame:
+    """Fill in the ``named_*`` columns of rollbacks to versions that earlier `writes` open."""
     on = [dimension.key]
     dependent = Lookup.computed(
         writes.groupBy(*on)
@@ -257,12 +259,12 @@ def _number_partly_in_order(writes: DataFrame, dimension: Dimension) -> DataFram
         .where("_nearest < _requests")
     )
     if dependent.is_empty:
-        return _number_in_parallel(writes, dimension)
+        return writes
     longest = dependent.rows.agg(F.max("_requests")).first()[0]
     in_order = dependent.join_to(writes, on, "left_semi").withColumn("restores", _is(ROLLBACK))
-    replayed = writes.join(replay_in_order(in_order, dimension, longest), "request_id")
-    others = _number_in_parallel(dependent.join_to(writes, on, "left_anti"), dimension)
-    return replayed.unionByName(others)
+    targets = Lookup.computed(find_targets(in_order, dimension, longest))
+    named = {"named_version": F.col("target_version"), "named_content": F.col("content")}
+    return update_matched(writes, targets, ["request_id"], named)
 
 
 def _stamps(decisions: DataFrame, dimension: Dimension) -> DataFrame:
