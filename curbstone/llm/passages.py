@@ -2,7 +2,8 @@
 
 Every run of a few consecutive sentences is hashed. All occurrences of a hash in the corpus meet
 in one aggregation, which names the first of them. These are joined back to their documents, and a
-sentence goes if any span that covers it is not a first.
+sentence goes if any span that covers it is not a first. Text that runs on without a stop, such as
+a transcript or a menu, is first cut into short stand-in sentences at places that its words choose.
 
 The aggregation combines within each task before it shuffles, and the join is by document. So a
 passage costs the same whether two documents share it or a third of all.
@@ -11,10 +12,12 @@ passage costs the same whether two documents share it or a third of all.
 import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ from curbstone.llm.documents import document_key
 _END = r"""[\n。！？.!?…](?:(?<=[\n。！？])\s*|["'”’»)\]]*(?:\s+|\Z))"""
 # Ends in a row count as one. So every sentence has a word, which bounds the sentences of a span.
 _SENTENCE_END = re.compile(f"({_END}(?:{_END})*+)")
+_BETWEEN_WORDS = re.compile(r"(?<=\S)(\s++)(?=\S)")
+# With a cut at least this often, any 51 words hold a span of the default rule, whatever is around.
+_CLAUSE_WORDS = 8
 
 _RESULT = """
     doc_id bigint, text string, n_sentences bigint, removed_sentences bigint, removed_chars bigint
@@ -37,16 +43,20 @@ class SpanRule:
 
     Short sentences repeat by chance, so a span takes more of them until it has `min_words`. Long
     ones do not, so it does with fewer once it has `enough_words`. Spans are compared without
-    regard to case, spacing and the marks that end their sentences.
+    regard to case, spacing and the marks that end their sentences. A sentence of over
+    `run_on_words` counts as several short ones, so that a passage within it can be found.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    run_on_words: int = 50
 
     def __post_init__(self):
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
+        if self.run_on_words < 1:
+            raise ValueError("run_on_words must be positive")
 
     def spans(self, word_counts: list[int]) -> list[tuple[int, int]]:
         """Start and end of the shortest span from each sentence on, and up to each sentence."""
@@ -93,15 +103,36 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     return map_slices(marked, rewrite, _RESULT, row_bytes=lambda batch: byte_lengths(batch["text"]))
 
 
-def _sentences(text: str) -> tuple[list[str], list[str]]:
+def _sentences(text: str, rule: SpanRule) -> tuple[list[str], list[str]]:
     """The sentences of `text`, and the marks and white space that end each."""
-    parts = _SENTENCE_END.split(text)
-    parts = [*parts, ""] if parts[-1] else parts[:-1]
+    marked = _SENTENCE_END.split(text)
+    marked = [*marked, ""] if marked[-1] else marked[:-1]
+    parts, limit = [], rule.run_on_words
+    for sentence, end in zip(marked[::2], marked[1::2], strict=True):
+        runs_on = len(sentence) > 2 * limit and len(sentence.split()) > limit
+        parts += [*_clauses(sentence), end] if runs_on else [sentence, end]
     return parts[::2], parts[1::2]
 
 
+def _clauses(sentence: str) -> list[str]:
+    """Short runs of a sentence's words, alternating with the white space between them.
+
+    Of every few gaps in a row, the one whose two words hash lowest is cut (Schleimer, Wilkerson and
+    Aiken, "Winnowing", 2003). So a passage is cut alike wherever it stands.
+    """
+    parts = _BETWEEN_WORDS.split(sentence)
+    around_gaps = map(" ".join, pairwise(sentence.lower().split()))
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, around_gaps), np.uint32)
+    lowest = sliding_window_view(hashes, min(_CLAUSE_WORDS, len(hashes))).argmin(axis=1)
+    clauses, start = [], 0
+    for gap in (2 * np.unique(lowest + np.arange(len(lowest))) + 1).tolist():
+        clauses += "".join(parts[start:gap]), parts[gap]
+        start = gap + 1
+    return [*clauses, "".join(parts[start:])]
+
+
 def _span_hashes(text: str, rule: SpanRule) -> list[bytes]:
-    words = [sentence.lower().split() for sentence in _sentences(text)[0]]
+    words = [sentence.lower().split() for sentence in _sentences(text, rule)[0]]
     plain = [" ".join(own).encode() for own in words]
     return [
         xxhash.xxh3_128_digest(b"\n".join(plain[start:end]))
@@ -112,7 +143,7 @@ def _span_hashes(text: str, rule: SpanRule) -> list[bytes]:
 def _without_repeats(
     text: str | None, firsts: set[int], rule: SpanRule
 ) -> tuple[str | None, int, int, int]:
-    sentences, ends = _sentences(text or "")
+    sentences, ends = _sentences(text or "", rule)
     removed = set()
     for number, span in enumerate(rule.spans([len(own.split()) for own in sentences])):
         if number not in firsts:

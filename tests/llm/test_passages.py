@@ -38,6 +38,24 @@ def test_spans_adapt_to_the_length_of_sentences(spark):
     assert remaining(spark, rows) == {0: rows[0][1], 1: f"Yes. No! Why?\n{prose(1)} "}
 
 
+def test_a_passage_is_found_anywhere_in_text_without_stops(spark):
+    draw = random.Random(1)
+
+    def words(count, mark):
+        return [f"{mark}{draw.getrandbits(40):x}" for _ in range(count)]
+
+    rows = []
+    for passage in (words(51, "shared") for _ in range(200)):
+        for space in (" ", " \t"):
+            before, after = (words(draw.randrange(60), "own") for _ in range(2))
+            rows.append((len(rows), space.join([*before, *passage, *after])))
+    result = remaining(spark, rows)
+    assert all(result[doc_id] == text for doc_id, text in rows[::2])
+    for doc_id, text in rows[1::2]:
+        assert result[doc_id].count("own") == text.count("own")
+        assert result[doc_id].count("shared") <= 51 - 20
+
+
 def test_a_long_row_of_dots_ends_just_one_sentence(spark):
     text = "word " * 30 + ". " * 200_000 + "other " * 30
     (row,) = remove_repeated_passages(documents(spark, [(1, text)])).collect()
