@@ -22,6 +22,9 @@ _WORD = re.compile(r"[^\W_]+")
 # enough to pay, and tells a word's beginning from the same letters inside another.
 _GAP = "\n "
 _WINDOW_BYTES, _WINDOW_OVERLAP = 256, 16
+# A window that would barely shrink is stored as it is, which hides what a dictionary saves. With
+# this tail, every window is worth compressing.
+_TAIL = b"\x01" * 64
 _BACKGROUND_BYTES, _BACKGROUND_WINDOWS, _MIN_BACKGROUND_WINDOWS = 1024, 4000, 50
 _MAX_WORDS, _MAX_WORD_CHARS, _MIN_STEM_CHARS = 4000, 32, 3
 # A beginning of words can be telling if toxic texts use it so often, and so many times more often
@@ -53,9 +56,12 @@ class DictionaryPair:
     def comparer(self) -> Callable[[list[str]], np.ndarray]:
         """A function from a text's words to the bytes per window that `toxic` saves."""
         ordinary, toxic = _compressor(self.ordinary).compress, _compressor(self.toxic).compress
-        return lambda words: np.array(
-            [len(ordinary(window)) - len(toxic(window)) for window in _windows(words)]
-        )
+
+        def savings(words: list[str]) -> np.ndarray:
+            padded = (window + _TAIL for window in _windows(words))
+            return np.array([len(ordinary(window)) - len(toxic(window)) for window in padded])
+
+        return savings
 
 
 def plain_words(text: str) -> list[str]:

@@ -53,6 +53,12 @@ def test_neither_disguise_nor_length_hides_insults(spark, model):
     assert min(scores(spark, model, [shouted, at_the_end])) > 0.3
 
 
+def test_a_text_of_one_word_shows_what_the_toxic_dictionary_saves(model):
+    savings = model.dictionaries.comparer()
+    assert all(savings([insult]).sum() > 0 for insult in INSULTS)
+    assert savings(["lantern"]).sum() == savings([]).sum() == 0
+
+
 def test_a_small_sample_is_repeatable_and_still_learns(spark, examples, model):
     small = fitted(spark, examples, class_rows=60, class_bytes=30_000)
     assert model != small == fitted(spark, examples, class_rows=60, class_bytes=30_000)
