@@ -2,33 +2,39 @@
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.plans.trips.layers import STAGED_TRIPS, stage
 from curbstone.sources.catalog import publish_parts, publish_view
 from curbstone.sources.csv_files import read_csv_leniently
-from curbstone.sources.files import data_files, literal_paths
+from curbstone.sources.files import data_files, literal_paths, path_batches
 from curbstone.sources.mixed_parquet import read_by_layout
 from curbstone.sources.run_store import RunStore
 from curbstone.sources.tables import RAW_TRIPS, no_rows
 
 
 def ingest_csv_files(
-    landing_dir: str, store: RunStore, table_name: str, line_breaks: bool = True
+    landing_dir: str,
+    store: RunStore,
+    table_name: str,
+    line_breaks: bool = True,
+    files_per_run: int = 10_000,
 ) -> DataFrame:
     """Add the CSV files below `landing_dir` to the raw catalog table `table_name`; return it.
 
-    Each file is loaded once, however often the job runs. Malformed records are set aside in the
-    same pass; `malformed_records` reads them. For `line_breaks`, see `read_csv_leniently`.
+    Each file is loaded once, however often the job runs. A backlog is loaded in runs of
+    `files_per_run`, so a stop loses no more than one of them. Malformed records are set aside in
+    the same pass; `malformed_records` reads them. For `line_breaks`, see `read_csv_leniently`.
     """
     spark = store.spark
     loaded_files = store.appended("files", "path string")
     new_files = data_files(spark, landing_dir).join(loaded_files, "path", "left_anti")
-    if not new_files.isEmpty():
+    for paths in path_batches(new_files, files_per_run):
         with store.run("ingest") as run:
-            paths = literal_paths(row.path for row in run.write("files", new_files).collect())
-            records = read_csv_leniently(spark, paths, RAW_TRIPS.ddl, line_breaks)
+            run.write("files", spark.createDataFrame(pa.table({"path": paths})).coalesce(1))
+            records = read_csv_leniently(spark, literal_paths(paths), RAW_TRIPS.ddl, line_breaks)
             sorted_out = records.withColumn("malformed", F.isnotnull("malformed_record"))
             run.write("records", sorted_out, partition_by=["malformed"])
     parts = {run.run_id: f"{run.path('records')}/malformed=false" for run in store.runs("records")}

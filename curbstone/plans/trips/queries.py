@@ -130,11 +130,17 @@ def release_held_days(
     out_dir: str | None = None,
     max_age_hours: float = 24,
     min_pass_rate: float = 0.95,
+    admit_late_as: str | None = None,
 ) -> DataFrame:
-    """Run the release gate, then release each held day that a steward has approved, once."""
+    """Run the release gate, then release each held day that a steward has approved, once.
+
+    Trips that came after their day was decided follow only if `admit_late_as` names a steward.
+    """
     gate = ReleaseGate(RunStore(spark, out_dir), max_age_hours, min_pass_rate)
     gate.submit(RAW_TRIPS.read(spark, data_dir))
     gate.approve(RELEASE_APPROVALS.read(spark, data_dir))
+    if admit_late_as:
+        gate.admit_late_trips(admit_late_as)
     return gate.status()
 
 

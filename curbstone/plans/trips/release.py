@@ -124,6 +124,18 @@ class ReleaseGate:
             run.write("quarantine", refused)
         return True
 
+    def admit_late_trips(self, actor: str, reason: str = "late trips admitted") -> bool:
+        """Release the `late_trips` of all but the `waiting_days`. False if there are none."""
+        waiting = Lookup.computed(self.waiting_days().select("load_date"))
+        trips = runtime.checkpoint(waiting.join_to(self.late_trips(), ["load_date"], "left_anti"))
+        if trips.isEmpty():
+            return False
+        records = _gate_records(trips.select("load_date").distinct(), late=(F.lit(True), reason))
+        with self.store.run("late") as run:
+            _write_by_month(run, "admitted", trips)
+            run.write("audit", records.withColumn("actor", F.lit(actor)))
+        return True
+
     def status(self) -> DataFrame:
         """Per day: whether it is released, approved or held, its stored trips and its approval."""
         stored = self.curated().groupBy("load_date").count()
@@ -148,12 +160,12 @@ class ReleaseGate:
         return self.store.appended("audit", _AUDIT)
 
     def curated(self) -> DataFrame:
-        """The clean trips of all released and approved days."""
-        return self._stored("curated", _TRIPS)
+        """The clean trips of all released and approved days, and the admitted late ones."""
+        return self._stored("curated", _TRIPS).union(self._stored("admitted", _TRIPS))
 
     def late_trips(self) -> DataFrame:
-        """The clean trips that arrived after their day was decided. They are never released."""
-        return self._stored("late", _TRIPS)
+        """The clean trips that arrived after their day was decided, until they are admitted."""
+        return self._stored("late", _TRIPS).exceptAll(self._stored("admitted", _TRIPS))
 
     def quarantine(self) -> DataFrame:
         """The invalid approvals, with their ``error``."""

@@ -1,9 +1,12 @@
 """The few file operations that jobs need, on any Hadoop file system."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curbstone import runtime
 
 
 def data_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -11,6 +14,16 @@ def data_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path")
 
 
+def path_batches(files: DataFrame, size: int) -> Iterator[list[str]]:
+    """The ``path`` of each of the distinct `files` in order, fetched at most `size` at a time."""
+    listed, measured = runtime.measured_checkpoint(files.select("path"), files=F.count("*"))
+    rest = listed
+    for _ in range(0, measured["files"], size):
+        paths = [row.path for row in rest.orderBy("path").take(size)]
+        yield paths
+        rest = listed.where(F.col("path") > paths[-1])
+
+
 def literal_paths(paths: Iterable[str]) -> list[str]:
     """`paths` escaped for Spark's readers, which would take ``day[1].csv`` for a pattern."""
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]

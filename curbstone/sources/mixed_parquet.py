@@ -1,30 +1,41 @@
 """Parquet deliveries whose files differ in the case, order and types of their columns.
 
 Spark reads a set of files under one schema, so they are first sorted by the schema in their
-footers. Tasks read the footers; only file names come back to the application.
+footers. These are opened through Hadoop, with the file systems and credentials that Spark has.
+The application holds the files' names, as it does for any scan, and none of their rows.
 """
 
-import hashlib
+from collections import defaultdict
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from curbstone.sources.files import data_files, literal_paths
+from curbstone.sources.files import data_files, literal_paths, path_batches
+
+_FOOTER_THREADS, _FOOTERS_PER_BATCH = 32, 10_000
 
 
 def read_by_layout(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """One DataFrame per distinct schema among the files below `folder`, under its first file."""
-
-    @F.pandas_udf("string")
-    def layout(paths: pd.Series) -> pd.Series:
-        locations = paths.str.removeprefix("file:").str.replace(r"^s3[an]:", "s3:", regex=True)
-        schemas = (pq.read_schema(location).remove_metadata() for location in locations)
-        return pd.Series([hashlib.sha256(schema.serialize()).hexdigest() for schema in schemas])
-
-    layouts = data_files(spark, folder).groupBy(layout("path")).agg(
-        F.sort_array(F.collect_list("path")).alias("paths")
-    )
-    file_lists = sorted(row.paths for row in layouts.collect())
-    return {paths[0]: spark.read.parquet(*literal_paths(paths)) for paths in file_lists}
+    layout_of, layouts = _layout_reader(spark), defaultdict(list)
+    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+        for batch in path_batches(data_files(spark, folder), _FOOTERS_PER_BATCH):
+            for path, layout in zip(batch, pool.map(layout_of, batch), strict=True):
+                layouts[layout].append(path)
+    return {paths[0]: spark.read.parquet(*literal_paths(paths)) for paths in layouts.values()}
+
+
+def _layout_reader(spark: SparkSession) -> Callable[[str], str]:
+    """A function from a file's path to the schema in its footer, as text."""
+    apache = spark._jvm.org.apache
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    hadoop_path, input_file = apache.hadoop.fs.Path, apache.parquet.hadoop.util.HadoopInputFile
+    read_footer = apache.parquet.hadoop.ParquetFileReader.readFooter
+    schema_only = apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def layout_of(path: str) -> str:
+        footer = read_footer(input_file.fromPath(hadoop_path(path), configuration), schema_only)
+        return footer.getFileMetaData().getSchema().getFields().toString()
+
+    return layout_of

@@ -188,6 +188,18 @@ class TestReleaseGate:
         assert gate.late_trips().count() == 19 + 18
         assert gate.audit().where("checkpoint = 'completeness'").count() == 2
 
+    def test_late_trips_are_admitted_once_and_not_while_their_day_is_held(self, raw, store):
+        gate = ReleaseGate(store)
+        assert gate.submit(raw) and not gate.admit_late_trips("ann")
+        gate.submit(raw.union(raw))
+        assert gate.admit_late_trips("ann") and not gate.admit_late_trips("ann")
+        assert (gate.curated().count(), gate.late_trips().count()) == (2 * 19, 18 + 3)
+        assert rows_of(gate.audit().where("checkpoint = 'late'"), "load_date", "actor") == [
+            (date(2024, 1, 6), "ann")
+        ]
+        assert gate.submit(raw.union(raw).union(raw)) and gate.admit_late_trips("bo")
+        assert gate.curated().count() == 3 * 19
+
 
 class TestIngest:
     """The deliveries, with their corrupt records, are made up for the tests."""
@@ -212,6 +224,16 @@ class TestIngest:
         [(file, text)] = rows_of(ingest.malformed_records(store))
         assert "day" in file and file.endswith(".csv") and ",far," in text
 
+    def test_a_backlog_is_loaded_in_runs_and_resumed_after_a_stop(self, store, tmp_path):
+        landing = tmp_path / "landing"
+        for vendor in range(5):
+            self.write_csv(landing / f"{vendor}.csv", trip(vendorid=vendor))
+        with stopping_after("records", times=2):
+            ingest.ingest_csv_files(str(landing), store, "backlog", files_per_run=2)
+        loaded = ingest.ingest_csv_files(str(landing), store, "backlog", files_per_run=2)
+        assert rows_of(loaded, "vendorid") == [(vendor,) for vendor in range(5)]
+        assert len(store.runs()) == 3
+
     def test_a_delivery_of_only_malformed_records_gives_an_empty_table(self, store, tmp_path):
         self.write_csv(tmp_path / "landing" / "a.csv", trip(vendorid="one"))
         assert ingest.ingest_csv_files(str(tmp_path / "landing"), store, "all_bad").count() == 0
