@@ -61,6 +61,20 @@ def stopping_after(table: str, times: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Blank out `files` for the length of a block, so that a job that opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def trip(**changes) -> dict:
     """A raw trip that passes every rule, unless `changes` say otherwise."""
     return {
