@@ -28,7 +28,7 @@ from curbstone.llm.documents import document_key
 _END = r"""[\n。！？.!?…](?:(?<=[\n。！？])\s*|["'”’»)\]]*(?:\s+|\Z))"""
 # Ends in a row count as one. So every sentence has a word, which bounds the sentences of a span.
 _SENTENCE_END = re.compile(f"({_END}(?:{_END})*+)")
-_BETWEEN_WORDS = re.compile(r"(?<=\S)(\s++)(?=\S)")
+_BETWEEN_WORDS = re.compile(r"(\s(?<=\S\s)\s*+)(?=\S)")
 # With a cut at least this often, any 51 words hold a span of the default rule, whatever is around.
 _CLAUSE_WORDS = 8
 
@@ -60,14 +60,18 @@ class SpanRule:
 
     def spans(self, word_counts: list[int]) -> list[tuple[int, int]]:
         """Start and end of the shortest span from each sentence on, and up to each sentence."""
-        before = [0, *accumulate(word_counts)]
-        found = set()
-        for place, words in enumerate(before):
-            end = max(place + self.sentences, bisect_left(before, words + self.min_words))
-            found.add((place, min(end, bisect_left(before, words + self.enough_words))))
-            start = min(place - self.sentences, bisect_right(before, words - self.min_words) - 1)
-            found.add((max(start, bisect_right(before, words - self.enough_words) - 1), place))
-        return sorted(span for span in found if span[0] >= 0 and span[1] < len(before))
+        before, count = [0, *accumulate(word_counts)], len(word_counts)
+        sentences, least, enough = self.sentences, self.min_words, self.enough_words
+        found, start = [], 0
+        # Every start that an end is the first to complete makes a span; else the latest one does.
+        for end in range(1, count + 1):
+            earliest, words = start, before[end]
+            while words - before[start] >= (least if end - start >= sentences else enough):
+                found.append((start, end))
+                start += 1
+            if start == earliest > 0:
+                found.append((start - 1, end))
+        return found
 
 
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -107,10 +111,12 @@ def _sentences(text: str, rule: SpanRule) -> tuple[list[str], list[str]]:
     """The sentences of `text`, and the marks and white space that end each."""
     marked = _SENTENCE_END.split(text)
     marked = [*marked, ""] if marked[-1] else marked[:-1]
-    parts, limit = [], rule.run_on_words
-    for sentence, end in zip(marked[::2], marked[1::2], strict=True):
-        runs_on = len(sentence) > 2 * limit and len(sentence.split()) > limit
-        parts += [*_clauses(sentence), end] if runs_on else [sentence, end]
+    parts, copied, limit = [], 0, rule.run_on_words
+    for at in [at for at in range(0, len(marked), 2) if len(marked[at]) > 2 * limit]:
+        if len(marked[at].split()) > limit:
+            parts += marked[copied:at] + _clauses(marked[at])
+            copied = at + 1
+    parts += marked[copied:]
     return parts[::2], parts[1::2]
 
 
@@ -118,17 +124,19 @@ def _clauses(sentence: str) -> list[str]:
     """Short runs of a sentence's words, alternating with the white space between them.
 
     Of every few gaps in a row, the one whose two words hash lowest is cut (Schleimer, Wilkerson and
-    Aiken, "Winnowing", 2003). So a passage is cut alike wherever it stands.
+    Aiken, "Winnowing", 2003). So a passage is cut alike wherever it stands. A row of one word, whose
+    gaps all tie, is cut at even steps.
     """
     parts = _BETWEEN_WORDS.split(sentence)
     around_gaps = map(" ".join, pairwise(sentence.lower().split()))
     hashes = np.fromiter(map(xxhash.xxh32_intdigest, around_gaps), np.uint32)
     lowest = sliding_window_view(hashes, min(_CLAUSE_WORDS, len(hashes))).argmin(axis=1)
     clauses, start = [], 0
-    for gap in (2 * np.unique(lowest + np.arange(len(lowest))) + 1).tolist():
-        clauses += "".join(parts[start:gap]), parts[gap]
-        start = gap + 1
-    return [*clauses, "".join(parts[start:])]
+    for gap in dict.fromkeys((lowest + np.arange(len(lowest))).tolist()):
+        if not gap or hashes[gap] != hashes[gap - 1] or gap + 1 - start >= _CLAUSE_WORDS:
+            clauses += "".join(parts[2 * start : 2 * gap + 1]), parts[2 * gap + 1]
+            start = gap + 1
+    return [*clauses, "".join(parts[2 * start :])]
 
 
 def _span_hashes(text: str, rule: SpanRule) -> list[bytes]:
