@@ -1,17 +1,17 @@
 """Finding and describing the pairs of names, from two lists, that may denote the same thing."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone import runtime
-from curbstone.functions.columns import ColumnOrName
+from curbstone.functions.columns import ColumnOrName, let
 from curbstone.functions.text import normalized_name, without
 from curbstone.operators.lookup import Lookup
 
 SIMILARITIES = ("equal", "by_edits", "left_covered", "right_covered", "mutual", "same_word")
 
-# Shorter words must agree exactly; one edit away from them lie too many other words.
-_MIN_FUZZY_LENGTH = 4
 # A word that more texts have is too weak a reason, on its own, to pair them.
 _LARGE_BLOCK = 32
 
@@ -21,13 +21,15 @@ def plain_words(name: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(normalized_name(name), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def candidate_pairs(left: DataFrame, right: DataFrame, min_typo_length: int = 4) -> DataFrame:
     """Pairs of a ``left`` and a ``right`` text, with their `SIMILARITIES` from 0 to 1.
 
     Each input is one column of `plain_words`. A text pairs with all texts of the other side that
     have its rarest word or, if none has, a word that is one typo away. It also pairs with those
     that differ from it only in spaces. Frequent words such as "Park" therefore pair nothing up.
-    A text with only frequent words goes by its rarest two neighbouring words instead.
+    A text with only frequent words goes by ever longer runs of its words, until one is rare.
+
+    Words shorter than `min_typo_length` must agree exactly: too many others lie one edit away.
     """
     sides = left.select("*", F.lit(True)).union(right.select("*", F.lit(False)))
     texts = sides.toDF("text", "is_left").distinct()
@@ -37,18 +39,9 @@ def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     index = Lookup.computed(texts.withColumn("word", F.explode(words)))
 
     is_whole, is_left = F.col("word").startswith(" "), F.col("is_left")
-    is_crowded = (F.col("uses") > _LARGE_BLOCK) & F.col("text").contains(" ")
-    sought, measured = runtime.measured_checkpoint(
-        _words_to_seek(index.rows.where(~is_whole)), crowded=F.count_if(is_crowded)
-    )
-    if measured["crowded"]:
-        crowded = sought.where(is_crowded)
-        blocks = Lookup.computed(crowded.select("word").distinct())
-        members = blocks.join_to(index.rows, ["word"], "left_semi").drop("word").distinct()
-        finer = runtime.checkpoint(members.withColumn("word", F.explode(_neighbouring_words())))
-        refined = _words_to_seek(finer).join(crowded, ["text", "is_left"], "left_semi")
-        sought = runtime.checkpoint(sought.where(~is_crowded).unionByName(refined))
-        index = Lookup.computed(index.rows.unionByName(finer))
+    sought, runs = _rare_runs(index.rows.where(~is_whole), min_typo_length)
+    if runs:
+        index = Lookup.computed(reduce(DataFrame.unionByName, runs, index.rows))
     wholes = index.rows.where(is_whole).withColumn("same_word", F.lit(True))
     sought = sought.drop("uses").unionByName(wholes)
     other_side = index.select((~is_left).alias("is_left"), "word", F.col("text").alias("found"))
@@ -64,12 +57,31 @@ def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return _with_similarities(pairs)
 
 
-def _words_to_seek(words: DataFrame) -> DataFrame:
+def _rare_runs(words: DataFrame, min_typo_length: int) -> tuple[DataFrame, list[DataFrame]]:
+    """What each text seeks, and the runs of several words that must be indexed to find it."""
+    text, width = ["text", "is_left"], 1
+    choices, sought, runs = _words_to_seek(words, min_typo_length), [], []
+    while True:
+        width += max(1, width // 2)
+        is_crowded = (F.col("uses") > _LARGE_BLOCK) & (F.size(F.split("text", " ")) >= width)
+        choices, measured = runtime.measured_spill(choices, crowded=F.count_if(is_crowded))
+        sought.append(choices.where(~is_crowded))
+        if not measured["crowded"]:
+            return reduce(DataFrame.unionByName, sought), runs
+        crowded = choices.where(is_crowded)
+        blocks = Lookup.computed(crowded.select("word").distinct())
+        members = blocks.join_to(words, ["word"], "left_semi").select(*text).distinct()
+        words = runtime.spill(members.withColumn("word", F.explode(_runs_of_words(width))))
+        runs.append(words)
+        choices = _words_to_seek(words, min_typo_length).join(crowded, text, "left_semi")
+
+
+def _words_to_seek(words: DataFrame, min_typo_length: int) -> DataFrame:
     """For each text, its rarest word (``same_word``) or else other spellings of that word."""
     vocabulary = words.groupBy("word").agg(
         F.count("*").alias("uses"), _from_both_sides().alias("on_both_sides")
     )
-    keyed = Lookup.computed(_with_typo_keys(vocabulary))
+    keyed = Lookup.computed(_with_typo_keys(vocabulary, min_typo_length))
     # A word counts together with its near spellings, so that "Parc" is no rarer than "Park".
     rarity = (
         Lookup.computed(keyed.rows.groupBy("key").agg(F.sum("uses").alias("uses")))
@@ -86,27 +98,31 @@ def _words_to_seek(words: DataFrame) -> DataFrame:
         .select("text", "is_left", "choice.word", "choice.uses", "choice.on_both_sides")
         .withColumnRenamed("on_both_sides", "same_word")
     )
-    misspelt = _with_typo_keys(rarest.where("NOT same_word")).drop("word")
+    misspelt = _with_typo_keys(rarest.where("NOT same_word"), min_typo_length).drop("word")
     respelt = keyed.select("key", "word").join_to(misspelt, ["key"], "inner").drop("key")
     return rarest.where("same_word").unionByName(respelt.distinct())
 
 
-def _neighbouring_words() -> Column:
-    """Every two adjacent words of ``text`` as one, in alphabetical order."""
-    adjacent = F.regexp_extract_all("text", F.lit("(?<![^ ])(?=([^ ]+ [^ ]+))"))
-    ordered = F.transform(adjacent, lambda two: F.array_join(F.sort_array(F.split(two, " ")), " "))
-    return F.array_distinct(ordered)
+def _runs_of_words(width: int) -> Column:
+    """Every `width` adjacent words of ``text`` as one, in alphabetical order."""
+
+    def runs(words: Column) -> Column:
+        from_each = F.transform(words, lambda _, at: F.sort_array(F.slice(words, at + 1, width)))
+        full = F.filter(from_each, lambda run: F.size(run) == width)
+        return F.array_distinct(F.transform(full, lambda run: F.array_join(run, " ")))
+
+    return let(F.split("text", " "), runs)
 
 
 def _from_both_sides() -> Column:
     return F.min("is_left") != F.max("is_left")
 
 
-def _with_typo_keys(words: DataFrame) -> DataFrame:
+def _with_typo_keys(words: DataFrame, min_length: int) -> DataFrame:
     """One row per ``key`` of each word. Two words share a key if they are one edit apart."""
     # Deleting just past the end leaves the word itself.
     end = F.length("word") + 1
-    positions = F.sequence(F.when(end > _MIN_FUZZY_LENGTH, 1).otherwise(end), end)
+    positions = F.sequence(F.when(end > min_length, 1).otherwise(end), end)
     keys = F.transform(positions, lambda at: F.xxhash64(without("word", at)))
     return words.withColumn("key", F.explode(F.array_distinct(keys)))
 

@@ -8,11 +8,11 @@ goes on differently. A name has few forks however long it is, and a shared word
 brings no two names together.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstone import runtime
-from curbstone.functions.columns import evaluated_once, fan_out
+from curbstone.functions.columns import fan_out
 from curbstone.functions.text import without
 from curbstone.operators.lookup import Lookup
 
@@ -26,7 +26,8 @@ def near_name_pairs(names: DataFrame) -> DataFrame:
 
     `names` has the columns ``scope`` and ``name``, without nulls or repeated rows.
     """
-    spread = names.repartition(runtime.shuffle_partitions(names.sparkSession), "scope", "name")
+    keyed = names.withColumn("digest", F.unhex(F.sha2("name", 256)))
+    spread = keyed.repartition(runtime.shuffle_partitions(names.sparkSession), "scope", "digest")
     hashed = _with_forks(runtime.checkpoint(spread)).withColumn("hashes", _variant_hashes())
     variants = runtime.checkpoint(hashed).select("scope", "name", F.explode("hashes").alias("hash"))
     # Few variants belong to more than one name, and finding those moves nothing but hashes.
@@ -51,40 +52,46 @@ def _with_forks(names: DataFrame) -> DataFrame:
     return (
         Lookup.computed(forks.where("is_fork").select("stem"))
         .join_to(branches, ["stem"], "left_semi")
-        .groupBy("scope", "name")
+        .groupBy("scope", "digest")
         .agg(
             F.collect_list(F.when(F.col("is_prefix"), F.col("position"))).alias("prefix_forks"),
             F.collect_list(F.when(~F.col("is_prefix"), F.col("position"))).alias("suffix_forks"),
         )
+        .join(names, ["scope", "digest"])
     )
 
 
 def _branches(names: DataFrame) -> DataFrame:
     """For each prefix and suffix of each name: its hash, and the character that goes on from it.
 
-    Names are taken in blocks, so that a prefix costs the hashing of one block and not of itself.
+    Names are cut into blocks, and a prefix's hash combines those of its blocks. No row carries the
+    name itself, only its ``digest``, so the work grows linearly with a name's length.
     """
-    size, skipped, taken = F.col("size"), F.col("skipped"), F.col("taken")
+    size, skipped, taken = F.col("size"), F.col("place") * _BLOCK_CHARS, F.col("taken")
+
+    def blocks(text: Column) -> Column:
+        # The pattern also matches at the very end, which gives a full last block its successor.
+        return F.regexp_extract_all(text, F.lit(f"(?s).{{0,{_BLOCK_CHARS}}}"), 0)
+
     from_both_ends = [
-        {"is_prefix": F.lit(True), "text": "name", "size": F.length("name")},
-        {"is_prefix": F.lit(False), "text": F.reverse("name"), "size": F.length("name")},
+        {"is_prefix": F.lit(True), "blocks": blocks(F.col("name")), "size": F.length("name")},
+        {"is_prefix": F.lit(False), "blocks": blocks(F.reverse("name")), "size": F.length("name")},
     ]
-    block = evaluated_once(
-        before=F.xxhash64("scope", "is_prefix", F.left("text", skipped)),
-        block=F.substr("text", skipped + 1, F.lit(_BLOCK_CHARS)),
-    )
+    in_order = Window.partitionBy("scope", "digest", "is_prefix").orderBy("place")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     in_block = F.sequence(F.lit(0), F.least(F.lit(_BLOCK_CHARS - 1), size - skipped))
     shared = skipped + taken
     return (
-        names.select("*", fan_out(from_both_ends))
-        .withColumn("skipped", F.explode(F.sequence(F.lit(0), size, F.lit(_BLOCK_CHARS))))
-        .select("*", block)
+        names.select("scope", "digest", fan_out(from_both_ends))
+        .select("*", F.posexplode("blocks").alias("place", "block"))
+        .where(skipped <= size)
+        .withColumn("before", F.bit_xor(F.xxhash64("place", "block")).over(earlier))
         .withColumn("taken", F.explode(in_block))
         .select(
             "scope",
-            "name",
+            "digest",
             "is_prefix",
-            F.xxhash64("before", F.left("block", taken)).alias("stem"),
+            F.xxhash64("scope", "is_prefix", "before", F.left("block", taken)).alias("stem"),
             F.when(F.col("is_prefix"), shared + 1).otherwise(size - shared).alias("position"),
             F.when(shared < size, F.ascii(F.substr("block", taken + 1, F.lit(1)))).alias("goes_on"),
         )

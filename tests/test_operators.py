@@ -255,6 +255,18 @@ def test_names_from_a_small_vocabulary_get_few_candidates_each(spark):
     assert len(pairs) < 4 * len(names)
 
 
+def test_candidates_per_name_stay_bounded_when_all_pairs_of_words_are_frequent(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(24)]
+
+    def candidates(count):
+        names = {(" ".join(rng.sample(words, 6)),) for _ in range(count)}
+        side = frame(spark, "name string", names)
+        return candidate_pairs(side, side).count()
+
+    assert all(candidates(count) < 32 * count for count in (2000, 8000))
+
+
 def test_rollbacks_to_a_stored_version_are_spread_over_many_tasks(spark, many_tasks):
     start, zone = datetime(2024, 1, 1), {LOCATION: 7, "borough": "East"}
     stored = {**zone, "zone_name": "Elm", "version": 1, START: start, "is_current": True}
