@@ -124,8 +124,8 @@ def _clauses(sentence: str) -> list[str]:
     """Short runs of a sentence's words, alternating with the white space between them.
 
     Of every few gaps in a row, the one whose two words hash lowest is cut (Schleimer, Wilkerson and
-    Aiken, "Winnowing", 2003). So a passage is cut alike wherever it stands. A row of one word, whose
-    gaps all tie, is cut at even steps.
+    Aiken, "Winnowing", 2003). So a passage is cut alike wherever it stands. A row of one word,
+    whose gaps all tie, is cut at even steps.
     """
     parts = _BETWEEN_WORDS.split(sentence)
     around_gaps = map(" ".join, pairwise(sentence.lower().split()))
