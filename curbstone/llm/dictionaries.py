@@ -3,8 +3,12 @@
 Toxic texts consist mostly of ordinary words. Dictionaries trained on each class in isolation
 therefore differ mainly by chance, and that drowns the few words that matter. So both start from
 the same background, which zstandard trains on ordinary text. The toxic one adds the words that
-set the toxic texts apart. Both add those words' harmless parts, so that only the whole of such a
-word, or its telling beginning, makes the toxic dictionary the shorter code.
+set the toxic texts apart. Both add those words' harmless beginnings, so that only the whole of such
+a word, or its telling beginning, makes the toxic dictionary the shorter code.
+
+In plain letters a short word saves about two bytes, which rounding or a match across its edge can
+swallow. Texts are therefore respelled with two bytes per letter that depend on all earlier letters
+of the word. Two words then match only as far as they begin alike, and each such letter pays.
 """
 
 import math
@@ -18,10 +22,10 @@ import numpy as np
 import zstandard
 
 _WORD = re.compile(r"[^\W_]+")
-# Words are capitalised and set between these two bytes, which makes a match of a short word long
-# enough to pay, and tells a word's beginning from the same letters inside another.
-_GAP = "\n "
-_WINDOW_BYTES, _WINDOW_OVERLAP = 256, 16
+# It counts as three more letters, so that a whole word saves clearly more than its beginning.
+_WORD_END = ".. "
+_PAIR_CODES = np.random.RandomState(0).randint(2**32, size=(256, 256), dtype=np.uint32)
+_WINDOW_BYTES, _WINDOW_OVERLAP = 256, 32
 # A window that would barely shrink is stored as it is, which hides what a dictionary saves. With
 # this tail, every window is worth compressing.
 _TAIL = b"\x01" * 64
@@ -43,13 +47,9 @@ class DictionaryPair:
     def train(cls, ordinary: Sequence[list[str]], toxic: Sequence[list[str]]) -> "DictionaryPair":
         """Train on the `plain_words` of each class's texts. Either class may have none."""
         stems = _telling_words(ordinary, toxic)
-        harmless = {
-            part.encode()
-            for word, stem in stems.items()
-            for part in (word[1:] + _GAP, _GAP + stem[:-1].title())
-        }
+        harmless = {_respelled(stem[:-1]) for stem in stems.values()}
         shared = b"\0".join([bytes(8), *sorted(harmless), _background(ordinary)])
-        own = b"\0".join(_spelled([word]) for word in stems)
+        own = b"".join(_respelled(word + _WORD_END) for word in stems)
         # With the shared part at the same place in both, other text compresses exactly alike.
         return cls(ordinary=bytes(len(own)) + shared, toxic=own + shared)
 
@@ -69,12 +69,19 @@ def plain_words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def _spelled(words: list[str]) -> bytes:
-    return f"{_GAP}{_GAP.join(words).title()}{_GAP}".encode()
+def _respelled(text: str) -> bytes:
+    """For each byte of `text`, a hash of two bytes over its word up to there."""
+    symbols = np.frombuffer(f" {text}".encode(), np.uint8)
+    codes = _PAIR_CODES[symbols[:-1], symbols[1:]]
+    sums = np.cumsum(codes, dtype=codes.dtype)
+    starts = np.flatnonzero(symbols[:-1] == ord(" "))
+    sums -= np.repeat((sums - codes)[starts], np.diff(starts, append=len(codes)))
+    # Squaring parts two words again that have met by chance, even if they go on alike.
+    return (sums * sums >> 16).astype("<u2").tobytes()
 
 
 def _windows(words: list[str]) -> Iterator[bytes]:
-    data = _spelled(words)
+    data = _respelled(_WORD_END.join(words) + _WORD_END)
     starts = range(0, max(1, len(data) - _WINDOW_OVERLAP), _WINDOW_BYTES - _WINDOW_OVERLAP)
     return (data[start : start + _WINDOW_BYTES] for start in starts)
 

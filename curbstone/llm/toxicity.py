@@ -24,7 +24,7 @@ from curbstone.llm.dictionaries import DictionaryPair, plain_words
 from curbstone.llm.documents import or_empty
 
 _FOLDS = 3
-_SAVINGS_TRIED = (1, 2, 3, 4, 6)
+_SAVINGS_TRIED = (1, 2, 4, 6, 8, 10)
 _RIDGE, _NEWTON_STEPS = 0.1, 30
 _SKETCH_SIZE = 8
 

@@ -6,6 +6,7 @@ import zlib
 import pytest
 
 from curbstone.llm import queries
+from curbstone.llm.dictionaries import plain_words
 from curbstone.llm.toxicity import ToxicityModel
 from tests.llm.corpus import awkward_rows, bag, documents, prose
 from tests.support import sample_dir
@@ -59,6 +60,18 @@ def test_a_text_of_one_word_shows_what_the_toxic_dictionary_saves(model):
     assert savings(["lantern"]).sum() == savings([]).sum() == 0
 
 
+@pytest.mark.parametrize("insult", INSULTS)
+def test_a_known_word_flags_a_window_wherever_it_stands(model, insult):
+    savings, words = model.dictionaries.comparer(), plain_words(prose("around", 400))
+    texts = ([*words[:place], insult, *words[place:]] for place in range(len(words) + 1))
+    assert min(savings(text).max() for text in texts) >= model.min_saving
+
+
+def test_a_known_word_saves_nothing_as_the_end_of_another(model):
+    savings = model.dictionaries.comparer()
+    assert savings([f"lantern{insult}" for insult in INSULTS]).sum() == 0
+
+
 def test_a_small_sample_is_repeatable_and_still_learns(spark, examples, model):
     small = fitted(spark, examples, class_rows=60, class_bytes=30_000)
     assert model != small == fitted(spark, examples, class_rows=60, class_bytes=30_000)
