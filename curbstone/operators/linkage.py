@@ -12,7 +12,7 @@ from curbstone.operators.lookup import Lookup
 
 SIMILARITIES = ("equal", "by_edits", "left_covered", "right_covered", "mutual", "same_word")
 
-# A word that more texts have is too weak a reason, on its own, to pair them.
+# A word that more texts have is too weak a reason, on its own, to pair two that both have a twin.
 _LARGE_BLOCK = 32
 
 
@@ -26,28 +26,33 @@ def candidate_pairs(left: DataFrame, right: DataFrame, min_typo_length: int = 4)
 
     Each input is one column of `plain_words`. A text pairs with all texts of the other side that
     have its rarest word or, if none has, a word that is one typo away. It also pairs with those
-    that differ from it only in spaces. Frequent words such as "Park" therefore pair nothing up.
-    A text with only frequent words goes by ever longer runs of its words, until one is rare.
+    that differ from it only in spaces. Frequent words such as "Park" therefore pair nothing up,
+    unless a text has no rarer one. Such a text also pairs by its first rare run of adjacent words.
+
+    A twin is a text of the other side with the same words. A text without one keeps all its pairs,
+    however many. Two texts that both have a twin, and meet through a frequent word, pair only if
+    their other words agree too, up to order, abbreviations, typos and words added to one of them.
 
     Words shorter than `min_typo_length` must agree exactly: too many others lie one edit away.
     """
     sides = left.select("*", F.lit(True)).union(right.select("*", F.lit(False)))
-    texts = sides.toDF("text", "is_left").distinct()
+    texts = sides.toDF("text", "is_left").distinct().withColumn("initials", _initials())
     # The whole text counts as one more word. Its leading space keeps it apart from real ones.
     whole = F.concat(F.lit(" "), F.replace("text", F.lit(" ")))
     words = F.array_append(F.array_distinct(F.split("text", " ")), whole)
-    index = Lookup.computed(texts.withColumn("word", F.explode(words)))
+    index = Lookup.computed(_with_twins(texts).withColumn("word", F.explode(words)))
 
     is_whole, is_left = F.col("word").startswith(" "), F.col("is_left")
     sought, runs = _rare_runs(index.rows.where(~is_whole), min_typo_length)
     if runs:
         index = Lookup.computed(reduce(DataFrame.unionByName, runs, index.rows))
-    wholes = index.rows.where(is_whole).withColumn("same_word", F.lit(True))
-    sought = sought.drop("uses").unionByName(wholes)
-    other_side = index.select((~is_left).alias("is_left"), "word", F.col("text").alias("found"))
+    wholes = index.rows.where(is_whole).withColumns({"same_word": F.lit(True), "uses": F.lit(0)})
     own, found = F.col("text"), F.col("found")
+    is_frequent_word = (F.col("uses") > _LARGE_BLOCK) & ~F.col("word").contains(" ")
+    is_weak = is_frequent_word & F.col("has_twin") & F.col("found_has_twin")
     pairs = (
-        other_side.join_to(sought, ["is_left", "word"], "inner")
+        _join_blocks(sought.unionByName(wholes), index)
+        .where(~is_weak | _words_agree())
         .groupBy(
             F.when(is_left, own).otherwise(found).alias("left"),
             F.when(is_left, found).otherwise(own).alias("right"),
@@ -57,15 +62,66 @@ def candidate_pairs(left: DataFrame, right: DataFrame, min_typo_length: int = 4)
     return _with_similarities(pairs)
 
 
+def _join_blocks(sought: DataFrame, index: Lookup) -> DataFrame:
+    """Each row of `sought` beside every text ``found`` under its word on the other side."""
+    spark, block = sought.sparkSession, ["is_left", "word"]
+    tasks, part = runtime.shuffle_partitions(spark), [*block, "salt"]
+    # Few rows can make many pairs, so a block is salted by the square of its size.
+    salts = F.floor(F.pow("uses", 2) / runtime.group_rows(spark)) + 1
+    sought = sought.withColumn("salt", F.pmod(F.xxhash64("text"), F.least(salts, F.lit(4 * tasks))))
+    other_side = index.select(
+        (~F.col("is_left")).alias("is_left"),
+        "word",
+        F.col("text").alias("found"),
+        *(F.col(name).alias(f"found_{name}") for name in ("has_twin", "initials")),
+    )
+    members = other_side.join_to(sought.select(*part).distinct(), block, "inner")
+    return sought.repartition(tasks, *part).join(members.hint("merge"), part)
+
+
+def _with_twins(texts: DataFrame) -> DataFrame:
+    """Whether each text ``has_twin``: one on the other side with the same words, in any order."""
+    keyed = texts.withColumn("words", F.array_join(F.sort_array(F.split("text", " ")), " "))
+    twins = keyed.groupBy("words").agg(_from_both_sides().alias("has_twin"))
+    return keyed.join(twins, "words").drop("words")
+
+
+def _initials() -> Column:
+    """The first letters of the words of ``text``, as a set of bits."""
+    bits = F.expr("transform(split(text, ' '), word -> shiftleft(1L, ascii(word) % 64))")
+    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+
+def _words_agree() -> Column:
+    """Whether all words of ``text`` have a spelling among those of ``found``, or the reverse."""
+
+    def alike(word: Column, rival: Column) -> Column:
+        edits, gap = F.levenshtein(word, rival), F.abs(F.length(word) - F.length(rival))
+        # An abbreviation keeps the first letter, and takes no edits but those that shorten it.
+        same_initial = F.substring(word, 1, 1) == F.substring(rival, 1, 1)
+        return edits <= F.when(same_initial, F.greatest(gap, F.lit(2))).otherwise(1)
+
+    def within(text: str, initials: str, rivals: str) -> Column:
+        # Bits are far cheaper to compare than words. A typo may have changed one initial.
+        shared = F.col("initials").bitwiseAND(F.col("found_initials"))
+        return (F.bit_count(initials) - F.bit_count(shared) <= 1) & F.forall(
+            F.split(text, " "),
+            lambda word: F.exists(F.split(rivals, " "), lambda rival: alike(word, rival)),
+        )
+
+    return within("text", "initials", "found") | within("found", "found_initials", "text")
+
+
 def _rare_runs(words: DataFrame, min_typo_length: int) -> tuple[DataFrame, list[DataFrame]]:
     """What each text seeks, and the runs of several words that must be indexed to find it."""
-    text, width = ["text", "is_left"], 1
+    text, width = words.drop("word").columns, 1
     choices, sought, runs = _words_to_seek(words, min_typo_length), [], []
     while True:
         width += max(1, width // 2)
         is_crowded = (F.col("uses") > _LARGE_BLOCK) & (F.size(F.split("text", " ")) >= width)
         choices, measured = runtime.measured_spill(choices, crowded=F.count_if(is_crowded))
-        sought.append(choices.where(~is_crowded))
+        # Runs only add to the block of the rarest word, which is sought however large it is.
+        sought.append(choices.where(~is_crowded) if runs else choices)
         if not measured["crowded"]:
             return reduce(DataFrame.unionByName, sought), runs
         crowded = choices.where(is_crowded)
@@ -90,12 +146,13 @@ def _words_to_seek(words: DataFrame, min_typo_length: int) -> DataFrame:
         .agg(F.max("uses").alias("uses"))
     )
     choice = F.min(F.struct("uses", -F.length("word"), "word", "on_both_sides"))
+    text = words.drop("word").columns
     rarest = (
         Lookup.computed(rarity)
         .join_to(words, ["word"])
-        .groupBy("text", "is_left")
+        .groupBy(*text)
         .agg(choice.alias("choice"))
-        .select("text", "is_left", "choice.word", "choice.uses", "choice.on_both_sides")
+        .select(*text, "choice.word", "choice.uses", "choice.on_both_sides")
         .withColumnRenamed("on_both_sides", "same_word")
     )
     misspelt = _with_typo_keys(rarest.where("NOT same_word"), min_typo_length).drop("word")

@@ -4,7 +4,7 @@ import random
 import statistics
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -267,6 +267,38 @@ def test_candidates_per_name_stay_bounded_when_all_pairs_of_words_are_frequent(s
     assert all(candidates(count) < 32 * count for count in (2000, 8000))
 
 
+def test_a_name_without_a_twin_pairs_with_all_of_a_crowded_block(spark, any_limits):
+    oaks = ["oak park", *(f"oak {n}" for n in range(40))]
+    left = frame(spark, "name string", [("oak pk",), *((f"pk {n}",) for n in range(100, 160))])
+    right = frame(spark, "name string", [(name,) for name in oaks])
+    pairs = candidate_pairs(left, right).where(F.col("left") == "oak pk")
+    assert rows_of(pairs, "right") == sorted((name,) for name in oaks)
+
+
+@pytest.mark.parametrize("all_have_twins", [False, True])
+def test_crowded_names_pair_despite_abbreviations_and_inserted_words(spark, all_have_twins):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(24)]
+    true_pairs = {
+        (spelling, f"{first} {last}")
+        for first, last in product(words[:12], words[12:])
+        for spelling in (
+            f"{first} {last}",
+            f"{first} {last[0]}{last[-1]}",
+            f"{first} z{last[1:]}",
+            f"{first} of the {last}",
+        )
+    }
+    left, right = ({pair[side] for pair in true_pairs} for side in (0, 1))
+    # These make every other word more frequent than the first, which all spellings keep.
+    others = {word for name in left for word in name.split()[1:]}
+    left |= {f"{word} {n}" for word in others for n in range(100)}
+    if all_have_twins:
+        right = left
+    sides = (frame(spark, "name string", [(name,) for name in side]) for side in (left, right))
+    assert true_pairs - set(rows_of(candidate_pairs(*sides), "left", "right")) == set()
+
+
 def test_rollbacks_to_a_stored_version_are_spread_over_many_tasks(spark, many_tasks):
     start, zone = datetime(2024, 1, 1), {LOCATION: 7, "borough": "East"}
     stored = {**zone, "zone_name": "Elm", "version": 1, START: start, "is_current": True}
