@@ -1,29 +1,77 @@
 """Parquet deliveries whose files differ in the case, order and types of their columns.
 
 Spark reads a set of files under one schema, so they are first sorted by the schema in their
-footers. These are opened through Hadoop, with the file systems and credentials that Spark has.
-The application holds the files' names, as it does for any scan, and none of their rows.
+footers. Tasks read these, and Spark groups the files. The application opens one file per group,
+and each file that tasks cannot open, with the Hadoop file systems and credentials that Spark has.
+It holds the files' names, as it does for any scan, and none of their rows.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbstone.sources.files import data_files, literal_paths, path_batches
+from curbstone import runtime
+from curbstone.sources.files import data_files, literal_paths
 
 _FOOTER_THREADS, _FOOTERS_PER_BATCH = 32, 10_000
+# Hadoop does not escape its paths, so only their scheme and authority can be read as a URI.
+_STORE_AND_NAME = re.compile(r"([^:/]+:(?://[^/]*)?)?(.*)", re.DOTALL)
 
 
 def read_by_layout(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """One DataFrame per distinct schema among the files below `folder`, under its first file."""
+    groups = _alike_files(data_files(spark, folder))
     layout_of, layouts = _layout_reader(spark), defaultdict(list)
     with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
-        for batch in path_batches(data_files(spark, folder), _FOOTERS_PER_BATCH):
-            for path, layout in zip(batch, pool.map(layout_of, batch), strict=True):
-                layouts[layout].append(path)
-    return {paths[0]: spark.read.parquet(*literal_paths(paths)) for paths in layouts.values()}
+        for start in range(0, len(groups), _FOOTERS_PER_BATCH):
+            batch = groups[start : start + _FOOTERS_PER_BATCH]
+            for paths, layout in zip(batch, pool.map(layout_of, map(min, batch)), strict=True):
+                layouts[layout].extend(paths)
+    ordered = sorted(map(sorted, layouts.values()))
+    return {paths[0]: spark.read.parquet(*literal_paths(paths)) for paths in ordered}
+
+
+def _alike_files(files: DataFrame) -> list[list[str]]:
+    """The paths in batches of one layout each. A file that tasks cannot open stands alone."""
+    described, measured = runtime.measured_checkpoint(
+        files.mapInArrow(_with_layouts, "path string, layout string"), files=F.count("*")
+    )
+    batch = F.pmod(F.xxhash64("path"), measured["files"] // _FOOTERS_PER_BATCH + 1)
+    groups = described.groupBy(F.coalesce("layout", "path"), batch)
+    listed = groups.agg(F.collect_list("path").alias("paths")).select("paths")
+    return [row.paths for row in listed.toLocalIterator()]
+
+
+def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``layout`` in the footer of each ``path``; null where Arrow cannot read it."""
+    stores = {}
+
+    def layout_of(path: str) -> str | None:
+        store, name = _STORE_AND_NAME.fullmatch(path).groups("")
+        try:
+            if store not in stores:
+                stores[store] = FileSystem.from_uri(f"{store}/")
+            if stores[store] is None:
+                return None
+            file_system, root = stores[store]
+            with file_system.open_input_file(root.rstrip("/") + name) as file:
+                # What precedes the fields is the address of a Python object.
+                return str(pq.read_metadata(file).schema).partition("{")[2]
+        except (OSError, ValueError, pa.ArrowException):
+            # Each further try could wait for a timeout, so Hadoop gets the rest of this store.
+            stores[store] = None
+            return None
+
+    for batch in batches:
+        layouts = [layout_of(path) for path in batch["path"].to_pylist()]
+        yield batch.append_column("layout", pa.array(layouts, batch["path"].type))
 
 
 def _layout_reader(spark: SparkSession) -> Callable[[str], str]:

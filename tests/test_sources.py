@@ -2,10 +2,13 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from curbstone import runtime
 from curbstone.errors import ConfigurationError, IntegrityError, SchemaError
+from curbstone.sources import mixed_parquet
 from curbstone.sources.catalog import publish_table
 from curbstone.sources.tables import RAW_TRIPS
 from tests.support import rows_of, stopping_after
@@ -67,3 +70,23 @@ def test_nothing_is_broadcast_where_the_cluster_forbids_it(spark):
     with runtime.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert runtime.broadcast_limit(spark) < 0
     assert runtime.broadcast_limit(spark) == 64 * 2**20
+
+
+@pytest.mark.parametrize(("store_uri", "footers"), [("file:", 2), ("viewfs://landing", 40)])
+def test_tasks_read_the_footers_that_they_can(spark, tmp_path, monkeypatch, store_uri, footers):
+    for n in range(40):
+        ids = pa.array([n], pa.int64() if n % 2 else pa.int32())
+        pq.write_table(pa.table({"id": ids}), tmp_path / f"day [{n:02}] %41.parquet")
+    opened, layout_of = [], mixed_parquet._layout_reader(spark)
+
+    def counted(path):
+        opened.append(path)
+        return layout_of(path)
+
+    monkeypatch.setattr(mixed_parquet, "_layout_reader", lambda _: counted)
+    mount = {f"fs.viewfs.mounttable.landing.link.{tmp_path}": tmp_path.as_uri()}
+    with runtime.settings(spark, mount):
+        layouts = mixed_parquet.read_by_layout(spark, f"{store_uri}{tmp_path}")
+        read = [rows_of(rows) for rows in layouts.values()]
+    assert read == [[(n,) for n in range(first, 40, 2)] for first in (0, 1)]
+    assert len(opened) == footers
