@@ -6,8 +6,9 @@ request, and decides in turn whether the next upsert changes anything. So Spark
 of such records' requests, and tasks walk through them.
 
 Where a record is too busy for one task, windows first settle all calls that no such rollback can
-affect, and the walk skips those that none can name either. What is left is replayed in slices of
-bounded size, one Spark job per slice, and each is handed only the earlier versions that it names.
+affect. Rollbacks are then joined to the targets whose number has become certain, which lets the
+next pass settle more. The walk sees only the calls left in doubt and the versions they may name,
+in slices of bounded size, one Spark job per slice, each handed only the earlier versions it names.
 """
 
 from collections.abc import Iterator
@@ -28,6 +29,9 @@ REQUEST_ORDER = ("requested_at", "request_id")
 _STATE = ("version", "current_signature")
 # What a call wants the record to hold. Both are null for a rollback to a version not yet known.
 _WANTED = ("content", "signature")
+# Where each rollback hangs on the one before, a pass settles just one and the walk is far faster.
+# It takes over after this many passes that each shorten it by less than a tenth.
+_SLOW_PASSES = 3
 
 
 def find_targets(requests: DataFrame, dimension: Dimension, longest: int) -> DataFrame:
@@ -53,19 +57,47 @@ def find_targets(requests: DataFrame, dimension: Dimension, longest: int) -> Dat
         F.lit(False).alias("opens"),
         F.lit(0).cast("bigint").alias("settled_versions"),
     )
-    spark = requests.sparkSession
+    spark, settled = requests.sparkSession, calls.limit(0)
     if longest > runtime.group_rows(spark):
-        calls = runtime.checkpoint(_calls_that_matter(calls))
-        longest = calls.groupBy("record").count().agg(F.max("count")).first()[0]
+        settled, calls, longest = _settle_in_passes(calls, longest)
     offsets = range(0, longest, runtime.replay_rows(spark))
-    walked = _walk(calls) if len(offsets) == 1 else _walk_in_slices(calls, offsets)
+    walked = _walk(calls) if len(offsets) <= 1 else _walk_in_slices(calls, offsets)
+    found = walked.unionByName(settled).where("restores AND opens").select("request_id", "content")
     content = F.from_json("content", requests.schema["named_content"].dataType)
-    return walked.where("restores AND opens").select("request_id", content.alias("content"))
+    return found.distinct().withColumn("content", content)
 
 
-def _calls_that_matter(calls: DataFrame) -> DataFrame:
+def _settle_in_passes(calls: DataFrame, longest: int) -> tuple[DataFrame, DataFrame, int]:
+    """The calls sure to open a version, those left to walk, and the most of these in one record."""
+    columns, slow_passes = calls.columns, 0
+    while True:
+        settled = runtime.spill(_settle(calls))
+        left = runtime.checkpoint(_calls_that_matter(settled, columns))
+        lengths = left.groupBy("record").count()
+        before, longest = longest, lengths.agg(F.zeroifnull(F.max("count"))).first()[0]
+        slow_passes += longest > 0.9 * before
+        if longest <= runtime.group_rows(calls.sparkSession) or slow_passes == _SLOW_PASSES:
+            return settled.where("opens").select(*columns), left, longest
+        calls = _with_certain_targets(settled).select(*columns)
+
+
+def _with_certain_targets(settled: DataFrame) -> DataFrame:
+    """Hand rollbacks the targets whose number is certain, and drop those sure to find none."""
+    address = ["record", "target_version"]
+    lowest = F.col("version") + F.col("settled_versions")
+    is_open = F.col("in_doubt") & F.col("restores")
+    # This also leaves no rollback whose certain target is opened only after it.
+    calls = settled.where(~is_open | (F.col("target_version") <= lowest + F.col("doubts")))
+    certain = settled.where("opens AND doubts = 0").select(
+        "record", lowest.alias("target_version"), F.struct(*_WANTED).alias("target")
+    )
+    # With its content and no number left to look up, a rollback is like one to a stored version.
+    handed = {name: F.col("target")[name] for name in _WANTED} | {"target_version": F.lit(None)}
+    return update_matched(calls, Lookup.stored(certain), address, handed, is_open)
+
+
+def _calls_that_matter(settled: DataFrame, columns: list[str]) -> DataFrame:
     """The calls in doubt, and the settled versions that these may name or be compared with."""
-    settled = runtime.checkpoint(_settle(calls))
     # Each earlier call in doubt may raise a settled version's number by one.
     lowest = F.col("version") + F.col("settled_versions")
     versions = settled.where("opens").withColumns({"number": lowest, "is_target": F.lit(False)})
@@ -79,7 +111,7 @@ def _calls_that_matter(calls: DataFrame) -> DataFrame:
         {"next_target": following(F.when(F.col("is_target"), F.col("number")))},
     )
     needed = beside_targets.where("opens AND (doubt_follows OR next_target <= number + doubts)")
-    return settled.where("in_doubt").select(*calls.columns).union(needed.select(*calls.columns))
+    return settled.where("in_doubt").select(*columns).union(needed.select(*columns))
 
 
 def _settle(calls: DataFrame) -> DataFrame:

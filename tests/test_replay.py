@@ -53,6 +53,21 @@ def test_a_busy_location_with_few_rollbacks_has_few_calls_walked(spark):
     assert walk.call_args.args[0].count() < 50
 
 
+def test_frequent_rollbacks_to_versions_that_become_certain_are_not_walked(spark):
+    draw = random.Random(2)
+    calls = [(7, name) for name in draw.choices("abc", k=6000)]
+    for place in range(100, 6000, 3):
+        # The later targets get their numbers only once the earlier rollbacks are settled.
+        calls[place] = 7, draw.randint(1, 40 if place < 2000 else 1000)
+    calls[50], calls[3000] = (7, 45), (7, 9000)
+    with (
+        runtime.settings(spark, {runtime.GROUP_ROWS: "500"}),
+        patch.object(replay, "_walk", wraps=replay._walk) as walk,
+    ):
+        assert_like_one_by_one(spark, [], requests_for(calls))
+    assert sum(call.args[0].count() for call in walk.call_args_list) == 0
+
+
 def test_any_mix_of_upserts_and_rollbacks_equals_its_calls_one_by_one(spark, sample):
     draw, history = random.Random(1), read_rows(sample, "zone_versions")
     stored = sorted({row[LOCATION] for row in history})[:30]
